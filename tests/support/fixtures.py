@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from tests.support import awkward
 from windrow.runtime.broadcast import BUDGET_SETTING
 
+FILLED = ["small", "awkward", "awkward beyond the budget"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -85,9 +87,19 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return str(folder)
 
 
-@pytest.fixture(params=["small", "awkward", "awkward beyond the budget", "empty"])
+@pytest.fixture(params=FILLED)
+def filled_dir(request: pytest.FixtureRequest) -> str:
+    """Each kind of data folder that has examples, in turn."""
+    return _folder(request)
+
+
+@pytest.fixture(params=[*FILLED, "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each kind of data folder in turn."""
+    return _folder(request)
+
+
+def _folder(request: pytest.FixtureRequest) -> str:
     if request.param.endswith("beyond the budget"):
         request.getfixturevalue("tiny_budget")
     return request.getfixturevalue(f"{request.param.split()[0]}_dir")

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windrow.functions.vectors import constant
 from windrow.settings import WindowSettings
 
 
@@ -19,15 +18,14 @@ def _divisors(dim: int, window: WindowSettings) -> np.ndarray:
 
 
 def positional_encoding(
-    position: Column, dim: int, window: WindowSettings = WindowSettings()
+    position: str, dim: int, window: WindowSettings = WindowSettings()
 ) -> Column:
-    """The encoding of any position, as a vector of ``dim`` components."""
-
-    def component(divisor: Column, index: Column) -> Column:
-        angle = position / divisor
-        return F.when(index % 2 == 0, F.sin(angle)).otherwise(F.cos(angle))
-
-    return F.transform(constant(_divisors(dim, window)), component)
+    """The encoding of the column named ``position``, as a vector of ``dim`` components."""
+    components = (
+        f"{'cos' if index % 2 else 'sin'}(`{position}` / {divisor!r}D)"
+        for index, divisor in enumerate(_divisors(dim, window).tolist())
+    )
+    return F.expr(f"array({', '.join(components)})")
 
 
 def slot_encodings(dim: int, window: WindowSettings = WindowSettings()) -> np.ndarray:

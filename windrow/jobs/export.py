@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.jobs.corpus import open_corpus
 from windrow.operators.examples import build_examples
 from windrow.settings import JobSettings
-from windrow.sinks.tables import write_table
+from windrow.sinks.tables import FEATURES_ORC, write_table
 
 EXAMPLES = "examples"
 
@@ -15,6 +15,7 @@ EXAMPLES = "examples"
 def examples_from_files(
     spark: SparkSession, input_dir: str, output_dir: str, settings: JobSettings = JobSettings()
 ) -> DataFrame:
-    """Write or replace the table ``examples`` in the output folder, and return it."""
+    """Write or replace the ORC table ``examples`` in the output folder, and return it."""
     with open_corpus(spark, input_dir, output_dir, settings) as corpus:
-        return write_table(build_examples(corpus.examples(), checksums=True), output_dir, EXAMPLES)
+        examples = build_examples(corpus.examples(), checksums=True)
+        return write_table(examples, output_dir, EXAMPLES, FEATURES_ORC)

@@ -65,14 +65,19 @@ class Model:
     adam_step: int = 0
 
     @classmethod
-    def random(cls, layers: Layers, seed: int) -> Model:
-        """A new network with zero biases and the weights of Glorot and Bengio (2010)."""
+    def random(cls, layers: Layers, seed: int, center: np.ndarray | None = None) -> Model:
+        """A new network with zero biases and the weights of Glorot and Bengio (2010).
+
+        With ``center``, the biases are zero for features less ``center``; see `step`.
+        """
         generator = np.random.default_rng(seed)
         state = np.zeros((3, layers.size))
-        w1, _, w2, _ = layers.tensors(state[0])
+        w1, b1, w2, _ = layers.tensors(state[0])
         for matrix in (w1, w2):
             limit = math.sqrt(6 / sum(matrix.shape))
             matrix[:] = generator.uniform(-limit, limit, matrix.shape)
+        if center is not None:
+            b1 -= center @ w1
         return cls(layers, state)
 
     @property
@@ -93,8 +98,8 @@ class Model:
             )
 
     def forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden activations and the predictions for a matrix of features."""
-        w1, b1, w2, b2 = self.layers.tensors(self.weights)
+        """The hidden activations and the predictions, in the precision of ``features``."""
+        w1, b1, w2, b2 = self.layers.tensors(self.weights.astype(features.dtype, copy=False))
         hidden = features @ w1
         hidden += b1
         np.maximum(hidden, 0.0, out=hidden)
@@ -118,7 +123,7 @@ class Model:
             features = chunk.features()
             hidden, error = self.forward(features)
             error -= chunk.labels()
-            hidden_error = (error @ w2.T) * (hidden > 0)
+            hidden_error = (error @ w2.T.astype(error.dtype, copy=False)) * (hidden > 0)
             squares += np.vdot(error, error)
             d_w1 += features.T @ hidden_error
             d_b1 += hidden_error.sum(axis=0)

@@ -65,10 +65,10 @@ def _tensor_state(name: str, rows: pa.Table, layers: Layers) -> np.ndarray:
 
 def newest_model(params: DataFrame) -> tuple[int, Model]:
     """The greatest ``model_id`` of a table of models, and that model."""
-    model_id = params.agg(F.max("model_id")).first()[0]
-    if model_id is None:
+    rows = params.where(F.col("model_id") == params.agg(F.max("model_id")).scalar()).toArrow()
+    if rows.num_rows == 0:
         raise ModelError("the table holds no model")
-    return model_id, _fetch(params, [model_id])[model_id]
+    return rows["model_id"][0].as_py(), from_params(rows)
 
 
 def model_groups(params: DataFrame) -> Iterator[dict[int, Model]]:
@@ -79,12 +79,9 @@ def model_groups(params: DataFrame) -> Iterator[dict[int, Model]]:
     per_group = rows_in_budget(params.sparkSession, 1 + len(STATE_COLUMNS) * max(sizes.values()))
     model_ids = sorted(sizes)
     for begin in range(0, len(model_ids), per_group):
-        yield _fetch(params, model_ids[begin : begin + per_group])
-
-
-def _fetch(params: DataFrame, model_ids: list[int]) -> dict[int, Model]:
-    rows = params.where(F.col("model_id").isin(model_ids)).toArrow()
-    return {each: from_params(rows.filter(pc.field("model_id") == each)) for each in model_ids}
+        group = model_ids[begin : begin + per_group]
+        rows = params.where(F.col("model_id").isin(group)).toArrow()
+        yield {each: from_params(rows.filter(pc.field("model_id") == each)) for each in group}
 
 
 def tensor_checksums(params: DataFrame) -> DataFrame:

@@ -88,6 +88,17 @@ class ExampleBatch:
         """Consecutive batches of at most ``size`` examples."""
         return (self[begin : begin + size] for begin in range(0, len(self), size))
 
+    def in_single_precision(self) -> ExampleBatch:
+        """These examples with features and labels of 32-bit floats."""
+        ids, vectors = self.vocabulary.ids, self.vocabulary.vectors
+        used, rows = np.unique(np.append(self.rows, len(ids)), return_inverse=True)
+        return replace(
+            self,
+            vocabulary=Vocabulary(ids[used[:-1]], vectors[used].astype(np.float32)),
+            encodings=self.encodings.astype(np.float32),
+            rows=rows[:-1],
+        )
+
     def lengths(self) -> np.ndarray:
         """Number of filled slots of each window."""
         return np.minimum(self.label - self.first + 1, len(self.encodings))

@@ -50,11 +50,13 @@ class RunningTotal:
         if fetched is None:
             pinned = Scratch(rows.sparkSession).pin(buckets)
             above = RunningTotal(pinned, F.col("_total"), id_bucket("_key"), ["_key"], within)
-            bases, self.totals = above.rows("_base"), above.totals
+            bases, self.totals = above.rows("_before"), above.totals
         else:
             table, self.totals = _accumulate(fetched, self._within)
             bases = join_side(rows.sparkSession, table)
-        self._bases = bases.select(*within, F.col("_key").alias("_bucket"), "_base")
+        self._bases = bases.select(
+            *within, F.col("_key").alias("_bucket"), F.col("_before").alias("_base")
+        )
 
     def rows(self, name: str, up_to: int | None = None) -> DataFrame:
         """The rows with their running total as ``name``.
@@ -84,4 +86,4 @@ def _accumulate(buckets: pa.Table, within: list[str]) -> tuple[pa.Table, Counter
         group = tuple(bucket[name] for name in within)
         bases.append(totals[group])
         totals[group] += bucket["_total"]
-    return ordered.append_column("_base", pa.array(bases, pa.int64())), totals
+    return ordered.append_column("_before", pa.array(bases, pa.int64())), totals

@@ -8,6 +8,7 @@ from windrow.model.network import Model
 from windrow.model.params import newest_model
 from windrow.operators.examples import Examples
 from windrow.operators.lookup import Lookup
+from windrow.runtime.concurrency import side_by_side
 from windrow.settings import WindowSettings
 from windrow.sources.tables import DIM, read_table
 
@@ -38,4 +39,9 @@ def read_examples_and_model(
     spark: SparkSession, data_dir: str, *more: str
 ) -> tuple[Examples, Model]:
     """The results of `read_examples` and `read_newest_model`."""
-    return read_examples(spark, data_dir, *more), read_newest_model(spark, data_dir)
+    examples, model = side_by_side(
+        spark,
+        lambda: read_examples(spark, data_dir, *more),
+        lambda: read_newest_model(spark, data_dir),
+    )
+    return examples, model

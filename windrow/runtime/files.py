@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -42,11 +43,15 @@ def content_size(spark: SparkSession, path: str) -> dict[str, int]:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The whole content of one small file."""
+    """The whole content of one small file. Raises OSError if the file is damaged."""
     file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise OSError(f"{path} does not match its checksum") from error
+        raise
     finally:
         stream.close()
 

@@ -26,16 +26,12 @@ def spread(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to ``table``, which has one row per key.
+    """Inner-join ``rows``, in which any key may be hot, to ``table``, which has one row per key.
 
     The rows of a key are scattered by a hash of ``spread_by``, and its ``table`` row is copied
-    only to the salts that those rows use. Null keys match. ``how`` is "inner" or "left".
+    only to the salts that those rows use. Null keys match.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     salted_keys = [*keys, "_salt"]
@@ -45,4 +41,4 @@ def salted_join(
         return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]
 
     copies = in_use.join(table, same(keys)).drop(*keys)
-    return salted.join(copies, same(salted_keys), how).drop(*in_use.columns)
+    return salted.join(copies, same(salted_keys)).drop(*in_use.columns)

@@ -72,7 +72,9 @@ class TrainingSettings:
         batch_size: Examples per optimizer step of one worker.
         averaging_frequency: Steps that each worker takes between two averagings.
         workers: Most models averaged at a time. By default it follows from the number of
-            examples alone, so the result is the same on every cluster.
+            examples alone, so the result does not depend on the size of the cluster.
+        single_precision: Compute the gradient of a batch with 32-bit floats, which halves its
+            cost. Weights, moments and every reported loss always have 64 bits.
         seed: Selects the first weights and the order of the examples.
     """
 
@@ -83,6 +85,7 @@ class TrainingSettings:
     batch_size: int = 1024
     averaging_frequency: int = 5
     workers: int | None = None
+    single_precision: bool = True
     seed: int = 42
 
     def __post_init__(self) -> None:

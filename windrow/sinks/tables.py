@@ -1,26 +1,50 @@
-"""Parquet tables and CSV reports inside an output folder."""
+"""Tables inside an output folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 QUARANTINE = "quarantine"
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write or replace the table ``name`` in ``folder``; returns the table as it was written."""
-    path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+@dataclass(frozen=True)
+class FileFormat:
+    """One of Spark's file formats with the options for writing and reading it."""
+
+    name: str
+    options: Mapping[str, str | int | bool] = field(default_factory=dict)
 
+    def read(self, spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+        """The table at ``path``."""
+        return spark.read.load(path, self.name, schema, **self.options)
 
-def write_report(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Like `write_table`, but as CSV with a header. Text and numbers come back exactly."""
+
+PARQUET = FileFormat("parquet")
+CSV = FileFormat(
+    "csv", {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+)
+# Spark writes long arrays much faster as ORC than as Parquet. Large compression blocks find the
+# repeats of frequent tokens' vectors, which halves the size again.
+FEATURES_ORC = FileFormat(
+    "orc",
+    {
+        "compression": "zstd",
+        "orc.compression.zstd.level": 1,
+        "orc.compression.zstd.windowlog": 22,
+        "orc.compress.size": 2**22,
+        "orc.buffer.size.enforce": True,
+    },
+)
+
+
+def write_table(
+    rows: DataFrame, folder: str, name: str, file_format: FileFormat = PARQUET
+) -> DataFrame:
+    """Write or replace the table ``name`` in ``folder``; returns the table as it was written."""
     path = f"{folder}/{name}"
-    options = {
-        "header": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    rows.write.csv(path, mode="overwrite", **options)
-    return rows.sparkSession.read.csv(path, rows.schema, **options)
+    rows.write.save(path, file_format.name, "overwrite", **file_format.options)
+    return file_format.read(rows.sparkSession, path, rows.schema)

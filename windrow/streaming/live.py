@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrow.runtime import files
 from windrow.runtime.arrow import local_frame
-from windrow.sinks.tables import write_table
+from windrow.sinks.tables import PARQUET, FileFormat, write_table
 
 CHECKPOINT = "checkpoint"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -37,22 +37,25 @@ class LiveTable:
 
 
 class AppendTable:
-    """A Parquet table with a folder per micro-batch, so that a repeated batch replaces itself."""
+    """A table with a folder per micro-batch, so that a repeated batch replaces itself."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, file_format: FileFormat = PARQUET
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._format = file_format
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        write_table(rows, self._path, f"batch_id={batch_id}")
+        write_table(rows, self._path, f"batch_id={batch_id}", self._format)
 
     def read(self) -> DataFrame:
         """The rows of all micro-batches."""
         if not files.exists(self._spark, self._path):
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path).drop("batch_id")
+        return self._format.read(self._spark, self._path, self._schema).drop("batch_id")
 
 
 def start_stream(

@@ -1,34 +1,36 @@
 """Parameter averaging in which each shard is one worker and every step sees all its examples.
 
 Shards are cut into pieces of bounded size. A shard of one piece takes all its steps inside one
-task. A larger one, which may hold much of the corpus, computes each gradient piece by piece;
-the states of these workers live in a DataFrame, so their number is not bounded either.
+task. A larger one, which may hold much of the corpus, computes each gradient piece by piece.
+The states of those workers live in a DataFrame, so their number need not be small either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import length
+from windrow.model.diagnostics import mean_loss
+from windrow.model.inference import share_model
 from windrow.model.network import Model
 from windrow.operators.batches import Encoder
 from windrow.operators.examples import Examples
 from windrow.runtime.broadcast import Shared
-from windrow.runtime.partitioning import salted_join
+from windrow.runtime.concurrency import side_by_side
+from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join
 from windrow.runtime.sums import PARTIAL_SCHEMA, sum_by_key, sum_over_tasks
 from windrow.training.full_batch import Waypoint
 from windrow.training.packs import open_packs, pack_spans
 
 EXAMPLES_PER_PIECE = 2**16
-PIECES_PER_TASK = 128
-WORKER = ("worker", "n_examples", "n_pieces")
-WORKER_SCHEMA = "worker string, n_examples bigint, n_pieces bigint"
+_WORKER = ("worker", "n_examples", "n_pieces")
+_WORKER_SCHEMA = "worker string, n_examples bigint, n_pieces bigint"
 
 
 def average_over_shards(
@@ -45,91 +47,84 @@ def average_over_shards(
     moments are then averaged by the workers' numbers of examples. The spans of ``examples`` need
     ``shard`` and ``seq_id``. ``piece_size`` only sizes the tasks and never affects the result.
     """
-    model.require_fit(examples.encoder)
-    # As JSON, the null shard gets a name of its own that can be joined on.
-    spans = examples.spans.withColumn("worker", F.to_json(F.array("shard")))
-    workers = (
-        spans.groupBy("worker")
-        .agg(F.sum(length("offsets")).alias("n_examples"))
-        .withColumn("n_pieces", F.ceil(F.col("n_examples") / piece_size))
-    )
-    n_workers, n_examples, n_pieces, most_pieces = workers.agg(
-        F.count("*"), F.sum("n_examples"), F.sum("n_pieces"), F.max("n_pieces")
-    ).first()
-    if n_workers == 0:
-        return 0, []
-
-    n_tasks = min(n_pieces, max(4 * examples.n_tasks, n_pieces // PIECES_PER_TASK))
-    placed = (
-        salted_join(spans, workers, ["worker"], spread_by=["seq_id", "start"])
-        .withColumn("part", F.pmod(F.xxhash64("seq_id", "start"), F.col("n_pieces")))
-        .repartition(n_tasks, "worker", "part")
-    )
-    pieces = pack_spans(placed, [*WORKER, "part"]).persist()
-    try:
-        shards = _Shards(pieces, examples.encoder, n_tasks, most_pieces, steps, learning_rate)
-        waypoints = [Waypoint(model, shards.total_loss(model) / n_examples)]
+    waypoints = []
+    with _Shards(examples, piece_size) as shards:
+        if shards.n_workers == 0:
+            return 0, []
         for _ in range(rounds):
-            model = model.with_state(shards.total_state(model) / n_examples, steps)
-            waypoints.append(Waypoint(model, shards.total_loss(model) / n_examples))
-    finally:
-        pieces.unpersist()
-    return n_workers, waypoints
+            with share_model(examples, model) as shared:
+                work = _Round(shared, examples.encoder, steps, learning_rate)
+                mean = shards.total(work, model) / shards.n_examples
+            waypoints.append(Waypoint(model, mean[0]))
+            model = model.with_state(mean[1:], steps)
+    return shards.n_workers, [*waypoints, Waypoint(model, mean_loss(examples, model))]
 
 
-@dataclass(frozen=True)
 class _Shards:
-    """The pieces of all shards, and the passes over them."""
-
-    pieces: DataFrame
-    encoder: Encoder
-    n_tasks: int
-    most_pieces: int
-    steps: int
-    learning_rate: float
-
-    def total_loss(self, model: Model) -> float:
-        """The sum of all examples' losses."""
-        encoder = self.encoder
-        with Shared(self.pieces.sparkSession, model) as shared:
-
-            def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[float]:
-                return (shared.value.loss(batch) for _, batch in open_packs(encoder, batches))
-
-            return sum_over_tasks(self.pieces, losses, 1, self.n_tasks)[0]
-
-    def total_state(self, model: Model) -> np.ndarray:
-        """The sum of the workers' states after their steps, each times its number of examples."""
-        with Shared(self.pieces.sparkSession, model) as shared:
-            worker = _Worker(shared, self.encoder, self.steps, self.learning_rate)
-            whole = self.pieces.where(F.col("n_pieces") == 1)
-            total = sum_over_tasks(whole, worker.all_steps, model.state.size, self.n_tasks)
-            if self.most_pieces > 1:
-                total += self._total_state_of_split_shards(worker, model)
-        return total
-
-    def _total_state_of_split_shards(self, worker: _Worker, model: Model) -> np.ndarray:
-        pieces = self.pieces.where(F.col("n_pieces") > 1)
-
-        def gradients(rows: DataFrame) -> DataFrame:
-            partials = rows.mapInArrow(worker.gradient_parts, f"{WORKER_SCHEMA}, {PARTIAL_SCHEMA}")
-            size = 1 + model.state.size + model.layers.size
-            return sum_by_key(partials, WORKER, size, self.most_pieces)
-
-        pending = gradients(pieces)
-        for _ in range(self.steps - 1):
-            parts = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("part")
-            copies = pending.select("worker", parts, "vector").hint("shuffle_hash")
-            pending = gradients(pieces.join(copies, ["worker", "part"]))
-        return sum_over_tasks(pending, worker.last_step, model.state.size, self.n_tasks)
+    """The pieces of all shards, kept on the executors for the length of a ``with`` block."""
+
+    def __init__(self, examples: Examples, piece_size: int) -> None:
+        self._spark = examples.spans.sparkSession
+        # As JSON, the null shard gets a name of its own that can be joined on.
+        spans = examples.spans.withColumn("worker", F.to_json(F.array("shard")))
+        workers = (
+            spans.groupBy("worker")
+            .agg(F.sum(length("offsets")).alias("n_examples"))
+            .withColumn("n_pieces", F.ceil(F.col("n_examples") / piece_size))
+        )
+        self.n_workers, self.n_examples, n_pieces, self._most_pieces = workers.agg(
+            F.count("*"), F.sum("n_examples"), F.sum("n_pieces"), F.max("n_pieces")
+        ).first()
+        enough = max(examples.n_tasks, TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism)
+        self._n_tasks = min(n_pieces or 1, enough)
+
+        part = F.pmod(F.xxhash64("seq_id", "start"), F.col("n_pieces"))
+        sized = salted_join(spans, workers, ["worker"], spread_by=["seq_id", "start"])
+        pieces = pack_spans(sized.withColumn("part", part), [*_WORKER, "part"])
+        is_whole = F.col("n_pieces") == 1
+        # The largest shards start first, so that none of them is left running alone at the end.
+        largest_first = [F.desc("n_examples"), "worker"]
+        self._whole = pieces.where(is_whole).repartitionByRange(self._n_tasks, *largest_first)
+        self._split = pieces.where(~is_whole).repartition(self._n_tasks, "worker", "part")
+
+    def __enter__(self) -> Self:
+        self._whole.persist()
+        self._split.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._whole.unpersist()
+        self._split.unpersist()
+
+    def total(self, work: _Round, model: Model) -> np.ndarray:
+        """The sum of all workers' reports on a round that starts from ``model``."""
+        size = 1 + model.state.size
+        jobs = [lambda: sum_over_tasks(self._whole, work.report_whole, size, self._n_tasks)]
+        if self._most_pieces > 1:
+            jobs.append(lambda: self._total_of_split_shards(work, model))
+        return sum(side_by_side(self._spark, *jobs))
+
+    def _total_of_split_shards(self, work: _Round, model: Model) -> np.ndarray:
+        def next_gradients(pieces):
+            parts = pieces.mapInArrow(work.advance, f"{_WORKER_SCHEMA}, {PARTIAL_SCHEMA}")
+            size = 2 + model.state.size + model.layers.size
+            return sum_by_key(parts, _WORKER, size, self._most_pieces)
+
+        every_part = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("part")
+        workers = next_gradients(self._split)
+        for _ in range(work.steps - 1):
+            copies = workers.select("worker", every_part, "vector").hint("shuffle_hash")
+            workers = next_gradients(self._split.join(copies, ["worker", "part"]))
+        return sum_over_tasks(workers, work.report_split, 1 + model.state.size, self._n_tasks)
 
 
 @dataclass(frozen=True)
-class _Worker:
-    """Inside a task: the steps of one round.
+class _Round:
+    """Inside a task: the workers' steps of one round.
 
-    Between the steps of a split shard, its ``vector`` holds the number of steps it has taken, its
-    state, and the summed gradient that its next step is to follow.
+    A worker's *report* is the summed loss of the shared model on its examples, followed by its
+    final state times its number of examples. Between two steps, a split shard is a ``vector`` of
+    that loss, the steps taken, its state, and the summed gradient for its next step.
     """
 
     shared: Shared[Model]
@@ -137,34 +132,40 @@ class _Worker:
     steps: int
     learning_rate: float
 
-    def all_steps(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """The weighted final state of each shard that is a single piece."""
+    def report_whole(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Take all steps for each shard that is a single piece."""
         for _, batch in open_packs(self.encoder, batches):
-            model = self.shared.value
+            model, losses = self.shared.value, []
             for _ in range(self.steps):
-                _, gradient = model.loss_and_gradient(batch)
+                loss, gradient = model.loss_and_gradient(batch)
                 model = model.step(gradient / len(batch), self.learning_rate)
-            yield len(batch) * model.state.ravel()
+                losses.append(loss)
+            yield np.hstack([losses[0], len(batch) * model.state.ravel()])
 
-    def gradient_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each piece's part of its shard's next ``vector``."""
+    def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each piece's part of its shard's next ``vector``; the parts add up to that vector."""
         for piece, batch in open_packs(self.encoder, batches):
-            model = self._stepped(piece) if "vector" in piece else self.shared.value
-            _, gradient = model.loss_and_gradient(batch)
-            taken = model.adam_step - self.shared.value.adam_step
             share = len(batch) / piece["n_examples"]
-            vector = np.hstack([share * taken, share * model.state.ravel(), gradient])
-            keys = {name: [piece[name]] for name in (*WORKER, "part")}
+            if "vector" in piece:
+                shard_loss, model = self._take_step(piece)
+                loss, gradient = share * shard_loss, model.loss_and_gradient(batch)[1]
+            else:
+                model = self.shared.value
+                loss, gradient = model.loss_and_gradient(batch)
+            taken = model.adam_step - self.shared.value.adam_step
+            vector = np.hstack([loss, share * taken, share * model.state.ravel(), gradient])
+            keys = {name: [piece[name]] for name in (*_WORKER, "part")}
             yield pa.record_batch({**keys, "vector": [vector.tobytes()]})
 
-    def last_step(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        """The weighted final state of each split shard."""
-        for batch in batches:
-            for row in batch.to_pylist():
-                yield row["n_examples"] * self._stepped(row).state.ravel()
-
-    def _stepped(self, row: dict) -> Model:
-        start = self.shared.value
-        taken, state, gradient = np.split(np.frombuffer(row["vector"]), [1, 1 + start.state.size])
-        model = start.with_state(state, round(taken[0]))
-        return model.step(gradient / row["n_examples"], self.learning_rate)
+    def report_split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        """Take the last step for each split shard."""
+        for workers in batches:
+            for worker in workers.to_pylist():
+                loss, model = self._take_step(worker)
+                yield np.hstack([loss, worker["n_examples"] * model.state.ravel()])
+
+    def _take_step(self, worker: dict[str, Any]) -> tuple[float, Model]:
+        start, vector = self.shared.value, np.frombuffer(worker["vector"])
+        (loss, taken), state, gradient = np.split(vector, [2, 2 + start.state.size])
+        model = start.with_state(state, round(taken))
+        return loss, model.step(gradient / worker["n_examples"], self.learning_rate)
