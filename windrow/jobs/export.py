@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.jobs.corpus import open_corpus
+from windrow.jobs.corpus import open_examples
 from windrow.operators.examples import build_examples
 from windrow.settings import JobSettings
 from windrow.sinks.tables import FEATURES_ORC, write_table
@@ -16,6 +16,6 @@ def examples_from_files(
     spark: SparkSession, input_dir: str, output_dir: str, settings: JobSettings = JobSettings()
 ) -> DataFrame:
     """Write or replace the ORC table ``examples`` in the output folder, and return it."""
-    with open_corpus(spark, input_dir, output_dir, settings) as corpus:
-        examples = build_examples(corpus.examples(), checksums=True)
-        return write_table(examples, output_dir, EXAMPLES, FEATURES_ORC)
+    with open_examples(spark, input_dir, output_dir, settings) as examples:
+        in_full = build_examples(examples, checksums=True)
+        return write_table(in_full, output_dir, EXAMPLES, FEATURES_ORC)

@@ -31,7 +31,8 @@ class Candidates:
     def __init__(self, table: pa.Table, dim: int) -> None:
         self._ids = table["token_id"].to_numpy()
         self._vectors = to_matrix(table["embedding"], dim)
-        self._half_norms = np.square(self._vectors).sum(axis=1) / 2
+        half_norms = np.square(self._vectors).sum(axis=1) / 2
+        self._scorers = np.vstack([self._vectors.T, -half_norms]).astype(np.float32)
 
     def near(self, points: np.ndarray) -> pa.ListArray:
         """For each point, the candidates that tie for its least distance."""
@@ -42,16 +43,7 @@ class Candidates:
         return to_lists(entries, counts)
 
     def _near(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        # One matrix product ranks all candidates but loses digits, so it only draws up a
-        # shortlist, with a margin that covers both ties and rounding.
-        scores = points @ self._vectors.T
-        scores -= self._half_norms
-        best = scores.max(axis=1, initial=np.finfo(float).min / 8)
-        squared_norms = np.square(points).sum(axis=1)
-        margin = TIE * (1 + squared_norms + np.abs(squared_norms - 2 * best))
-        listed = np.flatnonzero(scores >= (best - margin)[:, None])
-        point, candidate = np.divmod(listed, max(1, len(self._ids)))
-
+        point, candidate = self._shortlist(points)
         distance = np.linalg.norm(points[point] - self._vectors[candidate], axis=1)
         least = np.full(len(points), np.inf)
         np.minimum.at(least, point, distance)
@@ -59,6 +51,22 @@ class Candidates:
         counts = np.bincount(point[tied], minlength=len(points))
         return counts, self._ids[candidate[tied]], distance[tied]
 
+    def _shortlist(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of point and candidate that one fast matrix product cannot rule out.
+
+        The nearest candidate c to a point p has the highest score ``p @ c - c @ c / 2``. Another
+        is ruled out only if it falls short by more than ties and rounding together can explain.
+        """
+        extended = np.column_stack([points, np.ones(len(points))]).astype(np.float32)
+        scores = extended @ self._scorers
+        best = scores.max(axis=1, initial=-np.inf).astype(float)
+        squared_norms = np.square(points).sum(axis=1)
+        scale = squared_norms + np.abs(squared_norms - 2 * best)
+        rounding = 8 * (points.shape[1] + 3) * np.finfo(np.float32).eps
+        threshold = best - rounding * scale - TIE * (1 + scale)
+        ruled_out = scores < threshold.astype(np.float32)[:, None]
+        return np.divmod(np.flatnonzero(~ruled_out), max(1, len(self._ids)))
+
 
 def reconstruct_tokens(
     examples: Examples, model: Model, lookup: Lookup, keys: Sequence[str] = ("seq_id",)

@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import is_finite, length
+from windrow.operators.numbering import id_bucket
 from windrow.runtime.partitioning import salted_join
 
 PLACE = ("run_id", "round_no", "tensor", "row_idx")
 
 
 def usable_weights(sent: DataFrame) -> DataFrame:
-    """Each row once, if it is finite and stems from at least one example, with its ``width``."""
+    """Each row once, if it is finite and stems from at least one example, with its ``width``.
+
+    Neighbouring workers' rows for a place end up in one task, so that their components are
+    added up before they are shuffled.
+    """
     return (
         sent.where((F.col("n_rows") > 0) & (length("vals") > 0) & is_finite("vals"))
         .select(*PLACE, "worker_id", "n_rows", "vals")
         .dropDuplicates([*PLACE, "worker_id"])
         .withColumn("width", length("vals"))
+        .repartition(*PLACE, id_bucket("worker_id"))
     )
 
 

@@ -24,7 +24,7 @@ from windrow.functions.vectors import add, constant
 from windrow.operators.batches import ENCODER_INPUTS, Encoder, ExampleBatch
 from windrow.operators.lookup import Lookup, join_by_token, lookup_embeddings
 from windrow.operators.sequences import cut_spans, label_tokens
-from windrow.runtime.arrow import to_lists, to_vectors
+from windrow.runtime.arrow import task_schema, to_lists, to_vectors
 from windrow.runtime.partitioning import spread
 from windrow.runtime.sums import sum_over_tasks
 from windrow.settings import WindowSettings
@@ -83,7 +83,7 @@ class Examples:
         """One row per example: the ``keep`` columns, ``start`` and what ``compute`` gives."""
         encoder = self.encoder
         kept = [self.spans.schema[name] for name in (*keep, "start")]
-        fields = StructType([*kept, *StructType.fromDDL(schema)])
+        fields = StructType([*kept, *task_schema(schema)])
         arrow_schema = to_arrow_schema(fields)
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ class Examples:
     ) -> DataFrame:
         """The rows that ``summary`` makes of each task's examples, for Spark to merge."""
         encoder = self.encoder
-        fields = StructType.fromDDL(schema)
+        fields = task_schema(schema)
         arrow_schema = to_arrow_schema(fields)
 
         def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ A log has ``log_id``, ``run_id``, ``epoch``, ``split``, ``example_id``, ``predic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import length
@@ -70,10 +70,9 @@ def best_epoch(log: DataFrame) -> DataFrame:
         .groupBy(*EPOCH)
         .agg(F.avg("loss").alias("loss"))
     )
-    lowest = per_epoch.groupBy("run_id").agg(F.min("loss").alias("lowest"))
     if_best = F.when(F.col("loss") <= F.col("lowest") + NEGLIGIBLE, F.col("epoch"))
     return (
-        per_epoch.join(lowest, "run_id")
+        per_epoch.withColumn("lowest", F.min("loss").over(Window.partitionBy("run_id")))
         .groupBy("run_id")
         .agg(
             F.count("*").cast("int").alias("n_epochs"),
@@ -122,16 +121,13 @@ def prediction_churn(log: DataFrame) -> DataFrame:
             F.max_by(F.col("predicted") == F.col("actual"), "log_id").alias("right"),
         )
     )
-    before = outcomes.select(
-        "run_id",
-        F.try_add("epoch", F.lit(1)).alias("epoch"),
-        "example_id",
-        F.col("predicted").alias("predicted_before"),
-        F.col("right").alias("right_before"),
-    )
+    # However often an example was logged, it is down to one row per epoch here.
+    by_epoch = Window.partitionBy("run_id", "example_id").orderBy("epoch")
+    before = {f"{c}_before": F.lag(c).over(by_epoch) for c in ("epoch", "predicted", "right")}
     right, right_before = F.col("right"), F.col("right_before")
     return (
-        outcomes.join(before, [*EPOCH, "example_id"])
+        outcomes.withColumns(before)
+        .where(F.col("epoch_before") + 1 == F.col("epoch"))
         .groupBy(*EPOCH)
         .agg(
             F.count("*").alias("n_pairs"),

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -29,6 +29,13 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def task_schema(schema: str) -> StructType:
+    """A schema for the output of a task. Spark copies vectors faster if they hold no nulls."""
+    vector, dense = ArrayType(DoubleType()), ArrayType(DoubleType(), containsNull=False)
+    fields = StructType.fromDDL(schema)
+    return StructType([StructField(f.name, dense) if f.dataType == vector else f for f in fields])
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few rows held in memory as a DataFrame; fields that ``schema`` lacks are ignored."""
     struct = StructType.fromDDL(schema)

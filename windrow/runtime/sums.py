@@ -22,11 +22,6 @@ PARTIAL_SCHEMA = "part long, vector binary"
 Terms = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
 
-def unpack(vector: pa.Scalar) -> np.ndarray:
-    """The values of one ``vector`` field."""
-    return np.frombuffer(vector.as_py())
-
-
 def sum_over_tasks(frame: DataFrame, terms: Terms, size: int, n_tasks: int) -> np.ndarray:
     """The sum of all vectors of length ``size`` that ``terms`` yields in the tasks of ``frame``."""
 
@@ -52,8 +47,9 @@ def _thin_out(partials: DataFrame, keys: Sequence[str], size: int, n_parts: int)
     """Merge neighbouring parts until those of one key fit the broadcast budget together."""
     fan_in = max(2, rows_in_budget(partials.sparkSession, size))
     while n_parts > fan_in:
-        grouped = partials.withColumn("part", F.floor(F.col("part") / fan_in))
-        partials = _merge(grouped, [*keys, "part"], size)
+        grouped = partials.withColumn("group", F.floor(F.col("part") / fan_in))
+        merged = _merge(grouped, [*keys, "group"], size)
+        partials = merged.withColumn("part", F.col("group")).drop("group")
         n_parts = math.ceil(n_parts / fan_in)
     return partials
 
@@ -67,4 +63,7 @@ def _merge(partials: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 
 
 def _add(partials: pa.Table, size: int) -> np.ndarray:
-    return sum(map(unpack, partials.sort_by("part")["vector"]), np.zeros(size))
+    total = np.zeros(size)
+    for row in np.argsort(partials["part"].to_numpy()):
+        total += np.frombuffer(partials["vector"][row].as_buffer())
+    return total
