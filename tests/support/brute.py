@@ -107,7 +107,8 @@ class Network:
 
     def flat(self) -> np.ndarray:
         """Weights and moments as three rows."""
-        return np.array([np.hstack([p[t].ravel() for t in TENSORS]) for p in (self.w, self.m, self.v)])
+        parts = (self.w, self.m, self.v)
+        return np.array([np.hstack([part[t].ravel() for t in TENSORS]) for part in parts])
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The outputs."""

@@ -21,7 +21,7 @@ def rows(spark, version, n_keys=2):
 
 
 @pytest.mark.parametrize("max_changes", [0, 5])
-def test_an_upsert_stopped_before_its_commit_is_invisible(spark, tmp_path, monkeypatch, max_changes):
+def test_an_uncommitted_upsert_is_invisible(spark, tmp_path, monkeypatch, max_changes):
     open_table(spark, tmp_path, max_changes).upsert(rows(spark, 1))
 
     def crash(*_):

@@ -1,4 +1,4 @@
-"""Streams give the batch result whatever the arrival order, across restarts and repeated batches."""
+"""Streams give the batch result in any arrival order, across restarts and repeated batches."""
 
 import random
 

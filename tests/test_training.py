@@ -166,7 +166,8 @@ def test_continued_training_improves_the_newest_model(spark, medium_dir, tmp_pat
 def test_early_stopping_obeys_its_rule(spark, medium_dir):
     [row] = fitting.train_early_stopping(spark, medium_dir).collect()
     losses = row.validation_losses
-    enough = [min(losses[:n]) - losses[n] >= 0.01 * row.baseline_loss for n in range(1, len(losses))]
+    gains = [min(losses[:n]) - losses[n] for n in range(1, len(losses))]
+    enough = [gain >= 0.01 * row.baseline_loss for gain in gains]
     assert enough == [True] * (row.epochs_run - 2) + [False]
     assert (row.best_loss, row.best_epoch) == (min(losses), 1 + losses.index(min(losses)))
     assert row.best_loss <= 0.75 * row.baseline_loss

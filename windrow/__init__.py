@@ -1,4 +1,4 @@
-"""Turn token sequences into position-aware examples, then train and judge a network on them."""
+"""Turn token sequences into position-aware examples, and train and evaluate a network on them."""
 
 import sys
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs.corpus import EMBEDDINGS, TOKENS
-from windrow.operators.lines import find_faults
-from windrow.runtime.scratch import Scratch
+from windrow.operators.lines import find_faults, parse_embedding_lines, parse_token_lines
+from windrow.runtime.scratch import Scratch, cached
 from windrow.sinks.tables import QUARANTINE, write_table
 from windrow.sources.text import read_lines
 
@@ -17,8 +17,9 @@ def validate_lines(
     token_lines: DataFrame, embedding_lines: DataFrame, output_dir: str
 ) -> DataFrame:
     """Write or replace ``quarantine/faults`` with the result of `find_faults`, and return it."""
-    faults = find_faults(token_lines, embedding_lines)
-    return write_table(faults, f"{output_dir}/{QUARANTINE}", FAULTS)
+    with cached(parse_embedding_lines(embedding_lines)) as vectors:
+        faults = find_faults(parse_token_lines(token_lines), vectors)
+        return write_table(faults, f"{output_dir}/{QUARANTINE}", FAULTS)
 
 
 def validate_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

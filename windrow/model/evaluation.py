@@ -45,7 +45,8 @@ def sampled_evaluation(
     window: WindowSettings = WindowSettings(),
 ) -> DataFrame:
     """Per model, its loss and accuracy on one random sample, drawn before features are built."""
-    sample = Examples.of_spans(sample_spans(cut_spans(sequences, window), share, seed), lookup, window)
+    drawn = sample_spans(cut_spans(sequences, window), share, seed)
+    sample = Examples.of_spans(drawn, lookup, window)
     total = sequences.agg(F.coalesce(F.sum(count_windows(window)), F.lit(0)).alias("n_examples"))
 
     def evaluate(models: Mapping[int, Model]) -> DataFrame:

@@ -17,7 +17,7 @@ from windrow.operators.lookup import Lookup
 from windrow.operators.numbering import RunningTotal, id_bucket
 from windrow.runtime.arrow import to_lists, to_matrix
 from windrow.runtime.broadcast import Shared, fetch_if_small, rows_in_budget
-from windrow.runtime.scratch import Scratch
+from windrow.runtime.scratch import Scratch, cached
 
 # Distances this close to the least one tie, and the smallest token id among them wins.
 TIE = 1e-9
@@ -93,7 +93,7 @@ def reconstruct_tokens(
         return _choose(search(Shared(spark, Candidates(whole, lookup.dim))), keys)
 
     winners = Scratch(spark).new_path()
-    with examples.cached():
+    with cached(examples.spans):
         for table in _slices(distinct, capacity):
             with Shared(spark, Candidates(table, lookup.dim)) as candidates:
                 search(candidates).write.parquet(winners, mode="append")

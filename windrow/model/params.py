@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import component_sum, length
@@ -88,7 +88,7 @@ def tensor_checksums(params: DataFrame) -> DataFrame:
     """Per model and tensor, its shape and the sums of each value times its 1-based place."""
     before = F.col("row_idx") * length("vals")
 
-    def checksum(column):
+    def checksum(column: str) -> Column:
         return F.sum(component_sum(F.transform(column, lambda value, i: value * (before + i + 1))))
 
     return params.groupBy("model_id", "tensor").agg(

@@ -9,7 +9,6 @@ shuffled or cached.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,15 +67,6 @@ class Examples:
         spans, vectors = lookup.supply(spans, F.col("tokens"), [*keys, "start"], n_tasks)
         return cls(spans, Encoder(spans.sparkSession, vectors, lookup.dim, window), n_tasks)
 
-    @contextmanager
-    def cached(self) -> Iterator[None]:
-        """Keep the spans on the executors for a series of passes."""
-        self.spans.persist()
-        try:
-            yield
-        finally:
-            self.spans.unpersist()
-
     def map(
         self, compute: Callable[[ExampleBatch], Columns], schema: str, keep: Sequence[str]
     ) -> DataFrame:

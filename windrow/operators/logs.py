@@ -1,4 +1,4 @@
-"""Judging training runs by the predictions that they log.
+"""Assessing training runs by the predictions that they log.
 
 A log has ``log_id``, ``run_id``, ``epoch``, ``split``, ``example_id``, ``prediction`` and
 ``label``. An entry may be delivered more than once; its copies count once.
@@ -6,7 +6,7 @@ A log has ``log_id``, ``run_id``, ``epoch``, ``split``, ``example_id``, ``predic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import length
@@ -49,7 +49,7 @@ def epoch_history(log: DataFrame) -> DataFrame:
     by = [*EPOCH, "split"]
     graded = grade_log(usable_entries(log, TRAIN, VALIDATION), *by, "actual", "predicted", "loss")
 
-    def of_split(split, name):
+    def of_split(split: str, name: str) -> Column:
         return F.max(F.when(F.col("split") == split, F.col(name)))
 
     return (

@@ -4,7 +4,7 @@ from windrow.plans.inputs_sql import PARSED_LINES, TYPED, argmax, class_metrics,
 from windrow.sources.tables import DIM
 
 VALIDATE_INPUT_LINES = rf"""WITH {PARSED_LINES},
-judged AS (
+checked AS (
     SELECT 'tokens' AS source, shard, line_no, line,
            CASE WHEN NOT ok THEN 'malformed' END AS fault
     FROM parsed_tokens
@@ -17,7 +17,7 @@ judged AS (
     FROM parsed_embeddings)
 SELECT source, shard, line_no,
        CASE WHEN regexp_matches(line, '[^\x00-\x20]') THEN fault ELSE 'blank' END AS reason, line
-FROM judged WHERE fault IS NOT NULL"""
+FROM checked WHERE fault IS NOT NULL"""
 
 VECTOR_SHAPE = f"""WITH {PARSED_LINES},
 lengths AS (

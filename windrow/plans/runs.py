@@ -72,5 +72,5 @@ def average_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each worker drifts from the merged model, to judge the averaging frequency."""
+    """How far each worker drifts from the merged model, to tune the averaging frequency."""
     return averaging.worker_divergence(read_table(spark, data_dir, "worker_params"))

@@ -1,9 +1,11 @@
-"""Working folders that every executor can reach and that outlive any one of them."""
+"""Working data: folders that outlive any executor, and frames cached for a few passes."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +60,12 @@ class Scratch:
 def folder_or_scratch(spark: SparkSession, folder: str | None) -> str:
     """``folder`` if one is given, otherwise a scratch folder that lasts until the exit."""
     return folder or Scratch(spark).path
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for a ``with`` block; what one loses is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

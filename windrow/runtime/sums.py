@@ -55,7 +55,7 @@ def _thin_out(partials: DataFrame, keys: Sequence[str], size: int, n_parts: int)
 
 
 def _merge(partials: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    def merge_group(group):
+    def merge_group(group: pa.Table) -> pa.Table:
         total = pa.array([_add(group, size).tobytes()])
         return group.drop_columns("vector").slice(0, 1).append_column("vector", total)
 

@@ -14,6 +14,7 @@ from windrow.functions.vectors import length
 from windrow.operators.averaging import PLACE, component_means, usable_weights, widest_rows
 from windrow.operators.logs import EPOCH, validation_confusion
 from windrow.operators.metrics import classification_metrics
+from windrow.runtime.scratch import cached
 from windrow.sinks.keyed import KeyedTable, greatest_per_key
 from windrow.streaming.live import LiveTable, start_stream
 
@@ -35,14 +36,11 @@ def stream_epoch_metrics(log: DataFrame, output_dir: str, interval: str | None =
     )
 
     def handle(changed: DataFrame, _: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             cells.upsert(changed)
-            touched = cells.read().join(changed.select(*EPOCH).distinct(), list(EPOCH))
+            touched = cells.read().join(changed.select(*EPOCH), list(EPOCH), "left_semi")
             measured = classification_metrics(touched, EPOCH)
             metrics.upsert(measured.withColumnRenamed("loss", "validation_loss"))
-        finally:
-            changed.unpersist()
 
     query = start_stream(validation_confusion(log), handle, output_dir, interval)
     return LiveTable(query, metrics.read)

@@ -32,7 +32,9 @@ from windrow.training.packs import open_packs, pack_spans
 
 SPLITS = (TRAIN, VALIDATION)
 BUCKETS_PER_TASK = 4
-BLOCKS_PER_FILE = 256
+BLOCKS_PER_FILE = 4096
+# Blocks are large rows, and a Parquet reader holds a whole row group of them at a time.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": 16}
 
 Measure = Callable[[dict[str, Any], ExampleBatch], np.ndarray]
 
@@ -99,6 +101,10 @@ class TrainingSet:
 
     All blocks of a fold and split but the last hold exactly ``settings.block_size`` examples.
     Their content depends on the data and the seed, never on the cluster.
+
+    Attributes:
+        rounds: The training blocks of each averaging round.
+        n_partitions: The number of files over which the blocks of a round are spread.
     """
 
     def __init__(
@@ -122,7 +128,7 @@ class TrainingSet:
         pieces = _cut_at_block_ends(shuffled.rows("earlier"), settings.block_size)
         blocks = _deal_out(pieces, n_rounds, self.n_partitions)
         path = scratch.new_path()
-        blocks.write.partitionBy("split", "round_no").parquet(path)
+        blocks.write.options(**_WRITE_OPTIONS).partitionBy("split", "round_no").parquet(path)
         self._blocks = self.spark.read.schema(blocks.schema).parquet(path)
         reader = self.spark.read.schema(blocks.drop("split", "round_no").schema)
         self.rounds = [
@@ -188,11 +194,12 @@ def _cut_at_block_ends(spans: DataFrame, block_size: int) -> DataFrame:
 
 
 def _deal_out(pieces: DataFrame, n_rounds: list[int], n_partitions: int) -> DataFrame:
-    """Pack the blocks, dealing those of each fold in turn to its rounds and to the partitions."""
-    rounds = F.when(F.col("split") == TRAIN, F.get(F.lit(n_rounds), "fold")).otherwise(1)
+    """Pack the blocks, dealing those of each fold in turn to its rounds and then to their files."""
+    rounds = F.get(F.lit(n_rounds), "fold")
+    round_no = F.col("block") % rounds
     worker = F.floor(F.col("block") / rounds) * len(n_rounds) + F.col("fold")
-    placed = pieces.withColumns(
-        {"round_no": F.col("block") % rounds, "partition": (worker % n_partitions).cast("int")}
-    ).repartitionById(n_partitions, "partition")
-    keys = ["partition", "split", "round_no", "fold", "block"]
-    return pack_spans(placed, keys, order="earlier").drop("partition")
+    file_no = (round_no * n_partitions + worker % n_partitions).cast("int")
+    placed = pieces.withColumns({"round_no": round_no, "file_no": file_no})
+    by_file = placed.repartitionById(max(n_rounds) * n_partitions, "file_no")
+    keys = ["file_no", "split", "round_no", "fold", "block"]
+    return pack_spans(by_file, keys, order="earlier").drop("file_no")

@@ -9,6 +9,7 @@ import numpy as np
 from windrow.model.diagnostics import mean_loss, slopes
 from windrow.model.network import Model
 from windrow.operators.examples import Examples
+from windrow.runtime.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ def full_batch_adam(
 ) -> list[Waypoint]:
     """``model`` and the model after each step, one pass per step; nothing without examples."""
     waypoints = []
-    with examples.cached():
+    with cached(examples.spans):
         for _ in range(steps):
             slope = slopes(examples, {0: model}).get(0)
             if slope is None:

@@ -13,6 +13,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import length
@@ -105,7 +106,7 @@ class _Shards:
         return sum(side_by_side(self._spark, *jobs))
 
     def _total_of_split_shards(self, work: _Round, model: Model) -> np.ndarray:
-        def next_gradients(pieces):
+        def next_gradients(pieces: DataFrame) -> DataFrame:
             parts = pieces.mapInArrow(work.advance, f"{_WORKER_SCHEMA}, {PARTIAL_SCHEMA}")
             size = 2 + model.state.size + model.layers.size
             return sum_by_key(parts, _WORKER, size, self._most_pieces)
