@@ -98,6 +98,14 @@ def test_a_second_run_replaces_metrics_and_model(spark, input_dir, output_dir):
     assert load_model(spark, f"{output_dir}/model").layers == Layers(12, 2, 3)
 
 
+def test_malformed_lines_and_other_widths_are_set_aside(spark, input_dir, output_dir):
+    examples_from_files(spark, input_dir, output_dir, SETTINGS)
+    malformed = spark.read.parquet(f"{output_dir}/quarantine/malformed_tokens")
+    assert malformed.collect() == [("a.txt", 21, "malformed", "[1, 2]")]
+    other_widths = spark.read.parquet(f"{output_dir}/quarantine/other_widths")
+    assert other_widths.collect() == [(11, [1, 2, 3, 4])]
+
+
 def test_a_strict_job_fails_and_cleans_up(spark, input_dir, output_dir):
     scratch_before = files.list_names(spark, shared_folder(spark))
     with pytest.raises(MalformedInputError, match="line 21 of a.txt"):

@@ -47,7 +47,8 @@ def test_three_arrivals_with_restarts_and_a_repeated_batch(spark, awkward_dir, t
 def test_malformed_lines_of_a_stream_are_quarantined(spark, awkward_dir, tmp_path):
     streams.stream_examples(spark, awkward_dir, str(tmp_path))
     for name, cases in (("tokens", awkward.TOKEN_LINES), ("embeddings", awkward.EMBEDDING_LINES)):
-        kept = {row.line for row in spark.read.parquet(f"{tmp_path}/quarantine/{name}").collect()}
+        quarantine = spark.read.parquet(f"{tmp_path}/quarantine/malformed_{name}")
+        kept = {row.line for row in quarantine.collect()}
         assert all((line in kept) == (parsed is None) for line, parsed in cases)
 
 

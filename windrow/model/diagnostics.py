@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -88,29 +88,23 @@ def hidden_unit_activity(examples: Examples, groups: ModelGroups) -> DataFrame:
 
 def _activity_by_batch(examples: Examples, models: Mapping[int, Model]) -> DataFrame:
     shared = share_models(examples, models)
+    schema = "model_id long, unit int, n_examples long, n_active long, total double, peak double"
+    return examples.flat_map(lambda batch: [_activity(shared.value, batch)], schema)
 
-    def tally(batches: Iterator[ExampleBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for model_id, model in shared.value.items():
-                yield {"model_id": [model_id] * model.layers.hidden, **_activity(model, batch)}
 
-    return examples.summarize(
-        tally,
-        "model_id bigint, unit int, n_examples bigint, n_active bigint, total double, peak double",
-    )
-
-
-def _activity(model: Model, batch: ExampleBatch) -> Columns:
-    n_units = model.layers.hidden
-    n_active, total, peak = np.zeros(n_units, np.int64), np.zeros(n_units), np.zeros(n_units)
+def _activity(models: Mapping[int, Model], batch: ExampleBatch) -> Columns:
+    widths = [model.layers.hidden for model in models.values()]
+    n_active, (total, peak) = np.zeros(sum(widths), np.int64), np.zeros((2, sum(widths)))
     for chunk in batch.chunks():
-        hidden, _ = model.forward(chunk.features())
+        features = chunk.features()
+        hidden = np.hstack([model.activate(features) for model in models.values()])
         n_active += np.count_nonzero(hidden, axis=0)
         total += hidden.sum(axis=0)
         peak = np.maximum(peak, hidden.max(axis=0))
     return {
-        "unit": np.arange(n_units),
-        "n_examples": np.full(n_units, len(batch)),
+        "model_id": np.repeat(list(models), widths),
+        "unit": np.concatenate([np.arange(width) for width in widths]),
+        "n_examples": np.full(sum(widths), len(batch)),
         "n_active": n_active,
         "total": total,
         "peak": peak,

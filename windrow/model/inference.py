@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from windrow.model.network import Model
@@ -23,11 +24,6 @@ class Scored:
     predictions: np.ndarray
     labels: np.ndarray
 
-    @classmethod
-    def by(cls, model: Model, batch: ExampleBatch) -> Scored:
-        """Apply ``model`` to ``batch``."""
-        return cls(batch, model.predict(batch), batch.labels())
-
     def predicted(self) -> np.ndarray:
         """The class of each prediction."""
         return self.predictions.argmax(axis=1)
@@ -42,17 +38,32 @@ class Scored:
         return np.einsum("ij,ij->i", errors, errors) / errors.shape[1]
 
 
-# The columns that `predict` can give, each with its type and its values.
+def apply_models(models: Collection[Model], batch: ExampleBatch) -> list[Scored]:
+    """Inside a task: ``batch`` scored by each of ``models``. Its features are built only once."""
+    features = (chunk.features() for chunk in batch.chunks())
+    by_chunk = [[model.output(model.activate(matrix)) for model in models] for matrix in features]
+    labels = batch.labels()
+    return [Scored(batch, np.concatenate(chunks), labels) for chunks in zip(*by_chunk)]
+
+
+@dataclass(frozen=True)
+class Output:
+    """A column that `predict` can give."""
+
+    sql_type: str
+    values: Callable[[Scored], np.ndarray | pa.Array]
+
+
 OUTPUTS = {
-    "prediction": ("array<double>", lambda scored: to_vectors(scored.predictions)),
-    "predicted": ("int", Scored.predicted),
-    "actual": ("int", Scored.actual),
-    "loss": ("double", Scored.losses),
-    "token_id": ("bigint", lambda scored: scored.batch.label_tokens()),
-    "known": ("boolean", lambda scored: scored.batch.label_known()),
-    "tokens": ("array<bigint>", lambda scored: scored.batch.window_tokens()),
-    "window_length": ("int", lambda scored: scored.batch.lengths()),
-    "n_unknown": ("int", lambda scored: scored.batch.unknown().sum(axis=1)),
+    "prediction": Output("array<double>", lambda scored: to_vectors(scored.predictions)),
+    "predicted": Output("int", Scored.predicted),
+    "actual": Output("int", Scored.actual),
+    "loss": Output("double", Scored.losses),
+    "token_id": Output("bigint", lambda scored: scored.batch.label_tokens()),
+    "known": Output("boolean", lambda scored: scored.batch.label_known()),
+    "tokens": Output("array<bigint>", lambda scored: scored.batch.window_tokens()),
+    "window_length": Output("int", lambda scored: scored.batch.lengths()),
+    "n_unknown": Output("int", lambda scored: scored.batch.unknown().sum(axis=1)),
 }
 GRADES = ("predicted", "actual", "loss")
 
@@ -85,22 +96,24 @@ def predict(
     shared = share_model(examples, model)
 
     def score(batch: ExampleBatch) -> Columns:
-        scored = Scored.by(shared.value, batch)
-        return {name: OUTPUTS[name][1](scored) for name in outputs}
+        [scored] = apply_models([shared.value], batch)
+        return {name: OUTPUTS[name].values(scored) for name in outputs}
 
-    return examples.map(score, ", ".join(f"{name} {OUTPUTS[name][0]}" for name in outputs), keep)
+    return examples.map(score, _schema(outputs), keep)
 
 
 def grade_models(examples: Examples, models: Mapping[int, Model]) -> DataFrame:
     """One row of ``model_id`` and grades per model and example, in a single pass."""
     shared = share_models(examples, models)
 
-    def grade_task(batches: Iterator[ExampleBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for chunk in batch.chunks(EXAMPLES_PER_OUTPUT_BATCH):
-                for model_id, model in shared.value.items():
-                    scored = Scored.by(model, chunk)
-                    grades = {name: OUTPUTS[name][1](scored) for name in GRADES}
-                    yield {"model_id": np.full(len(chunk), model_id), **grades}
+    def grade(batch: ExampleBatch) -> Iterator[Columns]:
+        for chunk in batch.chunks(EXAMPLES_PER_OUTPUT_BATCH):
+            for model_id, scored in zip(shared.value, apply_models(shared.value.values(), chunk)):
+                grades = {name: OUTPUTS[name].values(scored) for name in GRADES}
+                yield {"model_id": np.full(len(chunk), model_id), **grades}
+
+    return examples.flat_map(grade, f"model_id bigint, {_schema(GRADES)}")
+
 
-    return examples.summarize(grade_task, "model_id bigint, predicted int, actual int, loss double")
+def _schema(outputs: Sequence[str]) -> str:
+    return ", ".join(f"{name} {OUTPUTS[name].sql_type}" for name in outputs)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.model.inference import share_model
+from windrow.model.inference import apply_models, share_model
 from windrow.model.network import Model
 from windrow.operators.batches import ExampleBatch
 from windrow.operators.examples import Columns, Examples
@@ -81,7 +81,8 @@ def reconstruct_tokens(
 
     def search(candidates: Shared[Candidates]) -> DataFrame:
         def find(batch: ExampleBatch) -> Columns:
-            near = candidates.value.near(shared_model.value.predict(batch))
+            [scored] = apply_models([shared_model.value], batch)
+            near = candidates.value.near(scored.predictions)
             return {"label_token": batch.label_tokens(), "near": near}
 
         return examples.map(find, NEAR_FIELDS, keys)

@@ -97,32 +97,35 @@ class Model:
                 f"but the examples have {encoder.n_features} features and labels of {encoder.dim}"
             )
 
-    def forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden activations and the predictions, in the precision of ``features``."""
-        w1, b1, w2, b2 = self.layers.tensors(self.weights.astype(features.dtype, copy=False))
-        hidden = features @ w1
-        hidden += b1
-        np.maximum(hidden, 0.0, out=hidden)
-        return hidden, hidden @ w2 + b2
-
-    def predict(self, batch: ExampleBatch) -> np.ndarray:
-        """One row of predictions per example."""
-        return np.concatenate([self.forward(chunk.features())[1] for chunk in batch.chunks()])
+    def activate(self, features: np.ndarray) -> np.ndarray:
+        """The hidden activations for a matrix of features, in the precision of that matrix."""
+        w1, b1, _, _ = self.layers.tensors(self.weights)
+        hidden = features @ w1.astype(features.dtype, copy=False)
+        hidden += b1.astype(features.dtype)
+        return np.maximum(hidden, 0.0, out=hidden)
+
+    def output(self, hidden: np.ndarray) -> np.ndarray:
+        """The predictions for a matrix of hidden activations, in the precision of that matrix."""
+        _, _, w2, b2 = self.layers.tensors(self.weights)
+        return hidden @ w2.astype(hidden.dtype, copy=False) + b2.astype(hidden.dtype)
 
     def loss(self, batch: ExampleBatch) -> float:
         """The sum of the examples' losses; each is the mean squared error of its components."""
-        errors = (self.forward(chunk.features())[1] - chunk.labels() for chunk in batch.chunks())
-        return sum(np.vdot(error, error) for error in errors) / self.layers.outputs
+        squares = 0.0
+        for chunk in batch.chunks():
+            error = self.output(self.activate(chunk.features())) - chunk.labels()
+            squares += np.vdot(error, error)
+        return squares / self.layers.outputs
 
     def loss_and_gradient(self, batch: ExampleBatch) -> tuple[float, np.ndarray]:
         """The value of `loss` and its gradient with respect to the weights."""
-        w2 = self.layers.tensors(self.weights)[2]
+        _, _, w2, _ = self.layers.tensors(self.weights)
         squares, gradient = 0.0, np.zeros(self.layers.size)
         d_w1, d_b1, d_w2, d_b2 = self.layers.tensors(gradient)
         for chunk in batch.chunks():
             features = chunk.features()
-            hidden, error = self.forward(features)
-            error -= chunk.labels()
+            hidden = self.activate(features)
+            error = self.output(hidden) - chunk.labels()
             hidden_error = (error @ w2.T.astype(error.dtype, copy=False)) * (hidden > 0)
             squares += np.vdot(error, error)
             d_w1 += features.T @ hidden_error

@@ -86,19 +86,20 @@ class Examples:
 
         return self._input(*keep, "start").mapInArrow(expand, fields)
 
-    def summarize(
-        self, summary: Callable[[Iterator[ExampleBatch]], Iterable[Columns]], schema: str
+    def flat_map(
+        self, compute: Callable[[ExampleBatch], Iterable[Columns]], schema: str
     ) -> DataFrame:
-        """The rows that ``summary`` makes of each task's examples, for Spark to merge."""
+        """Whatever rows ``compute`` makes of each batch, such as partial aggregates."""
         encoder = self.encoder
         fields = task_schema(schema)
         arrow_schema = to_arrow_schema(fields)
 
-        def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for columns in summary(map(encoder.encode, batches)):
-                yield pa.record_batch(dict(columns), schema=arrow_schema)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for spans in batches:
+                for columns in compute(encoder.encode(spans)):
+                    yield pa.record_batch(dict(columns), schema=arrow_schema)
 
-        return self._input().mapInArrow(condense, fields)
+        return self._input().mapInArrow(run, fields)
 
     def sum(self, measure: Callable[[ExampleBatch], np.ndarray], size: int) -> np.ndarray:
         """The sum over all batches of the ``size`` numbers that ``measure`` gives."""

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 QUARANTINE = "quarantine"
+MALFORMED_TOKENS = "malformed_tokens"
+MALFORMED_EMBEDDINGS = "malformed_embeddings"
 
 
 @dataclass(frozen=True)
@@ -28,15 +30,16 @@ CSV = FileFormat(
     "csv", {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 )
 # Spark writes long arrays much faster as ORC than as Parquet. Large compression blocks find the
-# repeats of frequent tokens' vectors, which halves the size again.
+# repeats of frequent tokens' vectors, and small stripes keep a writing task's memory low.
 FEATURES_ORC = FileFormat(
     "orc",
     {
         "compression": "zstd",
         "orc.compression.zstd.level": 1,
-        "orc.compression.zstd.windowlog": 22,
-        "orc.compress.size": 2**22,
+        "orc.compression.zstd.windowlog": 20,
+        "orc.compress.size": 2**20,
         "orc.buffer.size.enforce": True,
+        "orc.stripe.size": 2**25,
     },
 )
 

@@ -16,11 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrow.runtime import files
 from windrow.runtime.arrow import local_frame
+from windrow.runtime.scratch import is_local
 from windrow.sinks.tables import PARQUET, FileFormat, write_table
 
 CHECKPOINT = "checkpoint"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark state outgrows the heap, so it is kept on disk and only changes are saved.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,7 @@ def start_stream(
     it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_on_disk(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(handle)
@@ -81,13 +87,17 @@ def start_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Without a watermark state outgrows the heap, so use RocksDB unless a store is chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the user has left open, for the moment in which a query copies them."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Stateful stages are never coalesced, and 200 state stores overwhelm a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in left_open:
+            spark.conf.unset(name)
