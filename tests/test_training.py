@@ -1,6 +1,7 @@
 """Parameter averaging does the stated arithmetic, learns, and reports what its model achieves."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -82,19 +83,23 @@ def test_an_epoch_equals_plain_adam_with_averaging(
     validation = held_out(windows.split_examples(spark, small_dir), examples)
     mean = examples.x[~validation].mean(axis=0) * center
     shared = Network.of(to_params(Model.random(Layers(500, 8, 50), settings.seed)).to_pylist())
+    batch_losses = []
     for blocks in rounds:
-        workers = []
+        workers, losses = [], []
         for block, batch in blocks:
             generator = np.random.default_rng([settings.seed, 1, block["block"]])
             x, y, worker = batch.features() - mean, batch.labels(), shared
             for rows in np.split(generator.permutation(len(x)), range(100, len(x), 100)):
+                losses.extend(worker.losses(x[rows], y[rows]))
                 worker = worker.step(x[rows], y[rows])
             workers.append(worker)
         shared = Network.mean(workers, [len(batch) for _, batch in blocks])
+        batch_losses.append(np.mean(losses))
     shared.w["b1"] -= mean @ shared.w["W1"]
 
     assert progress.model.adam_step == shared.t == 9
     np.testing.assert_allclose(progress.model.state, shared.flat(), atol=tolerance)
+    assert progress.history[0].batch_losses == pytest.approx(batch_losses, rel=tolerance)
 
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark, small_dir):
@@ -142,6 +147,13 @@ def test_the_last_row_describes_the_saved_model(spark, medium_dir, tmp_path, que
     assert [last.accuracy, last.precision, last.recall, last.f1] == pytest.approx(metrics)
 
 
+def test_the_loss_curve_shows_that_only_centering_beats_the_baseline(spark, medium_dir):
+    rows = sorted(fitting.batch_loss_curve(spark, medium_dir).collect())
+    assert [row[:3] for row in rows] == list(product((False, True), (1, 2), (1, 2)))
+    plain, centered = rows[3], rows[7]
+    assert centered.batch_loss < centered.baseline_loss < plain.batch_loss
+
+
 def test_next_token_training(spark, medium_dir, tmp_path):
     last = max(fitting.train_next_token(spark, medium_dir, str(tmp_path)).collect())
     examples = brute.examples(medium_dir, predict_next=True)

@@ -114,7 +114,7 @@ class Model:
         squares = 0.0
         for chunk in batch.chunks():
             error = self.output(self.activate(chunk.features())) - chunk.labels()
-            squares += np.vdot(error, error)
+            squares += float(np.vdot(error, error))
         return squares / self.layers.outputs
 
     def loss_and_gradient(self, batch: ExampleBatch) -> tuple[float, np.ndarray]:
@@ -127,7 +127,7 @@ class Model:
             hidden = self.activate(features)
             error = self.output(hidden) - chunk.labels()
             hidden_error = (error @ w2.T.astype(error.dtype, copy=False)) * (hidden > 0)
-            squares += np.vdot(error, error)
+            squares += float(np.vdot(error, error))
             d_w1 += features.T @ hidden_error
             d_b1 += hidden_error.sum(axis=0)
             d_w2 += hidden.T @ error

@@ -72,7 +72,7 @@ def worker_divergence(sent: DataFrame) -> DataFrame:
     worker = ("run_id", "round_no", "worker_id")
     gap = F.abs(F.col("value") - F.get("means", "component"))
     return (
-        salted_join(weights, averaged, [*PLACE, "width"], spread_by=["worker_id"])
+        salted_join(weights, averaged, [*PLACE, "width"], spread_by=[id_bucket("worker_id")])
         .select(*worker, "means", F.posexplode("vals").alias("component", "value"))
         .groupBy(*worker)
         .agg(

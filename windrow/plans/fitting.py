@@ -19,7 +19,7 @@ from windrow.settings import SplitSettings, TrainingSettings, WindowSettings
 from windrow.sinks.models import MODEL, save_model
 from windrow.sinks.tables import write_table
 from windrow.sources.tables import DIM, read_table
-from windrow.training import full_batch, regressor, selection
+from windrow.training import curves, full_batch, regressor, selection
 from windrow.training.history import history_frame
 from windrow.training.linear import fit_linear
 from windrow.training.shard_workers import average_over_shards
@@ -60,6 +60,11 @@ def train_centered(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _published(spark, progress, output_dir).select(*EPOCH_COLUMNS)
 
 
+def batch_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss of every averaging round of the first two epochs, with and without centering."""
+    return curves.batch_loss_curve(read_examples(spark, data_dir), TrainingSettings(epochs=2))
+
+
 def train_next_token(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

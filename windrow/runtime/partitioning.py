@@ -26,7 +26,7 @@ def spread(frame: DataFrame) -> tuple[DataFrame, int]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[Column | str]
 ) -> DataFrame:
     """Inner-join ``rows``, in which any key may be hot, to ``table``, which has one row per key.
 

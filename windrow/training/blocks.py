@@ -12,7 +12,6 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,18 @@ BLOCKS_PER_FILE = 4096
 # Blocks are large rows, and a Parquet reader holds a whole row group of them at a time.
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": 16}
 
-Measure = Callable[[dict[str, Any], ExampleBatch], np.ndarray]
+
+@dataclass(frozen=True)
+class Block:
+    """Inside a task: one block, numbered from 0 within its fold and split."""
+
+    fold: int
+    split: str
+    number: int
+    examples: ExampleBatch
+
+
+Measure = Callable[[Block], np.ndarray]
 
 
 def count_rounds(n_blocks: int, workers: int | None) -> int:
@@ -97,7 +107,7 @@ class Fold:
 
 
 class TrainingSet:
-    """The blocks of examples whose spans have ``seq_id``, ``fold`` (from 0) and ``split``.
+    """Writes the blocks of examples whose spans have ``seq_id``, ``fold`` (from 0) and ``split``.
 
     All blocks of a fold and split but the last hold exactly ``settings.block_size`` examples.
     Their content depends on the data and the seed, never on the cluster.
@@ -129,26 +139,27 @@ class TrainingSet:
         blocks = _deal_out(pieces, n_rounds, self.n_partitions)
         path = scratch.new_path()
         blocks.write.options(**_WRITE_OPTIONS).partitionBy("split", "round_no").parquet(path)
-        self._blocks = self.spark.read.schema(blocks.schema).parquet(path)
-        reader = self.spark.read.schema(blocks.drop("split", "round_no").schema)
+        reader = self.spark.read.schema(blocks.schema).option("basePath", path)
+        self._blocks = reader.parquet(path)
         self.rounds = [
             reader.parquet(f"{path}/split={TRAIN}/round_no={round_no}")
             for round_no in range(max(n_rounds))
         ]
 
     def sum_over_round(self, round_no: int, measure: Measure, size: int) -> np.ndarray:
-        """Add up ``measure`` over one round's blocks; it gets their ``fold`` and ``block``."""
+        """Add up ``measure`` over the training blocks of one round."""
         return self._sum(self.rounds[round_no], measure, size, self.n_partitions)
 
     def sum_over_all(self, measure: Measure, size: int) -> np.ndarray:
-        """Add up ``measure`` over the blocks of both splits; it also gets their ``split``."""
+        """Add up ``measure`` over the blocks of both splits."""
         return self._sum(self._blocks, measure, size, self._blocks.rdd.getNumPartitions())
 
     def _sum(self, blocks: DataFrame, measure: Measure, size: int, n_tasks: int) -> np.ndarray:
         encoder = self.encoder
 
         def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            return (measure(block, batch).ravel() for block, batch in open_packs(encoder, batches))
+            for row, examples in open_packs(encoder, batches):
+                yield measure(Block(row["fold"], row["split"], row["block"], examples)).ravel()
 
         return sum_over_tasks(blocks, terms, size, n_tasks)
 
@@ -158,12 +169,12 @@ class TrainingSet:
         dim = self.encoder.dim
         shape = (self._n_folds, len(SPLITS), 2 + dim + self.encoder.n_features)
 
-        def add_up(block: dict[str, Any], batch: ExampleBatch) -> np.ndarray:
-            labels = batch.labels()
-            features = sum(chunk.features().sum(axis=0) for chunk in batch.chunks())
+        def add_up(block: Block) -> np.ndarray:
+            labels = block.examples.labels()
+            features = sum(chunk.features().sum(axis=0) for chunk in block.examples.chunks())
             sums = np.zeros(shape)
-            sums[block["fold"], SPLITS.index(block["split"])] = np.hstack(
-                [len(batch), np.vdot(labels, labels), labels.sum(axis=0), features]
+            sums[block.fold, SPLITS.index(block.split)] = np.hstack(
+                [len(labels), np.vdot(labels, labels), labels.sum(axis=0), features]
             )
             return sums
 
