@@ -8,7 +8,7 @@ from tests.support import awkward
 from tests.support.compare import assert_same_rows, run_sql
 from windrow.plans import lookups_sql, runs_sql, streams, streams_sql
 from windrow.sources.tables import stream_table
-from windrow.streaming.runs import stream_average_parameters
+from windrow.streaming.runs import stream_average_parameters, stream_epoch_metrics
 
 STREAMS = {
     streams.stream_examples: ("token_lines", streams_sql.LINE_EXAMPLES),
@@ -52,6 +52,16 @@ def test_malformed_lines_of_a_stream_are_quarantined(spark, awkward_dir, tmp_pat
         assert all((line in kept) == (parsed is None) for line, parsed in cases)
 
 
+def test_copies_of_one_entry_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    entry = (1, 1, 1, "validation", 1, [1.0, 0.0], [0.0, 0.0], None)
+    awkward.write_table(tmp_path, "prediction_logs", [entry] * 30_000)
+    log = stream_table(spark, str(tmp_path), "prediction_logs")
+    live = stream_epoch_metrics(log, f"{tmp_path}/output")
+    assert live.result().select("n", "validation_loss").collect() == [(1, 0.5)]
+    operators = {each.operatorName: each for each in live.query.recentProgress[0].stateOperators}
+    assert operators["dedupe"].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_running_stream_replaces_a_cut_off_row_with_a_longer_one(spark, tmp_path):
     def send(worker, n_rows, vals):
         row = (1, 0, worker, "b1", 0, n_rows, vals, None)

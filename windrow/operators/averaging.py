@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.vectors import is_finite, length
 from windrow.operators.numbering import id_bucket
-from windrow.runtime.partitioning import salted_join
+from windrow.runtime.partitioning import drop_copies, salted_join
 
 PLACE = ("run_id", "round_no", "tensor", "row_idx")
 
@@ -23,10 +23,9 @@ def usable_weights(sent: DataFrame) -> DataFrame:
     Neighbouring workers' rows for a place end up in one task, so that their components are
     added up before they are shuffled.
     """
+    usable = sent.where((F.col("n_rows") > 0) & (length("vals") > 0) & is_finite("vals"))
     return (
-        sent.where((F.col("n_rows") > 0) & (length("vals") > 0) & is_finite("vals"))
-        .select(*PLACE, "worker_id", "n_rows", "vals")
-        .dropDuplicates([*PLACE, "worker_id"])
+        drop_copies(usable.select(*PLACE, "worker_id", "n_rows", "vals"), [*PLACE, "worker_id"])
         .withColumn("width", length("vals"))
         .repartition(*PLACE, id_bucket("worker_id"))
     )

@@ -37,7 +37,13 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 @dataclass(frozen=True)
 class Examples:
-    """A distributed set of examples in compact form: their spans and a way to expand them."""
+    """A distributed set of examples in compact form.
+
+    Attributes:
+        spans: The windows, as described in `windrow.operators.sequences`.
+        encoder: Expands spans to features and labels inside a task.
+        n_tasks: The number of partitions of ``spans``.
+    """
 
     spans: DataFrame
     encoder: Encoder
@@ -63,9 +69,13 @@ class Examples:
         keys: Sequence[str] = ("seq_id",),
     ) -> Examples:
         """One example per window that ``spans`` list."""
+        spark = spans.sparkSession
         spans, n_tasks = spread(spans)
-        spans, vectors = lookup.supply(spans, F.col("tokens"), [*keys, "start"], n_tasks)
-        return cls(spans, Encoder(spans.sparkSession, vectors, lookup.dim, window), n_tasks)
+        vectors = lookup.whole
+        if vectors is None:
+            n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            vectors, spans = lookup.head_and_tails(spans, [*keys, "start"], n_tasks)
+        return cls(spans, Encoder(spark, vectors, lookup.dim, window), n_tasks)
 
     def map(
         self, compute: Callable[[ExampleBatch], Columns], schema: str, keep: Sequence[str]

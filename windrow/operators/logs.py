@@ -18,6 +18,7 @@ from windrow.operators.metrics import (
     is_usable,
 )
 from windrow.operators.splits import TRAIN, VALIDATION
+from windrow.runtime.partitioning import drop_copies
 
 EPOCH = ("run_id", "epoch")
 NEGLIGIBLE = 1e-12
@@ -34,14 +35,15 @@ def grade_log(log: DataFrame, *columns: str) -> DataFrame:
 
 def usable_entries(log: DataFrame, *splits: str) -> DataFrame:
     """The entries whose vectors can be graded; if ``splits`` are named, only theirs."""
-    return log.where(F.col("split").isin(*splits) & is_usable() if splits else is_usable())
+    chosen = log.where(F.col("split").isin(*splits)) if splits else log
+    return chosen.where(is_usable())
 
 
 def validation_confusion(log: DataFrame) -> DataFrame:
     """The confusion matrix of each run and epoch on its validation examples."""
     graded = grade(usable_entries(log, VALIDATION))
     entries = graded.select("log_id", *EPOCH, "actual", "predicted", "loss")
-    return confusion_matrix(entries.dropDuplicates(["log_id"]), EPOCH)
+    return confusion_matrix(drop_copies(entries, ["log_id"]), EPOCH)
 
 
 def epoch_history(log: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def collapsed_runs(log: DataFrame) -> DataFrame:
     """Flag epochs whose predictions have under a hundredth of the variance of their labels."""
     entries = usable_entries(log).select("log_id", *EPOCH, "prediction", "label")
     components = (
-        entries.dropDuplicates(["log_id"])
+        drop_copies(entries, ["log_id"])
         .select(*EPOCH, "label", F.posexplode("prediction").alias("component", "value"))
         .groupBy(*EPOCH, length("label").alias("width"), "component")
         .agg(

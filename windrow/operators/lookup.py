@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import is_sound, zeros
@@ -48,24 +48,23 @@ class Lookup:
         return rows_in_budget(self.table.sparkSession, 1 + self.dim)
 
     @cached_property
-    def _whole(self) -> pa.Table | None:
+    def whole(self) -> pa.Table | None:
+        """The table in memory, or None if it is beyond the broadcast budget."""
         return fetch_if_small(self.table, self._capacity)
 
     def is_empty(self) -> bool:
         """Whether no token has a vector."""
-        return self._whole is not None and self._whole.num_rows == 0
+        return self.whole is not None and self.whole.num_rows == 0
 
-    def supply(
-        self, rows: DataFrame, tokens: Column, keys: Sequence[str], n_tasks: int
-    ) -> tuple[DataFrame, pa.Table]:
-        """Provide the vectors for the bounded ``tokens`` array of each row.
+    def head_and_tails(
+        self, rows: DataFrame, keys: Sequence[str], n_tasks: int
+    ) -> tuple[pa.Table, DataFrame]:
+        """The head for the bounded ``tokens`` arrays of ``rows``, and the rows with the rest.
 
-        Returns the rows and the vectors to broadcast. If those are only the head, the rows, which
-        ``keys`` must identify, gain a ``tail`` array with the other vectors that each one needs.
+        Each row, which ``keys`` must identify, gains a ``tail`` array with the vectors that it
+        needs beyond the head. The rows come back in ``n_tasks`` partitions.
         """
-        if self._whole is not None:
-            return rows, self._whole
-        uses = rows.select(*keys, F.explode(F.array_distinct(tokens)).alias("token_id"))
+        uses = rows.select(*keys, F.explode(F.array_distinct("tokens")).alias("token_id"))
         head = _fetch_head(uses, self.table, self._capacity)
         head_ids = rows.sparkSession.createDataFrame(head.select(["token_id"]))
         tails = (
@@ -75,7 +74,7 @@ class Lookup:
             .groupBy(*keys)
             .agg(F.collect_list(F.struct("token_id", "embedding")).alias("tail"))
         )
-        return rows.repartition(n_tasks, *keys).join(tails, list(keys), "left"), head.drop_null()
+        return head.drop_null(), rows.repartition(n_tasks, *keys).join(tails, list(keys), "left")
 
 
 def _fetch_head(rows: DataFrame, table: DataFrame, capacity: int) -> pa.Table:

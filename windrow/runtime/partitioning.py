@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +44,22 @@ def salted_join(
 
     copies = in_use.join(table, same(keys)).drop(*keys)
     return salted.join(copies, same(salted_keys)).drop(*in_use.columns)
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows for each value of ``keys``, even if a single row has countless copies.
+
+    A batch query thins out copies before its shuffle by itself. A stream would send all of them
+    to the task that holds their state, so there each Arrow batch is thinned out first.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("_row", [np.arange(batch.num_rows)])
+            first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(first["_row_min"].to_numpy())
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates(keys)

@@ -36,11 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """One standard table as a stream of its files, those that are added later included."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """One standard table as a stream of its files, those that are added later included.
+
+    A backlog is worked off ``files_per_batch`` at a time, so a stop loses little progress.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern; as a pattern, the table may also be one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
