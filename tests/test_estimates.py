@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.support import brute
 from tests.support.compare import assert_same_rows, run_sql
@@ -57,6 +58,16 @@ def test_a_sample_estimates_loss_and_accuracy(spark, medium_dir):
         assert abs(row.accuracy - accuracy) <= 2.5 / math.sqrt(row.n_sampled)
 
 
+def test_a_full_sample_of_awkward_rows_is_exact(spark, awkward_dir):
+    sequences, lookup = read_sequences(spark, awkward_dir), read_lookup(spark, awkward_dir)
+    groups = [{1: read_newest_model(spark, awkward_dir)}]
+    [row] = sampled_evaluation(sequences, lookup, groups, share=1).collect()
+    examples, network = brute.examples(awkward_dir), brute.newest(awkward_dir)
+    losses = network.losses(examples.x, examples.y)
+    accuracy = brute.class_metrics(network.predict(examples.x), examples.y)[0]
+    assert list(row) == pytest.approx([1, len(losses), len(losses), losses.mean(), accuracy])
+
+
 def test_the_sample_does_not_depend_on_partitioning(spark, small_dir):
     sequences, lookup = read_sequences(spark, small_dir), read_lookup(spark, small_dir)
     groups = [{1: read_newest_model(spark, small_dir)}]

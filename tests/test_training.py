@@ -36,8 +36,8 @@ def held_out(drawn, examples):
 
 def assert_losses_are_those_of(network, row, examples, validation):
     losses = network.losses(examples.x, examples.y)
-    expected = [losses[~validation].mean(), losses[validation].mean()]
-    assert [row.train_loss, row.validation_loss] == pytest.approx(expected, rel=1e-9)
+    for reported, side in ((row.train_loss, ~validation), (row.validation_loss, validation)):
+        assert reported == (pytest.approx(losses[side].mean(), rel=1e-9) if side.any() else None)
 
 
 @pytest.mark.parametrize(
@@ -147,6 +147,19 @@ def test_the_last_row_describes_the_saved_model(spark, medium_dir, tmp_path, que
     assert [last.accuracy, last.precision, last.recall, last.f1] == pytest.approx(metrics)
 
 
+@pytest.mark.parametrize(
+    "query", [fitting.train_centered, fitting.train_next_token, fitting.continue_training]
+)
+def test_training_on_awkward_rows_reports_true_losses(spark, awkward_dir, tmp_path, query):
+    predict_next = query is fitting.train_next_token
+    draw = windows.split_by_sequence if predict_next else windows.split_examples
+    examples = brute.examples(awkward_dir, predict_next)
+    validation = held_out(draw(spark, awkward_dir), examples)
+    last = max(query(spark, awkward_dir, str(tmp_path)).collect())
+    assert last.n_examples == len(examples.keys)
+    assert_losses_are_those_of(Network.saved_in(tmp_path), last, examples, validation)
+
+
 def test_the_loss_curve_shows_that_only_centering_beats_the_baseline(spark, medium_dir):
     rows = sorted(fitting.batch_loss_curve(spark, medium_dir).collect())
     assert [row[:3] for row in rows] == list(product((False, True), (1, 2), (1, 2)))
@@ -229,6 +242,16 @@ def test_cross_validation(spark, medium_dir):
         assert row.validation_loss <= 0.9 * row.baseline_loss
 
 
+def test_a_fold_of_awkward_rows_equals_a_fit_without_it(spark, awkward_dir):
+    record = cross_validate(read_examples(spark, awkward_dir), QUICK)[1]
+    others = read_sequences(spark, awkward_dir).where(F.pmod("seq_id", F.lit(3)) != 1)
+    without = Examples.of(others, read_lookup(spark, awkward_dir))
+    model = train_regressor(without, QUICK, SplitSettings(validation_share=0)).model
+    examples = brute.examples(awkward_dir)
+    in_fold = np.array([seq_id % 3 == 1 for seq_id, _ in examples.keys])
+    assert_losses_are_those_of(Network.of(to_params(model).to_pylist()), record, examples, in_fold)
+
+
 def test_an_empty_fold_fails(spark, small_dir):
     two_folds = read_sequences(spark, small_dir).where(F.col("seq_id") % 3 != 1)
     with pytest.raises(ValueError, match="fold 1 has no validation examples"):

@@ -27,6 +27,7 @@ from windrow.operators.splits import TRAIN, VALIDATION
 from windrow.runtime.scratch import Scratch
 from windrow.runtime.sums import sum_over_tasks
 from windrow.settings import TrainingSettings
+from windrow.training.folds import Fold, Totals
 from windrow.training.packs import open_packs, pack_spans
 
 SPLITS = (TRAIN, VALIDATION)
@@ -60,52 +61,6 @@ def count_rounds(n_blocks: int, workers: int | None) -> int:
     return max(1, n_blocks.bit_length() - 1)
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Sums over a set of examples."""
-
-    count: int
-    label_squares: float
-    labels: np.ndarray
-    features: np.ndarray
-
-    def squared_error(self, constant: np.ndarray) -> float:
-        """The summed loss of predicting ``constant`` for every example."""
-        total = self.label_squares - 2 * constant @ self.labels + self.count * constant @ constant
-        return max(0.0, float(total)) / len(constant)
-
-
-@dataclass(frozen=True)
-class Fold:
-    """What is known of one division into training and validation examples before any fitting."""
-
-    train: Totals
-    validation: Totals
-
-    @property
-    def n_examples(self) -> int:
-        """Examples on both sides."""
-        return self.train.count + self.validation.count
-
-    @property
-    def feature_mean(self) -> np.ndarray:
-        """The mean of each feature over the training examples."""
-        return self.train.features / self.train.count
-
-    @property
-    def baseline_loss(self) -> float:
-        """The loss over all examples of always predicting their mean label."""
-        mean = (self.train.labels + self.validation.labels) / self.n_examples
-        total = self.train.squared_error(mean) + self.validation.squared_error(mean)
-        return total / self.n_examples
-
-    @property
-    def held_out_baseline_loss(self) -> float:
-        """The validation loss of always predicting the mean training label."""
-        mean = self.train.labels / self.train.count
-        return self.validation.squared_error(mean) / self.validation.count
-
-
 class TrainingSet:
     """Writes the blocks of examples whose spans have ``seq_id``, ``fold`` (from 0) and ``split``.
 
