@@ -22,8 +22,9 @@ STREAMS = {
 
 def forget_commit(output_dir, batch_id):
     """Leave things as after a stop between writing a batch and recording that it is done."""
-    for path in (output_dir / "checkpoint" / "commits").glob(f"*{batch_id}*"):
-        path.unlink()
+    [commit] = output_dir.glob(f"checkpoints/*/commits/{batch_id}")
+    commit.unlink()
+    commit.with_name(f".{batch_id}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
@@ -44,10 +45,20 @@ def test_three_arrivals_with_restarts_and_a_repeated_batch(spark, awkward_dir, t
     assert_same_rows(result, run_sql(statement, awkward_dir))
 
 
+def test_two_streams_over_one_table_can_share_an_output_folder(spark, awkward_dir, tmp_path):
+    for query in (streams.stream_scoring, streams.stream_unknown_rate):
+        _, statement = STREAMS[query]
+        assert_same_rows(query(spark, awkward_dir, str(tmp_path)), run_sql(statement, awkward_dir))
+
+
 def test_malformed_lines_of_a_stream_are_quarantined(spark, awkward_dir, tmp_path):
     streams.stream_examples(spark, awkward_dir, str(tmp_path))
-    for name, cases in (("tokens", awkward.TOKEN_LINES), ("embeddings", awkward.EMBEDDING_LINES)):
-        quarantine = spark.read.parquet(f"{tmp_path}/quarantine/malformed_{name}")
+    tables = {
+        "streamed_lines": awkward.TOKEN_LINES,
+        "malformed_embeddings": awkward.EMBEDDING_LINES,
+    }
+    for name, cases in tables.items():
+        quarantine = spark.read.parquet(f"{tmp_path}/quarantine/{name}")
         kept = {row.line for row in quarantine.collect()}
         assert all((line in kept) == (parsed is None) for line, parsed in cases)
 

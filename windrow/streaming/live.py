@@ -19,7 +19,7 @@ from windrow.runtime.arrow import local_frame
 from windrow.runtime.scratch import is_local
 from windrow.sinks.tables import PARQUET, FileFormat, write_table
 
-CHECKPOINT = "checkpoint"
+CHECKPOINTS = "checkpoints"
 # Without a watermark state outgrows the heap, so it is kept on disk and only changes are saved.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -68,13 +68,14 @@ def start_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     output_dir: str,
+    table: str,
     interval: str | None,
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch to ``handle``.
 
-    Progress is kept under ``checkpoint`` in the output folder, which is therefore one stream's
-    own. With an ``interval`` such as "1 minute" the query runs until it is stopped; without one
-    it ends once it has caught up.
+    Progress is kept in the output folder under ``checkpoints`` and the name of the stream's
+    ``table``, so different streams can share the folder. With an ``interval`` such as "1 minute"
+    the query runs until it is stopped; without one it ends once it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _stream_defaults(stream.sparkSession):
@@ -82,7 +83,7 @@ def start_stream(
             stream.writeStream.outputMode("update")
             .foreachBatch(handle)
             .trigger(**trigger)
-            .start(checkpointLocation=f"{output_dir}/{CHECKPOINT}")
+            .start(checkpointLocation=f"{output_dir}/{CHECKPOINTS}/{table}")
         )
 
 

@@ -18,18 +18,22 @@ from windrow.runtime.scratch import cached
 from windrow.sinks.keyed import KeyedTable, greatest_per_key
 from windrow.streaming.live import LiveTable, start_stream
 
+CONFUSION = "confusion"
+EPOCH_METRICS = "epoch_metrics"
+AVERAGED_WEIGHTS = "averaged_weights"
+
 
 def stream_epoch_metrics(log: DataFrame, output_dir: str, interval: str | None = None) -> LiveTable:
     """Keep ``confusion`` and ``epoch_metrics`` up to date from a stream of logged predictions."""
     cells = KeyedTable(
         log.sparkSession,
-        f"{output_dir}/confusion",
+        f"{output_dir}/{CONFUSION}",
         "run_id bigint, epoch int, actual int, predicted int, n bigint, total_loss double",
         greatest_per_key([*EPOCH, "actual", "predicted"], F.col("n")),
     )
     metrics = KeyedTable(
         log.sparkSession,
-        f"{output_dir}/epoch_metrics",
+        f"{output_dir}/{EPOCH_METRICS}",
         "run_id bigint, epoch int, n bigint, validation_loss double, "
         "accuracy double, precision double, recall double, f1 double",
         greatest_per_key(EPOCH, F.col("n")),
@@ -42,7 +46,7 @@ def stream_epoch_metrics(log: DataFrame, output_dir: str, interval: str | None =
             measured = classification_metrics(touched, EPOCH)
             metrics.upsert(measured.withColumnRenamed("loss", "validation_loss"))
 
-    query = start_stream(validation_confusion(log), handle, output_dir, interval)
+    query = start_stream(validation_confusion(log), handle, output_dir, EPOCH_METRICS, interval)
     return LiveTable(query, metrics.read)
 
 
@@ -52,7 +56,7 @@ def stream_average_parameters(
     """Keep ``averaged_weights`` equal to `average_parameters` of all weights sent so far."""
     averaged = KeyedTable(
         sent.sparkSession,
-        f"{output_dir}/averaged_weights",
+        f"{output_dir}/{AVERAGED_WEIGHTS}",
         "run_id bigint, round_no bigint, tensor string, row_idx int, "
         "n_workers bigint, total_rows bigint, vals array<double>",
         greatest_per_key(PLACE, F.struct(length("vals"), "n_workers")),
@@ -61,5 +65,6 @@ def stream_average_parameters(
     def handle(changed: DataFrame, _: int) -> None:
         averaged.upsert(widest_rows(changed))
 
-    query = start_stream(component_means(usable_weights(sent)), handle, output_dir, interval)
+    means = component_means(usable_weights(sent))
+    query = start_stream(means, handle, output_dir, AVERAGED_WEIGHTS, interval)
     return LiveTable(query, averaged.read)
