@@ -195,6 +195,23 @@ def test_the_command_line_runs_every_job(input_dir, output_dir, tmp_path, capsys
     assert sorted(path.name for path in Path(output_dir).iterdir()) == written.split()
 
 
+def test_the_command_line_trains_a_saved_model_further(spark, input_dir, output_dir, tmp_path):
+    saved = replace(Model.random(Layers(30, 4, 3), seed=0), adam_step=100)
+    save_model(spark, saved, f"{tmp_path}/saved")
+    assert cli.main(["train", input_dir, output_dir, "--from-model", f"{tmp_path}/saved"]) == 0
+    trained = load_model(spark, f"{output_dir}/model")
+    assert (trained.layers, trained.adam_step) == (saved.layers, 105)
+    assert np.array_equal(load_model(spark, f"{tmp_path}/saved").state, saved.state)
+
+
+@pytest.mark.parametrize("query", [runs.best_epoch, runs.write_metrics])
+def test_the_command_line_stores_the_result_of_a_query(spark, awkward_dir, output_dir, query):
+    assert cli.main(["query", query.__name__, awkward_dir, output_dir]) == 0
+    stored = spark.read.parquet(f"{output_dir}/results/{query.__name__}")
+    assert_same_rows(stored, query(spark, awkward_dir))
+    assert Path(output_dir, "run_metrics").exists() == (query is runs.write_metrics)
+
+
 def test_flags_override_the_settings_file(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text('lookup = "token"\nstrict = true\n[training]\nhidden = 7\n')

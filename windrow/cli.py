@@ -1,11 +1,12 @@
-"""The command line: run a folder-to-folder job and print the start of its result."""
+"""Run a folder-to-folder job or a ready-made query, and print the start of its result."""
 
 from __future__ import annotations
 
-import argparse
 import logging
 import tomllib
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from inspect import getdoc, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from windrow.jobs.export import examples_from_files
 from windrow.jobs.score import evaluate_files, score_files
 from windrow.jobs.train import train_from_files, train_or_resume
 from windrow.jobs.validate import validate_files
+from windrow.plans.catalog import queries_by_name
 from windrow.settings import LOOKUP_MODES, JobSettings
+from windrow.sinks.tables import write_table
 
+RESULTS = "results"
 JOBS = {
     "validate": "list every faulty input line; the exit status is 1 if there is one",
     "examples": "store the position-aware training examples",
@@ -25,55 +29,76 @@ JOBS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="windrow", description=__doc__)
-    jobs = parser.add_subparsers(dest="job", required=True)
+def build_parser() -> ArgumentParser:
+    """The parser with one sub-command per job, and ``query`` with one per query."""
+    parser = ArgumentParser(prog="windrow", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
     for name, purpose in JOBS.items():
-        job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.add_argument("input_dir", help="folder that holds tokens/ and embeddings/")
-        if name in ("score", "evaluate"):
-            job.add_argument("model_dir", help="folder of a saved model")
-        job.add_argument("output_dir", help="folder for the results; earlier ones are replaced")
-        if name != "validate":
-            job.add_argument("--settings", type=Path, help="TOML file with fields of JobSettings")
-            job.add_argument("--lookup", choices=LOOKUP_MODES, help="what a vector's id stands for")
-            job.add_argument("--strict", action="store_true", help="fail on a malformed line")
-        if name == "train":
-            job.add_argument(
-                "--resume", action="store_true", help="save each epoch, and go on from saved ones"
-            )
+        _add_job_arguments(commands.add_parser(name, help=purpose, description=purpose), name)
+
+    query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
+    queries = query.add_subparsers(dest="query", metavar="name", required=True)
+    for name, function in queries_by_name().items():
+        each = queries.add_parser(name, help=getdoc(function), description=getdoc(function))
+        each.add_argument("data_dir", help="folder that holds the standard tables")
+        each.add_argument("output_dir", help=f"folder for {RESULTS}/{name} and any other output")
     return parser
 
 
-def read_settings(arguments: argparse.Namespace) -> JobSettings:
+def _add_job_arguments(job: ArgumentParser, name: str) -> None:
+    job.add_argument("input_dir", help="folder that holds tokens/ and embeddings/")
+    if name in ("score", "evaluate"):
+        job.add_argument("model_dir", help="folder of a saved model")
+    job.add_argument("output_dir", help="folder for the results; earlier ones are replaced")
+    if name != "validate":
+        job.add_argument("--settings", type=Path, help="TOML file with fields of JobSettings")
+        job.add_argument("--lookup", choices=LOOKUP_MODES, help="what a vector's id stands for")
+        job.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    if name == "train":
+        start = job.add_mutually_exclusive_group()
+        start.add_argument("--from-model", dest="model_dir", help="train this saved model further")
+        start.add_argument(
+            "--resume", action="store_true", help="save each epoch, and go on from saved ones"
+        )
+
+
+def read_settings(arguments: Namespace) -> JobSettings:
     """The defaults, overridden by the settings file and then by the flags."""
     in_file = tomllib.loads(arguments.settings.read_text("utf-8")) if arguments.settings else {}
     flags = {name: value for name in ("lookup", "strict") if (value := getattr(arguments, name))}
     return JobSettings.from_mapping(in_file | flags)
 
 
-def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    """Run the job that ``arguments`` name."""
-    input_dir, output_dir = arguments.input_dir, arguments.output_dir
-    if arguments.job == "validate":
+def _run_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    job, input_dir, output_dir = arguments.command, arguments.input_dir, arguments.output_dir
+    if job == "validate":
         return validate_files(spark, input_dir, output_dir)
     settings = read_settings(arguments)
-    if arguments.job == "examples":
+    if job == "examples":
         return examples_from_files(spark, input_dir, output_dir, settings)
-    if arguments.job == "train":
-        train = train_or_resume if arguments.resume else train_from_files
-        return train(spark, input_dir, output_dir, settings)
-    apply_model = score_files if arguments.job == "score" else evaluate_files
+    if job == "train" and arguments.resume:
+        return train_or_resume(spark, input_dir, output_dir, settings)
+    if job == "train":
+        return train_from_files(spark, input_dir, output_dir, settings, arguments.model_dir)
+    apply_model = score_files if job == "score" else evaluate_files
     return apply_model(spark, input_dir, arguments.model_dir, output_dir, settings)
 
 
+def _run_query(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    query = queries_by_name()[arguments.query]
+    writes = "output_dir" in signature(query).parameters
+    options = {"output_dir": arguments.output_dir} if writes else {}
+    result = query(spark, arguments.data_dir, **options)
+    return write_table(result, f"{arguments.output_dir}/{RESULTS}", arguments.query)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Entry point. The cluster is chosen as for any Spark application, by spark-submit."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("windrow").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"windrow {arguments.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"windrow {arguments.command}").getOrCreate()
+    run = _run_query if arguments.command == "query" else _run_job
     result = run(spark, arguments)
     result.show()
-    return int(arguments.job == "validate" and not result.isEmpty())
+    return int(arguments.command == "validate" and not result.isEmpty())
