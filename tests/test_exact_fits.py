@@ -1,5 +1,8 @@
 """Gradients, optimizer steps, the linear fit and the nearest token equal brute force."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 
@@ -108,6 +111,19 @@ def test_linear_baseline(spark, filled_dir, tmp_path):
     np.testing.assert_allclose(found, solution.T, atol=1e-9)
 
 
+def test_the_linear_solver_does_not_hang_in_a_process_that_has_just_forked(pytestconfig):
+    script = """
+import subprocess
+import numpy as np
+from windrow.training.linear import solve_ridge
+
+subprocess.run(["true"], preexec_fn=lambda: None)
+solve_ridge(np.eye(500) + 1, np.ones((500, 50)), 0.001)
+"""
+    command = [sys.executable, "-c", script]
+    subprocess.run(command, cwd=pytestconfig.rootpath, timeout=60, check=True)
+
+
 def test_reconstruct_tokens(spark, filled_dir):
     examples = brute.examples(filled_dir)
     ids, vectors = map(np.array, zip(*sorted(brute.lookup(filled_dir).items())))

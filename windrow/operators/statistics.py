@@ -47,11 +47,14 @@ def feature_moments(
         )
     )
     features = F.arrays_zip(*(vector_to_array(F.col(f"summary.{m}")).alias(m) for m in metrics))
+    # For a constant feature, the square root would blow rounding noise up to about 1e-8.
+    varies = F.col("feature.min") < F.col("feature.max")
+    stddev = F.sqrt(F.col("feature.variance") * F.col("to_population"))
     return per_slot.select("*", F.posexplode(features).alias("component", "feature")).select(
         (slot * lookup.dim + F.col("component")).alias("feature_idx"),
         "n_examples",
         "feature.mean",
-        F.sqrt(F.col("feature.variance") * F.col("to_population")).alias("stddev"),
+        F.when(varies, stddev).otherwise(0.0).alias("stddev"),
         F.col("feature.min").alias("min_value"),
         F.col("feature.max").alias("max_value"),
     )

@@ -35,7 +35,7 @@ def fit_linear(examples: Examples, penalty: float = 0.001) -> DataFrame:
     mean = products[0, 1:] / count
     covariance = products[1:, 1:] / count - np.outer(mean, mean)
     x, y = slice(n_features), slice(n_features, None)
-    weights = np.linalg.solve(covariance[x, x] + penalty * np.eye(n_features), covariance[x, y])
+    weights = solve_ridge(covariance[x, x], covariance[x, y], penalty)
     variance = np.maximum(np.diag(covariance[y, y]), 0.0)
     explained = (weights * (2 * covariance[x, y] - covariance[x, x] @ weights)).sum(axis=0)
     loss = np.clip(variance - explained, 0.0, variance)
@@ -54,6 +54,16 @@ def fit_linear(examples: Examples, penalty: float = 0.001) -> DataFrame:
     return local_frame(spark, rows, LINEAR_SCHEMA)
 
 
+def solve_ridge(covariance: np.ndarray, cross: np.ndarray, penalty: float) -> np.ndarray:
+    """The weights w with ``covariance @ w + penalty * w == cross``.
+
+    This avoids np.linalg.solve: OpenBLAS 0.3.30 hangs if that is its first threaded call after
+    a fork, and PySpark forks to start the JVM.
+    """
+    variances, axes = np.linalg.eigh(covariance)
+    return axes @ (axes.T @ cross / (variances + penalty)[:, None])
+
+
 def _products(batch: ExampleBatch) -> np.ndarray:
     rows = (
         np.hstack([np.ones((len(chunk), 1)), chunk.features(), chunk.labels()])
