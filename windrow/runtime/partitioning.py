@@ -43,7 +43,7 @@ def salted_join(
         return [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]
 
     copies = in_use.join(table, same(keys)).drop(*keys)
-    return salted.join(copies, same(salted_keys)).drop(*in_use.columns)
+    return salted.join(copies, same(salted_keys)).drop(*in_use.columns, "_salt")
 
 
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
