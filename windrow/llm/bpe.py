@@ -32,7 +32,7 @@ TOKENS_PER_PORTION = 500_000
 _MERGED_AWAY = -1
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> str:
+def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The vocabulary file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
@@ -134,8 +134,7 @@ class _Encoder(dict[str, bytes]):
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of token ids of each text."""
-        contents = texts.cast(pa.binary()).to_pylist()
-        packed = [b"".join(self._parts(content.decode(errors="replace"))) for content in contents]
+        packed = [b"".join(self._parts(text)) for text in texts.to_pylist()]
         lengths = np.array([len(ids) // 4 for ids in packed])
         return to_lists(np.frombuffer(b"".join(packed), "<i4"), lengths)
 

@@ -41,6 +41,11 @@ class Forest:
         self._contract()
         return pa.table(list(self._links[0]), names=["node", "root"])
 
+    def rows_with_counts(self, nodes: np.ndarray, n_links: np.ndarray) -> pa.Table:
+        """`rows`, and then a row without a root for each of ``nodes`` that has ``n_links``."""
+        counts = pa.table({"node": nodes, "n_links": n_links}).filter(n_links > 0)
+        return pa.concat_tables([self.rows(), counts], promote_options="default")
+
     def _contract(self) -> None:
         nodes, ends = np.unique(np.concatenate(self._links, axis=1), return_inverse=True)
         ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
@@ -54,6 +59,13 @@ class Forest:
         self._waiting = 0
 
 
+def count_links(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with ``n_links``: a node's other ``copies``, and what ``links`` counts for it."""
+    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
+    return nodes.join(counted, "node", "left").withColumn("n_links", n_links).drop("copies")
+
+
 def smallest_in_component(nodes: DataFrame, forests: DataFrame, value: str) -> DataFrame:
     """``nodes``, one row per ``node``, with ``value`` lowered to the least in its component.
 
@@ -73,7 +85,7 @@ def _merge_forests(forests: DataFrame, scratch: Scratch) -> DataFrame:
     contracted. Paths halve and rows never multiply. A root with countless nodes is no hot key:
     rows are grouped by node, and each group asks for a root's root only once.
     """
-    forest = scratch.pin(forests.select("node", "root"))
+    forest = scratch.pin(forests.select("node", "root").dropna())
     cores = forest.sparkSession.sparkContext.defaultParallelism
     n_groups = max(cores, math.ceil(forest.count() / LINKS_PER_GROUP))
     unsettled = forest

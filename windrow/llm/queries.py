@@ -5,16 +5,25 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm import bpe, exact_dedup, mixing, simhash
+from windrow.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_model,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+)
 from windrow.llm.frames import pin
 from windrow.llm.tables import on_all_cores, read_table
 from windrow.llm.words import count_words, text_or_empty
 
-VOCABULARY_FILE = "byte_bpe_50k.json"
-
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix takes of each document when the sources weigh 1, 2, 3 in turn."""
@@ -25,6 +34,48 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality. The labels of a third of the documents are held out."""
+    docs, held_out = on_all_cores(_texts(spark, sf_dir)), in_fold(1, of=3)
+    model = quality.fit_quality(docs, training_labels(spark, sf_dir, "quality", held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the documents are held out."""
+    docs, held_out = _texts(spark, sf_dir), in_fold(0, of=5)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir, "toxic", held_out))
+    scored = toxicity.score_toxicity(on_all_cores(docs), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under models that learned from four fifths of them."""
+    docs = on_all_cores(_texts(spark, sf_dir)).withColumn("held_out", in_fold(1, of=5))
+    return language_model.score_documents(docs, train=~F.col("held_out"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to repeated passages of 35 words, and a digest of the rest."""
+    cleaned = substrings.remove_repeated_passages(on_all_cores(_texts(spark, sf_dir)), window=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", _kept_sha256())
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's repeated lines, with their classes and links, and a digest of what stays."""
+    cleaned = line_dedup.remove_repeated_lines(on_all_cores(_texts(spark, sf_dir)))
+    n_links = F.aggregate("repeats.n_links", F.lit(0).cast("long"), lambda total, n: total + n)
+    counts = "n_lines", "n_removed", n_links.alias("n_links")
+    return cleaned.select("doc_id", *counts, _kept_sha256(), "repeats")
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.9 or more, and its component."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    return embedding_dedup.mark_similar_vectors(vectors, threshold=0.9)
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the one with the largest id among those with the very same text."""
     docs = _texts(spark, sf_dir).withColumn("text_sha256", F.sha2(text_or_empty(), 256))
@@ -41,7 +92,7 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Digests of each document's BPE token ids, and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load(bpe.tokenizer_path(VOCABULARY_FILE, folder))
+    vocabulary = bpe.Vocabulary.load(bpe.vocabulary_path(folder))
     encoded = bpe.encode_documents(on_all_cores(_texts(spark, sf_dir)), vocabulary)
     return bpe.decode_documents(encoded, vocabulary).select(
         "doc_id",
@@ -51,6 +102,21 @@ def token_round_trip(spark: SparkSession, sf_dir: str, folder: str | None = None
     )
 
 
+def in_fold(remainder: int, of: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
+
+
+def training_labels(spark: SparkSession, sf_dir: str, name: str, held_out: Column) -> DataFrame:
+    """``doc_id`` and, as ``label``, one column of the labels table, less the held-out rows."""
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _kept_sha256() -> Column:
+    return F.sha2("text", 256).alias("kept_sha256")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 

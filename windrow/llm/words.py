@@ -31,7 +31,10 @@ def count_words() -> Column:
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """``compute`` applied to the ``text`` column, null as empty, a few megabytes at a time."""
+    """``compute`` applied to the ``text`` column, a few megabytes at a time.
+
+    It sees null as an empty text, and U+FFFD for bytes that are not UTF-8.
+    """
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -39,7 +42,8 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Colum
                 yield compute(texts[portion])
 
     # The mark keeps the optimizer from repeating the call for each use of its result.
-    return F.arrow_udf(in_portions, result_type).asNondeterministic()(text_or_empty())
+    function = F.arrow_udf(in_portions, result_type).asNondeterministic()
+    return function(F.make_valid_utf8(text_or_empty()))
 
 
 def byte_lengths(strings: pa.Array) -> np.ndarray:
