@@ -92,5 +92,7 @@ def test_a_running_stream_replaces_a_cut_off_row_with_a_longer_one(spark, tmp_pa
         send(1, 1, [1.0, 2.0])
         send(2, 3, [3.0, 6.0])
         assert current() == [(2, 4, [2.5, 5.0])]
+        state = {each.operatorName: each for each in live.query.lastProgress.stateOperators}
+        assert state["stateStoreSave"].numRowsTotal == 2, "one row per place and width"
     finally:
         live.query.stop()

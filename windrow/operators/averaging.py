@@ -7,10 +7,12 @@ only the longest rows for a place in the model count.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.vectors import is_finite, length
+from windrow.functions.vectors import component_sum, is_finite, length
 from windrow.operators.numbering import id_bucket
 from windrow.runtime.partitioning import drop_copies, salted_join
 
@@ -20,63 +22,60 @@ PLACE = ("run_id", "round_no", "tensor", "row_idx")
 def usable_weights(sent: DataFrame) -> DataFrame:
     """Each row once, if it is finite and stems from at least one example, with its ``width``.
 
-    Neighbouring workers' rows for a place end up in one task, so that their components are
-    added up before they are shuffled.
+    A ``crew`` is a bounded number of neighbouring workers. In a batch query its rows for a place
+    meet in one task, which drops the copies and can add up the rest without another shuffle.
     """
     usable = sent.where((F.col("n_rows") > 0) & (length("vals") > 0) & is_finite("vals"))
-    return (
-        drop_copies(usable.select(*PLACE, "worker_id", "n_rows", "vals"), [*PLACE, "worker_id"])
-        .withColumn("width", length("vals"))
-        .repartition(*PLACE, id_bucket("worker_id"))
-    )
-
-
-def component_means(weights: DataFrame) -> DataFrame:
-    """The weighted mean of every single weight, apart for each width. Works on a stream too."""
-    return (
-        weights.select(*PLACE, "width", "n_rows", F.posexplode("vals").alias("component", "value"))
-        .groupBy(*PLACE, "width", "component")
-        .agg(
-            F.count("*").alias("n_workers"),
-            F.sum("n_rows").alias("total_rows"),
-            (F.sum(F.col("value") * F.col("n_rows")) / F.sum("n_rows")).alias("mean"),
-        )
+    crew = id_bucket("worker_id").alias("crew")
+    usable = usable.select(*PLACE, "worker_id", "n_rows", "vals", crew)
+    if not sent.isStreaming:
+        usable = usable.repartition(*PLACE, "crew")
+    once = drop_copies(usable, [*PLACE, "crew", "worker_id"])
+    return once.withColumns({"width": length("vals"), "n_workers": F.lit(1)})
+
+
+def weighted_means(weights: DataFrame, *more_keys: str) -> DataFrame:
+    """Per place and width, one row that stands for all of them. Works on a stream too."""
+    mean = Summarizer.mean(array_to_vector(F.col("vals")), F.col("n_rows").cast("double"))
+    return weights.groupBy(*PLACE, "width", *more_keys).agg(
+        F.sum("n_workers").alias("n_workers"),
+        F.sum("n_rows").alias("n_rows"),
+        vector_to_array(mean).alias("vals"),
     )
 
 
 def widest_rows(means: DataFrame) -> DataFrame:
-    """Put the result of `component_means` back into rows and keep the widest for each place."""
-    in_order = F.sort_array(F.collect_list(F.struct("component", "mean")))
-    return (
-        means.repartition(*PLACE)
-        .groupBy(*PLACE, "width", "n_workers", "total_rows")
-        .agg(in_order["mean"].alias("vals"))
-        .groupBy(*PLACE)
-        .agg(F.max_by(F.struct("n_workers", "total_rows", "vals"), "width").alias("widest"))
-        .select(*PLACE, "widest.*")
-    )
+    """Of the result of `weighted_means`, the widest row for each place."""
+    row = F.struct("n_workers", F.col("n_rows").alias("total_rows"), "vals")
+    widest = means.groupBy(*PLACE).agg(F.max_by(row, "width").alias("widest"))
+    return widest.select(*PLACE, "widest.*")
 
 
 def average_parameters(sent: DataFrame) -> DataFrame:
     """The workers' mean weights for each averaging, weighted by the examples each one saw."""
-    return widest_rows(component_means(usable_weights(sent)))
+    return _averaged(usable_weights(sent))
 
 
 def worker_divergence(sent: DataFrame) -> DataFrame:
     """How far each worker's weights lie from the averaged ones: root mean square and maximum."""
     weights = usable_weights(sent)
-    averaged = widest_rows(component_means(weights)).select(
+    averaged = _averaged(weights).select(
         *PLACE, length("vals").alias("width"), F.col("vals").alias("means")
     )
-    worker = ("run_id", "round_no", "worker_id")
-    gap = F.abs(F.col("value") - F.get("means", "component"))
+    gaps = F.zip_with("vals", "means", lambda value, mean: F.abs(value - mean))
+    squares = component_sum(F.transform("gaps", lambda gap: gap * gap))
     return (
-        salted_join(weights, averaged, [*PLACE, "width"], spread_by=[id_bucket("worker_id")])
-        .select(*worker, "means", F.posexplode("vals").alias("component", "value"))
-        .groupBy(*worker)
+        salted_join(weights, averaged, [*PLACE, "width"], spread_by=["crew"])
+        .withColumn("gaps", gaps)
+        .groupBy("run_id", "round_no", "worker_id")
         .agg(
-            F.count("*").alias("n_values"),
-            F.sqrt(F.avg(gap * gap)).alias("rms_gap"),
-            F.max(gap).alias("max_gap"),
+            F.sum("width").alias("n_values"),
+            F.sqrt(F.sum(squares) / F.sum("width")).alias("rms_gap"),
+            F.max(F.array_max("gaps")).alias("max_gap"),
         )
     )
+
+
+def _averaged(weights: DataFrame) -> DataFrame:
+    by_crew = weighted_means(weights, "crew")
+    return widest_rows(weighted_means(by_crew.repartition(*PLACE)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import length
-from windrow.operators.averaging import PLACE, component_means, usable_weights, widest_rows
+from windrow.operators.averaging import PLACE, usable_weights, weighted_means, widest_rows
 from windrow.operators.logs import EPOCH, validation_confusion
 from windrow.operators.metrics import classification_metrics
 from windrow.runtime.scratch import cached
@@ -65,6 +65,6 @@ def stream_average_parameters(
     def handle(changed: DataFrame, _: int) -> None:
         averaged.upsert(widest_rows(changed))
 
-    means = component_means(usable_weights(sent))
+    means = weighted_means(usable_weights(sent))
     query = start_stream(means, handle, output_dir, AVERAGED_WEIGHTS, interval)
     return LiveTable(query, averaged.read)
