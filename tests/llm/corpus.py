@@ -36,7 +36,7 @@ def odd_documents() -> list[Document]:
         (902, ""),
         (903, " \t\r\n\x0b\x0c "),
         (904, "One"),
-        (905, "  Two halves\x1cand MORE  words \x00 É😀 "),
+        (905, "  Two\u00a0halves\x1cand\u2003MORE  words \x00 É😀 "),
         (906, prose(30_000, 906)),
         (907, "x" * 50_000),
         (908, prose(60, 908)),

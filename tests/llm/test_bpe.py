@@ -13,8 +13,8 @@ TRICKY = (
     "it's  we'LL   don't\n\n\n x \t",
     "a<|endoftext|> b <|endoftext|><|endoftext|> <|endoftext",
     "<|endoftext|>",
-    "aaaaaaa !!!!!!!!! 000000000 \x1c\x1d x\x85\x85y ᠎​﻿ z",
-    "中文 テスト ½ Ⅷ ٣ é 👩‍👩‍👧",
+    "aaaaaaa !!!!!!!!! 000000000 \x1c\x1d x\x85\x85y \u180e\u200b\ufeff z",
+    "中文 テスト ½ Ⅷ ٣ e\u0301 👩\u200d👩\u200d👧",
     " ".join(f"a{chr(point)}1{chr(point) * 2}" for point in range(0x3000)),
 )
 

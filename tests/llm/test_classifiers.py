@@ -12,6 +12,7 @@ from windrow.llm.toxicity import fit_toxicity, score_toxicity
 from windrow.runtime.arrow import local_frame
 
 INSULTS = ("blorgwit", "znarfjog", "gwibbix")
+MISSPELT = ("Blorgwitt!", "znarfjogz", "ggwibbix")
 ODD_LABELS = [(None, 1), (901, None), (902, 0), (902, 1), (903, 7), (5555, 1)]
 
 
@@ -72,7 +73,7 @@ def test_a_given_share_of_the_corpus_is_rejected(spark):
 
 def test_toxicity_catches_unseen_texts_and_misspellings(spark):
     documents = [(n, corpus.prose(150, n) if n % 4 else insulting(n, INSULTS)) for n in range(400)]
-    documents += [(n, insulting(n, ("Blorgwitt!", "znarfjogz", "ggwibbix"))) for n in range(400, 410)]
+    documents += [(n, insulting(n, MISSPELT)) for n in range(400, 410)]
     documents += corpus.odd_documents()
     docs = corpus.with_clashes(corpus.frame(spark, documents), "predicted")
     labels = labels_frame(spark, [*[(n, int(n % 4 == 0)) for n in range(300)], *ODD_LABELS])

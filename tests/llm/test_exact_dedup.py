@@ -8,7 +8,7 @@ from windrow.llm.exact_dedup import drop_exact_copies, mark_exact_copies, md5_by
 
 DOCUMENTS = [
     *[(number, "the hot text") for number in range(100, 400)],
-    *[(1, "ab"), (2, "Ab"), (3, "ab "), (4, "ab"), (5, "ba"), (6, "é"), (7, "é")],
+    *[(1, "ab"), (2, "Ab"), (3, "ab "), (4, "ab"), (5, "ba"), (6, "e\u0301"), (7, "é")],
     *corpus.odd_documents(),
 ]
 

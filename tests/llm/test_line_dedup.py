@@ -61,7 +61,8 @@ def brute_force(documents, rule):
     for line, members in classes.items():
         if n_links := sum(line in link for link in links):
             no_id, doc_id, line_no, _ = first = min(members)
-            repeats[line[3]].append((line[2], None if no_id else doc_id, line_no, n_links, line != first))
+            named = None if no_id else doc_id, line_no
+            repeats[line[3]].append((line[2], *named, n_links, line != first))
     for row, (doc_id, _) in enumerate(documents):
         gone = {line_no for line_no, *_, removed in repeats[row] if removed}
         kept = "\n".join(line for n, line in enumerate(texts[row]) if n not in gone)

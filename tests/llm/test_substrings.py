@@ -32,7 +32,7 @@ def brute_force(documents, window):
     windows = [[b" ".join(w[n : n + window]) for n in range(len(w) - window + 1)] for w in texts]
     counts = Counter(each for own in windows for each in own)
     for (doc_id, _), words, own in zip(documents, texts, windows):
-        gone = {n + step for n, each in enumerate(own) if counts[each] > 1 for step in range(window)}
+        gone = {n + k for n, each in enumerate(own) if counts[each] > 1 for k in range(window)}
         kept = b" ".join(word for n, word in enumerate(words) if n not in gone)
         yield doc_id, kept.decode(), len(words), len(gone), sorted(gone)
 

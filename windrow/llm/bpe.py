@@ -141,8 +141,8 @@ class _Encoder(dict[str, bytes]):
     def _parts(self, text: str) -> Iterator[bytes]:
         added = self._vocabulary.value.added_ids
         present = sorted((token for token in added if token in text), key=len, reverse=True)
-        parts = regex.split(f"({'|'.join(map(regex.escape, present))})", text) if present else [text]
-        for part in parts:
+        any_added = "|".join(map(regex.escape, present))
+        for part in regex.split(f"({any_added})", text) if present else [text]:
             if part in added:
                 yield _packed([added[part]])
             else:

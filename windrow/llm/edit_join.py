@@ -84,7 +84,8 @@ class EditRule:
             owner, kind = np.nonzero(self.allowed(indexed_length) == edits)
             length, n_segments, number = indexed_length[owner, kind], edits[kind] + 1, segment[kind]
             start, end = length * number // n_segments, length * (number + 1) // n_segments
-            hashes = StretchHasher(some.points)(some.starts[owner] + start + shift[kind], end - start)
+            place = some.starts[owner] + start + shift[kind]
+            hashes = StretchHasher(some.points)(place, end - start)
             index_name = (length << 8 | number).view(np.uint64)
             keys[part][owner, kind] = scramble(hashes ^ scramble(index_name)) | 1
         return keys
@@ -134,7 +135,8 @@ class _Entries:
     def _rows(self, entries: np.ndarray, tiles: np.ndarray, probing: bool) -> pa.Table:
         strings = self._strings.take(self._owners[entries])
         place = self._keys[entries].view(np.int64), tiles, np.full(len(entries), probing)
-        return pa.table([*place, *strings.columns], ["key", "tile", "probing", *strings.schema.names])
+        names = ["key", "tile", "probing", *strings.schema.names]
+        return pa.table([*place, *strings.columns], names)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:

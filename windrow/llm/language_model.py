@@ -70,8 +70,15 @@ def score_documents(docs: DataFrame, train: Column, contexts: Contexts = Context
     def score(block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
         tokens = _Tokens(block)
         n_bytes, bits = _measure(tokens.words.joined(), mixer.value)
-        mixed = {"score": -bits * math.log10(2), "n_bytes": n_bytes, "bits_per_byte": bits / n_bytes}
-        return pa.table({"row": block["row"], **tokens.baseline(totals, n_tokens, n_distinct), **mixed})
+        return pa.table(
+            {
+                "row": block["row"],
+                **tokens.baseline(totals, n_tokens, n_distinct),
+                "score": -bits * math.log10(2),
+                "n_bytes": n_bytes,
+                "bits_per_byte": bits / n_bytes,
+            }
+        )
 
     schema = blocks.schema(_RESULTS)
     return unwrap(blocks.apply(score, schema, token_totals), *schema.names[1:])
@@ -206,7 +213,8 @@ def _fill_tables(events: DataFrame, contexts: Contexts) -> list[np.ndarray]:
         for total in _add_up(batches):
             cells, counts = _opened(total)
             dense = np.bincount(cells.view(np.int64) % CELLS_PER_SLICE, counts, CELLS_PER_SLICE)
-            yield pa.record_batch({"bucket": total["bucket"], "cells": [log_counts(dense).tobytes()]})
+            logs = log_counts(dense).tobytes()
+            yield pa.record_batch({"bucket": total["bucket"], "cells": [logs]})
 
     slices = events.mapInArrow(count_bits, _COUNTED).groupBy("bucket")
     slices = slices.applyInArrow(compact, "bucket long, cells binary").toArrow()

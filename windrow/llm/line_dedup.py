@@ -105,7 +105,8 @@ class _Lines:
 
     def without(self, repeats: pa.Table) -> pa.Table:
         """The result columns for each text, given its rows of `_repeats`."""
-        repeats = repeats.append_column("row", pc.index_in(repeats["serial"], self._block["serial"]))
+        row = pc.index_in(repeats["serial"], self._block["serial"])
+        repeats = repeats.append_column("row", row)
         repeats = repeats.sort_by([("row", "ascending"), ("line_no", "ascending")])
         rows = repeats["row"].to_numpy()
         removed = np.zeros(len(self._lines), bool)

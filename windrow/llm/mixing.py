@@ -17,7 +17,7 @@ BYTES_PER_RATE = 64
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
-    """``source`` and ``weight``: the sources, by code point and null last, take ``cycle`` in turn."""
+    """Each ``source``, by code point and null last, with the next ``weight`` of ``cycle``."""
     sources = number_rows(docs.select("source").distinct(), F.asc_nulls_last("source"))
     turn = (F.col("number") % len(cycle)).cast("int")
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))

@@ -127,7 +127,9 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
     return _model(rows, embeddings, contrast, bias)
 
 
-def _model(rows: np.ndarray, vectors: np.ndarray, contrast: np.ndarray, bias: float) -> ToxicityModel:
+def _model(
+    rows: np.ndarray, vectors: np.ndarray, contrast: np.ndarray, bias: float
+) -> ToxicityModel:
     """With two labels only the difference of their logits matters; each label gets half of it."""
     halves = np.array([-0.5, 0.5])
     return ToxicityModel(rows, vectors, np.outer(contrast, halves), bias * halves)
@@ -161,7 +163,7 @@ class _Bags:
         return run_sums(per_word.take(self._words) * self._shares, self._n_words)
 
     def spread(self, values: np.ndarray, n_rows: int, power: int = 1) -> np.ndarray:
-        """The transpose of `mean`: each text's value goes to its rows, by a power of their share."""
+        """The transpose of `mean`: a text's value goes to its rows, by a power of their share."""
         shared_out = np.repeat(values, self._n_words) * self._shares**power
         per_word = np.bincount(self._words, shared_out, len(self._n_rows))
         return np.bincount(self._rows, np.repeat(per_word, self._n_rows), n_rows)
