@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.default.parallelism", "4")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
@@ -63,13 +64,13 @@ def tiny_budget(configure: Callable[[str, object], None]) -> None:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest generated tables, with about two thousand examples."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Generated tables with enough examples to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -102,6 +103,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return _folder(request)
 
 
+def _generated(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _folder(request: pytest.FixtureRequest) -> str:
     if request.param.endswith("beyond the budget"):
         request.getfixturevalue("tiny_budget")

@@ -8,9 +8,11 @@ import pytest
 
 from tests.support import brute
 from tests.support.brute import Network
+from windrow.functions.encoding import slot_encodings
 from windrow.model.diagnostics import mean_loss, slopes
 from windrow.plans import fitting, models
 from windrow.plans.inputs import read_examples_and_model
+from windrow.settings import WindowSettings
 from windrow.training.shard_workers import average_over_shards
 
 
@@ -57,6 +59,22 @@ def test_gradient_statistics(spark, filled_dir):
     assert {row[:2]: list(row[2:]) for row in rows} == expected
 
 
+def test_slot_ablation(spark, data_dir):
+    examples, expected = brute.examples(data_dir), {}
+    slots = examples.x.reshape(-1, 10, 50)
+    for model_id, network in brute.networks(data_dir).items():
+        for slot in range(10 if len(slots) else 0):
+            hidden = slots.copy()
+            hidden[slots[:, slot].any(axis=1), slot] = slot_encodings(50, WindowSettings())[slot]
+            x = hidden.reshape(-1, 500)
+            loss = network.losses(x, examples.y).mean()
+            accuracy = brute.class_metrics(network.predict(x), examples.y)[0]
+            increase = loss - network.losses(examples.x, examples.y).mean()
+            expected[model_id, slot] = close([len(x), loss, accuracy, increase])
+    rows = models.slot_ablation(spark, data_dir).collect()
+    assert {row[:2]: list(row[2:]) for row in rows} == expected
+
+
 def test_full_batch_adam(spark, filled_dir, tmp_path):
     examples, networks = brute.examples(filled_dir), [brute.newest(filled_dir)]
     for _ in range(5):

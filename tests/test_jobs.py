@@ -19,8 +19,9 @@ from windrow.runtime import files
 from windrow.runtime.scratch import shared_folder
 from windrow.settings import JobSettings, TrainingSettings, WindowSettings
 from windrow.sinks.metrics import read_metrics
-from windrow.sinks.models import load_model, save_model
+from windrow.sinks.models import RECIPE, load_model, save_model
 from windrow.sources.text import MalformedInputError
+from windrow.training.blocks import WORKERS_SETTING
 
 HEADER = (
     "Epoch,EpochDuration(s),AvgTrainingLoss,ValidationLoss,Accuracy,Precision,Recall,F1Score,"
@@ -74,7 +75,7 @@ def test_the_trained_model_scores_as_its_history_says(spark, input_dir, output_d
     last = max(train_from_files(spark, input_dir, output_dir, settings).collect())
     stored = examples_from_files(spark, input_dir, output_dir, settings).collect()
     scored = score_files(spark, input_dir, model_dir, output_dir, settings).collect()
-    report = evaluate_files(spark, input_dir, model_dir, output_dir, settings).collect()
+    report = evaluate_files(spark, input_dir, model_dir, output_dir).collect()
 
     counts = [last.n_train, last.n_validation]
     loss = pytest.approx(np.average([last.train_loss, last.validation_loss], weights=counts))
@@ -86,6 +87,23 @@ def test_the_trained_model_scores_as_its_history_says(spark, input_dir, output_d
     assert files.list_names(spark, shared_folder(spark)) == scratch_before
 
 
+@pytest.mark.parametrize(
+    ("job", "given", "part"),
+    [
+        ("evaluate", 'lookup = "token"', "lookup"),
+        ("score", "window.exponent_scale = 1.0", "window"),
+        ("train", "training.center = false", "training"),
+    ],
+)
+def test_settings_that_conflict_with_a_model_are_refused(spark, tmp_path, job, given, part):
+    recipe = replace(SETTINGS, lookup="position").recipe
+    save_model(spark, Model.random(Layers(12, 2, 3), seed=0), str(tmp_path), {RECIPE: recipe})
+    (tmp_path / "settings.toml").write_text(given)
+    model = ["--from-model", str(tmp_path)] if job == "train" else [str(tmp_path)]
+    with pytest.raises(ModelError, match=f"made with {part}"):
+        cli.main([job, "input", *model, "output", "--settings", f"{tmp_path}/settings.toml"])
+
+
 def test_a_second_run_replaces_metrics_and_model(spark, input_dir, output_dir):
     train_from_files(spark, input_dir, output_dir, SETTINGS)
     shorter = replace(SETTINGS, training=TrainingSettings(hidden=2, epochs=2))
@@ -134,7 +152,7 @@ def test_a_model_that_does_not_suit_the_files_is_refused(spark, input_dir, outpu
         score_files(spark, input_dir, output_dir, output_dir, SETTINGS)
 
 
-def test_a_resumed_job_equals_an_unbroken_one(spark, input_dir, tmp_path, monkeypatch):
+def test_a_resumed_job_equals_an_unbroken_one(spark, input_dir, tmp_path, monkeypatch, configure):
     unbroken = train_from_files(spark, input_dir, f"{tmp_path}/unbroken", SETTINGS)
     arguments = (spark, input_dir, f"{tmp_path}/resumed", SETTINGS)
     with pytest.raises(Stopped):
@@ -144,6 +162,8 @@ def test_a_resumed_job_equals_an_unbroken_one(spark, input_dir, tmp_path, monkey
     (epochs / "000003").mkdir()
     cut = (epochs / "000002" / "model.parquet").read_bytes()[:500]
     (epochs / "000003" / "model.parquet").write_bytes(cut)
+    # The job goes on in a larger cluster.
+    configure(WORKERS_SETTING, 9)
 
     resumed = train_or_resume(*arguments)
 
@@ -162,6 +182,10 @@ def test_epochs_of_other_settings_or_input_are_refused(spark, input_dir, output_
         train_or_resume(spark, input_dir, output_dir, SETTINGS, after_epoch=stop_after(1))
     with pytest.raises(ForeignStateError):
         train_or_resume(spark, input_dir, output_dir, replace(SETTINGS, lookup="position"))
+    shard = Path(input_dir, "tokens", "b.txt")
+    shard.write_text(shard.read_text().replace("3", "4"))
+    with pytest.raises(ForeignStateError):
+        train_or_resume(spark, input_dir, output_dir, SETTINGS)
     Path(input_dir, "tokens", "c.txt").write_text("[1]\n")
     with pytest.raises(ForeignStateError):
         train_or_resume(spark, input_dir, output_dir, SETTINGS)
@@ -190,7 +214,7 @@ def test_the_command_line_runs_every_job(input_dir, output_dir, tmp_path, capsys
     assert cli.main(["train", "--resume", input_dir, *last_arguments]) == 0
     assert cli.main(["examples", input_dir, *last_arguments]) == 0
     for job in ("score", "evaluate"):
-        assert cli.main([job, input_dir, f"{output_dir}/model", *last_arguments]) == 0
+        assert cli.main([job, input_dir, f"{output_dir}/model", output_dir]) == 0
     written = "epochs evaluation examples metrics model predictions quarantine"
     assert sorted(path.name for path in Path(output_dir).iterdir()) == written.split()
 

@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from windrow.model.evaluation import score_sequences
 from windrow.model.inference import predict
 from windrow.operators.examples import Examples
 from windrow.operators.lookup import Lookup, lookup_embeddings
 from windrow.operators.sequences import sliding_windows
 from windrow.operators.shapes import partition_profile
 from windrow.plans import models, profiles, runs, windows
-from windrow.plans.inputs import read_lookup, read_newest_model
-from windrow.runtime.broadcast import BUDGET_SETTING, fetch_if_small
+from windrow.plans.inputs import read_lookup, read_newest_model, read_sequences
+from windrow.runtime.broadcast import BUDGET_SETTING, DEFAULT_BUDGET, Shared, fetch_if_small
 from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join
 from windrow.runtime.scratch import shared_folder
 from windrow.runtime.sums import sum_over_tasks
@@ -71,6 +72,24 @@ def test_scans_read_only_what_is_needed(spark, small_dir, plan_of):
     assert "EqualTo(split,validation)" in plan_of(runs.confusion_matrix(spark, small_dir))
 
 
+def test_averaging_shuffles_twice_and_never_single_weights(spark, small_dir, plan_of):
+    plan = plan_of(runs.average_parameters(spark, small_dir))
+    assert plan.count("+- Exchange") == 2 and "Generate" not in plan
+
+
+def test_a_lookup_is_broadcast_once_for_any_number_of_batches(spark, small_dir, monkeypatch):
+    lookup, sequences = read_lookup(spark, small_dir), read_sequences(spark, small_dir)
+    model = Shared(spark, read_newest_model(spark, small_dir))
+    score_sequences(sequences, lookup, model)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", pytest.fail)
+    assert not score_sequences(sequences, lookup, model).isEmpty()
+
+
+def test_an_object_far_beyond_the_budget_is_not_broadcast(spark):
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        Shared(spark, bytes(2 * DEFAULT_BUDGET))
+
+
 def test_the_worst_examples_are_chosen_before_the_shuffle(spark, small_dir, plan_of):
     assert "row_number(), 20, Partial" in plan_of(models.worst_examples(spark, small_dir))
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute
+from tests.support import awkward
 from tests.support.compare import assert_same_rows
 from windrow.operators.sequences import cut_spans, window_starts
 from windrow.operators.shapes import partition_profile
 from windrow.operators.splits import VALIDATION, split_examples, split_spans
 from windrow.plans import windows
-from windrow.plans.inputs import read_sequences
+from windrow.plans.inputs import read_examples, read_sequences
 from windrow.settings import SplitSettings
 
 
@@ -70,6 +71,19 @@ def test_the_profile_counts_every_training_example(spark, small_dir):
     assert sorted(row.partition_id for row in profile) == list(range(profile[0].n_partitions))
 
 
+@pytest.mark.parametrize("n_files", [3, 40])
+def test_one_giant_sequence_shows_as_one_heavy_partition(spark, configure, tmp_path, n_files):
+    rows = [(n, None, [1] * (50_000 if n == 7 else 20), None) for n in range(160)]
+    for file in range(n_files):
+        awkward.write_table(tmp_path, "token_seqs", rows[file::n_files], f"{file}.parquet")
+    awkward.write_table(tmp_path, "token_vectors", [])
+    configure("spark.sql.files.maxPartitionBytes", 2**20)
+    profile = windows.partition_profile(spark, str(tmp_path)).collect()
+    *light, heavy = sorted(row.n_examples for row in profile)
+    assert heavy > 44_000 and max(light) < 600
+    assert read_examples(spark, str(tmp_path)).n_partitions == len(profile) == n_files
+
+
 def test_the_profile_shows_empty_partitions(spark):
     rows = spark.range(0, 30, numPartitions=3).where("id < 4 OR id >= 20")
     assert sorted(partition_profile(rows).collect()) == [(0, 4, 3), (1, 0, 3), (2, 10, 3)]

@@ -1,5 +1,6 @@
 """Parameter averaging does the stated arithmetic, learns, and reports what its model achieves."""
 
+import math
 from dataclasses import replace
 from itertools import product
 
@@ -19,7 +20,7 @@ from windrow.plans import fitting, windows
 from windrow.plans.inputs import read_examples, read_lookup, read_sequences
 from windrow.settings import SplitSettings, TrainingSettings, WindowSettings
 from windrow.sinks.models import load_model_with_notes
-from windrow.training.blocks import count_rounds
+from windrow.training import blocks as blocks_module
 from windrow.training.epochs import DivergenceError
 from windrow.training.packs import open_packs
 from windrow.training.regressor import fit_epochs, train_regressor, training_set
@@ -40,29 +41,46 @@ def assert_losses_are_those_of(network, row, examples, validation):
         assert reported == (pytest.approx(losses[side].mean(), rel=1e-9) if side.any() else None)
 
 
-@pytest.mark.parametrize(
-    ("n_blocks", "workers", "n_rounds"),
-    [(1, None, 1), (36, None, 5), (5 * 10**9, None, 32), (36, 8, 5), (36, 1, 36), (2, 8, 1)],
-)
-def test_rounds_per_epoch(n_blocks, workers, n_rounds):
-    assert count_rounds(n_blocks, workers) == n_rounds
+def counting_examples(spark, n_sequences):
+    """Sequences of ten windows each."""
+    sequences = spark.range(n_sequences).selectExpr("id AS seq_id", "sequence(0L, 18L) AS tokens")
+    return Examples.of(sequences, Lookup(spark.sql("SELECT 1L token_id, array(1D) embedding"), 1))
+
+
+@pytest.mark.parametrize(("n_sequences", "n_steps"), [(20, 5), (200, 50)])
+def test_ten_times_the_examples_give_ten_times_the_steps(spark, n_sequences, n_steps):
+    settings = TrainingSettings(hidden=2, epochs=1, batch_size=10)
+    trained = train_regressor(counting_examples(spark, n_sequences), settings, SplitSettings(0))
+    assert trained.history[0].workers == spark.sparkContext.defaultParallelism == 4
+    assert (trained.model.adam_step, len(trained.history[0].batch_losses)) == (n_steps, n_steps / 5)
 
 
-def test_blocks_are_full_and_hold_every_training_example_once(spark):
+def test_features_are_not_built_ahead_without_centering(spark):
+    settings = TrainingSettings(epochs=1)
+    with training_set(counting_examples(spark, 5), SplitSettings(), settings) as data:
+        list(fit_epochs(data))
+        assert "feature_means" not in vars(data)
+
+
+def test_workers_share_every_training_example_evenly_in_few_files(spark, monkeypatch):
     # Every token is unique, so a window is known by its first token.
     sequences = spark.range(60).selectExpr(
         "id AS seq_id", "sequence(id * 10000, id * 10000 + if(id = 7, 900, id)) AS tokens"
     )
     lookup = Lookup(spark.sql("SELECT 1L AS token_id, array(1D) AS embedding"), 1)
-    settings = TrainingSettings(batch_size=10, averaging_frequency=5, workers=20)
+    settings = TrainingSettings(batch_size=10, averaging_frequency=5, workers=7)
+    monkeypatch.setattr(blocks_module, "ROUNDS_PER_LEG", 4)
     with training_set(Examples.of(sequences, lookup), SplitSettings(), settings) as data:
-        rounds = [frame.collect() for frame in data.rounds]
-    assert all(len(blocks) <= 20 for blocks in rounds)
+        frames = [data.blocks_of_round(round_no) for round_no in range(data.n_rounds)]
+        rounds = [frame.collect() for frame in frames]
+    assert [len(blocks) for blocks in rounds] == [7] * 6
+    assert len({file for frame in frames for file in frame.inputFiles()}) == 2 * 4
     blocks = [
         [span.tokens[offset] for span in block.spans for offset in span.offsets]
         for block in sorted(sum(rounds, []), key=lambda row: row.block)
     ]
-    assert {len(block) for block in blocks[:-1]} == {50}
+    assert {len(block) for block in blocks[:-7]} == {50}
+    assert np.ptp([len(block) for block in blocks[-7:]]) <= 1
     training = split_examples(window_starts(sequences)).where("split = 'train'").collect()
     assert sorted(sum(blocks, [])) == sorted(row.seq_id * 10000 + row.start for row in training)
 
@@ -77,7 +95,8 @@ def test_an_epoch_equals_plain_adam_with_averaging(
     settings = replace(QUICK, center=center, single_precision=single_precision, workers=3)
     with training_set(read_examples(spark, small_dir), SplitSettings(), settings) as data:
         [progress] = fit_epochs(data)
-        rounds = [list(open_packs(data.encoder, r.toArrow().to_batches())) for r in data.rounds]
+        stored = (data.blocks_of_round(n).toArrow().to_batches() for n in range(data.n_rounds))
+        rounds = [list(open_packs(data.encoder, batches)) for batches in stored]
 
     examples = brute.examples(small_dir)
     validation = held_out(windows.split_examples(spark, small_dir), examples)
@@ -97,7 +116,7 @@ def test_an_epoch_equals_plain_adam_with_averaging(
         batch_losses.append(np.mean(losses))
     shared.w["b1"] -= mean @ shared.w["W1"]
 
-    assert progress.model.adam_step == shared.t == 9
+    assert progress.model.adam_step == shared.t == math.ceil((~validation).sum() / 300)
     np.testing.assert_allclose(progress.model.state, shared.flat(), atol=tolerance)
     assert progress.history[0].batch_losses == pytest.approx(batch_losses, rel=tolerance)
 
@@ -160,7 +179,8 @@ def test_training_on_awkward_rows_reports_true_losses(spark, awkward_dir, tmp_pa
     assert_losses_are_those_of(Network.saved_in(tmp_path), last, examples, validation)
 
 
-def test_the_loss_curve_shows_that_only_centering_beats_the_baseline(spark, medium_dir):
+def test_the_loss_curve_shows_that_only_centering_beats_the_baseline(spark, medium_dir, configure):
+    configure(blocks_module.WORKERS_SETTING, 2)
     rows = sorted(fitting.batch_loss_curve(spark, medium_dir).collect())
     assert [row[:3] for row in rows] == list(product((False, True), (1, 2), (1, 2)))
     plain, centered = rows[3], rows[7]
@@ -230,6 +250,20 @@ def test_a_trial_of_a_sweep_equals_a_fit_of_its_own(spark, small_dir):
     assert np.array_equal(outcome.model.state, alone.model.state)
 
 
+def test_the_averaging_sweep_counts_its_work_and_agrees_with_one_fit(spark, medium_dir, configure):
+    rows = {row[:2]: row for row in fitting.averaging_frequency_sweep(spark, medium_dir).collect()}
+    assert sorted(rows) == list(product((1, 5, 20), (3, 6)))
+    for (frequency, workers), row in rows.items():
+        n_batches = math.ceil(row.n_train / (1024 * workers))
+        assert (row.n_steps, row.n_rounds) == (5 * n_batches, 5 * math.ceil(n_batches / frequency))
+        assert row.extra_loss == row.validation_loss - rows[1, workers].validation_loss
+        assert row.validation_loss <= 0.75 * row.baseline_loss
+    configure(blocks_module.WORKERS_SETTING, 3)
+    alone = max(fitting.train_centered(spark, medium_dir).collect())
+    for name in ("n_examples", "n_train", "baseline_loss", "train_loss", "validation_loss"):
+        assert rows[5, 3][name] == pytest.approx(alone[name], rel=1e-9)
+
+
 def test_cross_validation(spark, medium_dir):
     rows = sorted(fitting.cross_validate(spark, medium_dir).collect())
     examples = brute.examples(medium_dir)

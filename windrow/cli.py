@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 import tomllib
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from inspect import getdoc, signature
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from windrow.jobs.train import train_from_files, train_or_resume
 from windrow.jobs.validate import validate_files
 from windrow.plans.catalog import queries_by_name
 from windrow.settings import LOOKUP_MODES, JobSettings
+from windrow.sinks.models import RECIPE, load_model_with_notes
 from windrow.sinks.tables import write_table
 
 RESULTS = "results"
@@ -62,26 +64,28 @@ def _add_job_arguments(job: ArgumentParser, name: str) -> None:
         )
 
 
-def read_settings(arguments: Namespace) -> JobSettings:
-    """The defaults, overridden by the settings file and then by the flags."""
+def read_settings(arguments: Namespace, recipe: Mapping[str, Any] | None = None) -> JobSettings:
+    """The defaults, overridden in turn by a model's recipe, the settings file and the flags."""
     in_file = tomllib.loads(arguments.settings.read_text("utf-8")) if arguments.settings else {}
     flags = {name: value for name in ("lookup", "strict") if (value := getattr(arguments, name))}
-    return JobSettings.from_mapping(in_file | flags)
+    return JobSettings.from_mapping(recipe or {}, in_file, flags)
 
 
 def _run_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
     job, input_dir, output_dir = arguments.command, arguments.input_dir, arguments.output_dir
     if job == "validate":
         return validate_files(spark, input_dir, output_dir)
-    settings = read_settings(arguments)
+    model_dir = getattr(arguments, "model_dir", None)
+    notes = load_model_with_notes(spark, model_dir)[1] if model_dir else {}
+    settings = read_settings(arguments, notes.get(RECIPE))
     if job == "examples":
         return examples_from_files(spark, input_dir, output_dir, settings)
     if job == "train" and arguments.resume:
         return train_or_resume(spark, input_dir, output_dir, settings)
     if job == "train":
-        return train_from_files(spark, input_dir, output_dir, settings, arguments.model_dir)
+        return train_from_files(spark, input_dir, output_dir, settings, model_dir)
     apply_model = score_files if job == "score" else evaluate_files
-    return apply_model(spark, input_dir, arguments.model_dir, output_dir, settings)
+    return apply_model(spark, input_dir, model_dir, output_dir, settings)
 
 
 def _run_query(spark: SparkSession, arguments: Namespace) -> DataFrame:

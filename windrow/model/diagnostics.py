@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +17,8 @@ from windrow.operators.batches import ExampleBatch
 from windrow.operators.examples import Columns, Examples
 from windrow.runtime.arrow import local_frame
 
+_ABLATION_SUMS = ("loss", "accuracy", "loss_increase")
+
 
 @dataclass(frozen=True)
 class Slope:
@@ -73,6 +75,47 @@ def gradient_statistics(examples: Examples, groups: ModelGroups) -> DataFrame:
     return local_frame(examples.spans.sparkSession, rows, schema)
 
 
+def slot_ablation(examples: Examples, groups: ModelGroups) -> DataFrame:
+    """Per model and slot, the loss and accuracy when that slot's token is made unknown.
+
+    ``loss_increase`` is what the loss gains over that with nothing hidden. If it is large for the
+    last slot alone, the model merely copies the last token.
+    """
+    partials = reduce(DataFrame.union, (_ablation_by_batch(examples, models) for models in groups))
+    n_examples = F.sum("n_examples")
+    means = ((F.sum(name) / n_examples).alias(name) for name in _ABLATION_SUMS)
+    return partials.groupBy("model_id", "slot").agg(n_examples.alias("n_examples"), *means)
+
+
+def _ablation_by_batch(examples: Examples, models: Mapping[int, Model]) -> DataFrame:
+    shared = share_models(examples, models)
+
+    def measure(batch: ExampleBatch) -> Iterator[Columns]:
+        for model_id, model in shared.value.items():
+            sums = sum(_ablation(model, chunk) for chunk in batch.chunks())
+            yield {
+                "model_id": np.full(len(sums), model_id),
+                "slot": np.arange(len(sums)),
+                "n_examples": np.full(len(sums), len(batch)),
+                **dict(zip(_ABLATION_SUMS, sums.T)),
+            }
+
+    sums = ", ".join(f"{name} double" for name in _ABLATION_SUMS)
+    return examples.flat_map(measure, f"model_id long, slot int, n_examples long, {sums}")
+
+
+def _ablation(model: Model, batch: ExampleBatch) -> np.ndarray:
+    """A row of `_ABLATION_SUMS` per slot, whose token is subtracted from the first layer."""
+    w1, b1, _, _ = model.layers.tensors(model.weights)
+    labels, whole = batch.labels(), batch.features() @ w1 + b1
+    vectors = (batch.slot_vectors() * batch.filled()[:, :, None]).transpose(1, 0, 2)
+    parts = vectors @ w1.reshape(len(vectors), -1, model.layers.hidden)
+    outputs = model.output(np.maximum(np.concatenate([[whole], whole - parts]), 0))
+    losses = np.square(outputs - labels).mean(axis=2).sum(axis=1)
+    correct = (outputs.argmax(axis=2) == labels.argmax(axis=1)).sum(axis=1)
+    return np.column_stack([losses, correct, losses - losses[0]])[1:]
+
+
 def hidden_unit_activity(examples: Examples, groups: ModelGroups) -> DataFrame:
     """How often and how strongly each hidden unit fires; a ``dead`` one never does."""
     partials = reduce(DataFrame.union, (_activity_by_batch(examples, models) for models in groups))

@@ -15,6 +15,7 @@ from windrow.operators.lookup import Lookup
 from windrow.operators.metrics import classification_metrics, confusion_matrix, loss_and_accuracy
 from windrow.operators.sequences import count_windows, cut_spans
 from windrow.operators.splits import sample_spans
+from windrow.runtime.broadcast import Shared
 from windrow.settings import WindowSettings
 
 # Losses are ranked at this many decimals, so that rounding noise cannot reorder equal ones.
@@ -74,7 +75,10 @@ def loss_by(examples: Examples, model: Model, traits: Sequence[str]) -> DataFram
 
 
 def score_sequences(
-    sequences: DataFrame, lookup: Lookup, model: Model, window: WindowSettings = WindowSettings()
+    sequences: DataFrame,
+    lookup: Lookup,
+    model: Model | Shared[Model],
+    window: WindowSettings = WindowSettings(),
 ) -> DataFrame:
     """Per ``seq_id``, its examples, how many have the right class, and their mean and top loss."""
     graded = predict(Examples.of(sequences, lookup, window), model, GRADES)

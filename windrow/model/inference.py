@@ -75,15 +75,18 @@ def share_models(examples: Examples, models: Mapping[int, Model]) -> Shared[Mapp
     return Shared(examples.spans.sparkSession, models)
 
 
-def share_model(examples: Examples, model: Model) -> Shared[Model]:
-    """Broadcast ``model`` after checking that it fits the examples."""
+def share_model(examples: Examples, model: Model | Shared[Model]) -> Shared[Model]:
+    """Broadcast ``model``, unless it already is, after checking that it fits the examples."""
+    if isinstance(model, Shared):
+        model.value.require_fit(examples.encoder)
+        return model
     model.require_fit(examples.encoder)
     return Shared(examples.spans.sparkSession, model)
 
 
 def predict(
     examples: Examples,
-    model: Model,
+    model: Model | Shared[Model],
     outputs: Sequence[str] = ("prediction", *GRADES),
     keep: Sequence[str] = ("seq_id",),
 ) -> DataFrame:

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from windrow.model.inference import apply_models, share_model
+from windrow.model.inference import apply_models, predict, share_model
 from windrow.model.network import Model
 from windrow.operators.batches import ExampleBatch
 from windrow.operators.examples import Columns, Examples
 from windrow.operators.lookup import Lookup
-from windrow.operators.numbering import RunningTotal, id_bucket
 from windrow.runtime.arrow import to_lists, to_matrix
 from windrow.runtime.broadcast import Shared, fetch_if_small, rows_in_budget
-from windrow.runtime.scratch import Scratch, cached
+from windrow.runtime.scratch import Scratch
 
 # Distances this close to the least one tie, and the smallest token id among them wins.
 TIE = 1e-9
 SCORES_PER_PRODUCT = 2**18
+EXAMPLES_PER_SEARCH = 2**17
 NEAR_FIELDS = "label_token bigint, near array<struct<token_id: bigint, distance: double>>"
 
+# Three arrays with an entry per match: the index of its point, its token id and its distance.
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+_NO_MATCHES = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+
 
 class Candidates:
     """Inside a task: a bounded set of tokens to search."""
@@ -34,22 +41,18 @@ class Candidates:
         half_norms = np.square(self._vectors).sum(axis=1) / 2
         self._scorers = np.vstack([self._vectors.T, -half_norms]).astype(np.float32)
 
-    def near(self, points: np.ndarray) -> pa.ListArray:
-        """For each point, the candidates that tie for its least distance."""
-        step = max(16, SCORES_PER_PRODUCT // max(1, len(self._ids)))
-        parts = [self._near(points[begin : begin + step]) for begin in range(0, len(points), step)]
-        counts, ids, distances = map(np.concatenate, zip(*parts))
-        entries = pa.StructArray.from_arrays([ids, distances], ["token_id", "distance"])
-        return to_lists(entries, counts)
-
-    def _near(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        point, candidate = self._shortlist(points)
-        distance = np.linalg.norm(points[point] - self._vectors[candidate], axis=1)
+    def near(self, points: np.ndarray, earlier: Matches = _NO_MATCHES) -> Matches:
+        """For each point, which of these and its ``earlier`` matches tie for the least distance."""
+        step, found = max(16, SCORES_PER_PRODUCT // max(1, len(self._ids))), [earlier]
+        for begin in range(0, len(points), step):
+            point, candidate = self._shortlist(points[begin : begin + step])
+            distance = np.linalg.norm(points[begin + point] - self._vectors[candidate], axis=1)
+            found.append((begin + point, self._ids[candidate], distance))
+        point, token_id, distance = map(np.concatenate, zip(*found))
         least = np.full(len(points), np.inf)
         np.minimum.at(least, point, distance)
         tied = distance <= least[point] + TIE
-        counts = np.bincount(point[tied], minlength=len(points))
-        return counts, self._ids[candidate[tied]], distance[tied]
+        return point[tied], token_id[tied], distance[tied]
 
     def _shortlist(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of point and candidate that one fast matrix product cannot rule out.
@@ -73,41 +76,61 @@ def reconstruct_tokens(
 ) -> DataFrame:
     """Per example, the token nearest to the prediction, and whether it is the label token.
 
-    Every token of the lookup is a candidate. A lookup beyond the broadcast budget is searched
-    one bounded slice at a time, and the slices' winners are merged per example.
+    Every token of the lookup is a candidate. A lookup beyond the broadcast budget streams past
+    bounded groups of predictions, which keep their best matches so far.
     """
     spark = examples.spans.sparkSession
-    shared_model = share_model(examples, model)
-
-    def search(candidates: Shared[Candidates]) -> DataFrame:
-        def find(batch: ExampleBatch) -> Columns:
-            [scored] = apply_models([shared_model.value], batch)
-            near = candidates.value.near(scored.predictions)
-            return {"label_token": batch.label_tokens(), "near": near}
-
-        return examples.map(find, NEAR_FIELDS, keys)
-
     distinct = lookup.table.groupBy("embedding").agg(F.min("token_id").alias("token_id"))
-    capacity = rows_in_budget(spark, 2 + lookup.dim)
-    whole = fetch_if_small(distinct, capacity)
-    if whole is not None:
-        return _choose(search(Shared(spark, Candidates(whole, lookup.dim))), keys)
-
-    winners = Scratch(spark).new_path()
-    with cached(examples.spans):
-        for table in _slices(distinct, capacity):
-            with Shared(spark, Candidates(table, lookup.dim)) as candidates:
-                search(candidates).write.parquet(winners, mode="append")
-    per_example = spark.read.parquet(winners).groupBy(*keys, "start", "label_token")
-    return _choose(per_example.agg(F.flatten(F.collect_list("near")).alias("near")), keys)
-
-
-def _slices(tokens: DataFrame, size: int) -> Iterator[pa.Table]:
-    count = RunningTotal(tokens, F.lit(1), id_bucket("token_id"), ["token_id"])
-    with Scratch(tokens.sparkSession) as scratch:
-        numbered = scratch.pin(count.rows("number"))
-        for begin in range(0, count.totals[()], size):
-            yield numbered.where(F.col("number").between(begin, begin + size - 1)).toArrow()
+    whole = fetch_if_small(distinct, rows_in_budget(spark, 2 + 2 * lookup.dim))
+    if whole is None:
+        predictions = Scratch(spark).pin(predict(examples, model, ["prediction", "token_id"], keys))
+        return _choose(_search_in_groups(predictions, distinct, lookup.dim), keys)
+
+    shared_model = share_model(examples, model)
+    candidates = Shared(spark, Candidates(whole, lookup.dim))
+
+    def find(batch: ExampleBatch) -> Columns:
+        [scored] = apply_models([shared_model.value], batch)
+        near = _per_point(candidates.value.near(scored.predictions), len(batch))
+        return {"label_token": batch.label_tokens(), "near": near}
+
+    return _choose(examples.map(find, NEAR_FIELDS, keys), keys)
+
+
+def _search_in_groups(predictions: DataFrame, tokens: DataFrame, dim: int) -> DataFrame:
+    """A task gets one group of predictions and then every token, an Arrow batch at a time."""
+    keys = predictions.drop("prediction", "token_id").schema
+    cores = predictions.sparkSession.sparkContext.defaultParallelism
+    n_groups = max(cores, math.ceil(predictions.count() / EXAMPLES_PER_SEARCH))
+    predictions = predictions.withColumn("group", F.pmod(F.hash(*keys.names), F.lit(n_groups)))
+    tokens = tokens.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    rows = predictions.unionByName(tokens, allowMissingColumns=True)
+    rows = rows.repartitionById(n_groups, "group").sortWithinPartitions(F.isnull("prediction"))
+    schema = StructType([*keys, *StructType.fromDDL(NEAR_FIELDS)]).toNullable()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = []
+        for batch in batches:
+            own.append(batch.filter(batch["prediction"].is_valid()))
+            if batch["prediction"].null_count:
+                break
+        if not own:
+            return
+        group, matches = pa.Table.from_batches(own), _NO_MATCHES
+        points = to_matrix(group["prediction"], dim)
+        for some in chain([batch], batches):
+            candidates = Candidates(some.filter(some["prediction"].is_null()), dim)
+            matches = candidates.near(points, matches)
+        columns = *group.select([*keys.names, "token_id"]).columns, _per_point(matches, len(group))
+        yield from pa.table(list(columns), schema.names).to_batches()
+
+    return rows.mapInArrow(search, schema)
+
+
+def _per_point(matches: Matches, n_points: int) -> pa.ListArray:
+    point, *fields = matches
+    entries = pa.StructArray.from_arrays(fields, ["token_id", "distance"]).take(np.argsort(point))
+    return to_lists(entries, np.bincount(point, minlength=n_points))
 
 
 def _choose(found: DataFrame, keys: Sequence[str]) -> DataFrame:

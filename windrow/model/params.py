@@ -11,16 +11,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.vectors import component_sum, length
+from windrow.functions.vectors import component_sum, is_finite, length
 from windrow.model.network import Layers, Model, ModelError
 from windrow.runtime.arrow import to_matrix, to_vectors
 from windrow.runtime.broadcast import rows_in_budget
 
 TENSORS = ("W1", "b1", "W2", "b2")
 STATE_COLUMNS = ("vals", "adam_m", "adam_v")
+LAYER_COLUMNS = ("inputs", "hidden", "outputs")
 
 
 def to_params(model: Model) -> pa.Table:
@@ -84,6 +85,42 @@ def model_groups(params: DataFrame) -> Iterator[dict[int, Model]]:
         yield {each: from_params(rows.filter(pc.field("model_id") == each)) for each in group}
 
 
+def with_layer_sizes(params: DataFrame) -> DataFrame:
+    """A table of models with the `LAYER_COLUMNS` on every row, and each model in one partition."""
+    tensor = F.col("tensor")
+    sizes = (
+        F.count_if(tensor == "W1"),
+        F.max(F.when(tensor == "b1", length("vals"))),
+        F.max(F.when(tensor == "b2", length("vals"))),
+    )
+    per_model = (size.over(Window.partitionBy("model_id")).cast("int") for size in sizes)
+    return params.withColumns(dict(zip(LAYER_COLUMNS, per_model)))
+
+
+def require_complete(sized: DataFrame) -> None:
+    """Fail unless a table with layer sizes holds models, each of which `from_params` would take."""
+    tensor = F.col("tensor")
+    height = F.when(tensor == "W1", F.col("inputs")).when(tensor == "W2", F.col("hidden"))
+    width = F.when(tensor.isin("W1", "b1"), F.col("hidden")).otherwise(F.col("outputs"))
+    sound = tensor.isin(*TENSORS) & F.col("row_idx").between(0, height.otherwise(1) - 1)
+    sound &= (F.array_min("adam_v") >= 0) & F.col("adam_step").isNotNull()
+    for column in STATE_COLUMNS:
+        sound &= (length(column) == width) & is_finite(column)
+    n_rows = F.max(F.col("inputs") + F.col("hidden") + 2)
+    complete = (
+        F.bool_and(sound.eqNullSafe(True))
+        & (F.count("*") == n_rows)
+        & (F.count_distinct("tensor", "row_idx") == n_rows)
+        & (F.size(F.collect_set(F.struct("adam_step", *LAYER_COLUMNS))) == 1)
+    )
+    models = sized.groupBy("model_id").agg(complete.eqNullSafe(True).alias("complete"))
+    worst = models.orderBy("complete", "model_id").first()
+    if worst is None:
+        raise ModelError("the table holds no model")
+    if not worst.complete:
+        raise ModelError(f"model {worst.model_id} is incomplete or not finite")
+
+
 def tensor_checksums(params: DataFrame) -> DataFrame:
     """Per model and tensor, its shape and the sums of each value times its 1-based place."""
     before = F.col("row_idx") * length("vals")

@@ -8,7 +8,6 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 from windrow.functions.encoding import slot_encodings
 from windrow.runtime.arrow import to_lists, to_matrix
@@ -148,11 +147,8 @@ class ExampleBatch:
 class Encoder:
     """What a task needs to turn spans into examples: the broadcast vectors and the window."""
 
-    def __init__(
-        self, spark: SparkSession, vectors: pa.Table, dim: int, window: WindowSettings
-    ) -> None:
-        matrix = to_matrix(vectors["embedding"], dim)
-        self._vocabulary = Shared(spark, Vocabulary.of(vectors["token_id"].to_numpy(), matrix))
+    def __init__(self, vocabulary: Shared[Vocabulary], dim: int, window: WindowSettings) -> None:
+        self._vocabulary = vocabulary
         self._encodings = slot_encodings(dim, window)
         self._reach = window.reach
         self.n_features = window.size * dim

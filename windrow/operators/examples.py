@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from windrow.functions.encoding import slot_encodings
 from windrow.functions.vectors import add, constant
 from windrow.operators.batches import ENCODER_INPUTS, Encoder, ExampleBatch
-from windrow.operators.lookup import Lookup, join_by_token, lookup_embeddings
+from windrow.operators.lookup import Lookup, Tail, join_by_token, lookup_embeddings
 from windrow.operators.sequences import cut_spans, label_tokens
 from windrow.runtime.arrow import task_schema, to_lists, to_vectors
 from windrow.runtime.partitioning import spread
@@ -42,12 +42,18 @@ class Examples:
     Attributes:
         spans: The windows, as described in `windrow.operators.sequences`.
         encoder: Expands spans to features and labels inside a task.
-        n_tasks: The number of partitions of ``spans``.
+        n_tasks: The number of tasks that expand the spans.
+        n_partitions: The number of partitions in which the corpus was read, before any dealing out.
+        keys: Columns that identify a span together with ``start``.
+        tail: Vectors that the encoder lacks. They are joined last, after any other shuffle.
     """
 
     spans: DataFrame
     encoder: Encoder
     n_tasks: int
+    n_partitions: int
+    keys: Sequence[str]
+    tail: Tail | None
 
     @classmethod
     def of(
@@ -69,13 +75,12 @@ class Examples:
         keys: Sequence[str] = ("seq_id",),
     ) -> Examples:
         """One example per window that ``spans`` list."""
-        spark = spans.sparkSession
+        n_partitions = spans.rdd.getNumPartitions()
+        head, tail = lookup.head_and_tail(spans)
         spans, n_tasks = spread(spans)
-        vectors = lookup.whole
-        if vectors is None:
-            n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            vectors, spans = lookup.head_and_tails(spans, [*keys, "start"], n_tasks)
-        return cls(spans, Encoder(spark, vectors, lookup.dim, window), n_tasks)
+        if tail is not None:
+            n_tasks = max(n_tasks, int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return cls(spans, Encoder(head, lookup.dim, window), n_tasks, n_partitions, keys, tail)
 
     def map(
         self, compute: Callable[[ExampleBatch], Columns], schema: str, keep: Sequence[str]
@@ -121,8 +126,12 @@ class Examples:
         return sum_over_tasks(self._input(), terms, size, self.n_tasks)
 
     def _input(self, *more: str) -> DataFrame:
-        needed = [name for name in ENCODER_INPUTS if name in self.spans.columns]
-        return self.spans.select(*more, *needed)
+        spans, keys = self.spans, [*self.keys, "start"]
+        if self.tail is not None:
+            vectors = self.tail.vectors_for(spans, keys).repartition(self.n_tasks, *keys)
+            tails = vectors.groupBy(*keys).agg(F.collect_list("vector").alias("tail"))
+            spans = spans.repartition(self.n_tasks, *keys).join(tails, keys, "left")
+        return spans.select(*more, *(name for name in ENCODER_INPUTS if name in spans.columns))
 
 
 def build_examples(

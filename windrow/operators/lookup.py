@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import is_sound, zeros
-from windrow.runtime.broadcast import fetch_if_small, rows_in_budget
+from windrow.operators.batches import Vocabulary
+from windrow.runtime.arrow import to_matrix
+from windrow.runtime.broadcast import Shared, fetch_if_small, rows_in_budget
+from windrow.runtime.scratch import Scratch
 
 
 def sound_vectors(vectors: DataFrame, dim: int) -> DataFrame:
@@ -31,6 +34,21 @@ def dedupe_lookup(vectors: DataFrame, dim: int) -> DataFrame:
     return sound_vectors(vectors, dim).groupBy("token_id").agg(greatest)
 
 
+@dataclass(frozen=True)
+class Tail:
+    """The vectors of a large lookup that are joined: all but those of ``head_ids``."""
+
+    head_ids: DataFrame
+    table: DataFrame
+
+    def vectors_for(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each value of ``keys``, a row for every ``vector`` that its ``tokens`` need."""
+        uses = rows.select(*keys, F.explode("tokens").alias("token_id")).dropna(subset="token_id")
+        rare = uses.join(F.broadcast(self.head_ids), "token_id", "left_anti")
+        found = rare.repartition("token_id").distinct().join(self.table, "token_id")
+        return found.select(*keys, F.struct("token_id", "embedding").alias("vector"))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one sound ``embedding`` of ``dim`` components per ``token_id``."""
@@ -43,6 +61,10 @@ class Lookup:
         """The lookup that gives each token the vector of its own id."""
         return cls(dedupe_lookup(vectors, dim), dim)
 
+    def pinned(self, scratch: Scratch) -> Lookup:
+        """This lookup, computed once. One beyond the broadcast budget is read several times."""
+        return Lookup(scratch.pin(self.table), self.dim)
+
     @property
     def _capacity(self) -> int:
         return rows_in_budget(self.table.sparkSession, 1 + self.dim)
@@ -56,25 +78,22 @@ class Lookup:
         """Whether no token has a vector."""
         return self.whole is not None and self.whole.num_rows == 0
 
-    def head_and_tails(
-        self, rows: DataFrame, keys: Sequence[str], n_tasks: int
-    ) -> tuple[pa.Table, DataFrame]:
-        """The head for the bounded ``tokens`` arrays of ``rows``, and the rows with the rest.
-
-        Each row, which ``keys`` must identify, gains a ``tail`` array with the vectors that it
-        needs beyond the head. The rows come back in ``n_tasks`` partitions.
-        """
-        uses = rows.select(*keys, F.explode(F.array_distinct("tokens")).alias("token_id"))
+    def head_and_tail(self, rows: DataFrame) -> tuple[Shared[Vocabulary], Tail | None]:
+        """The vectors to broadcast for the bounded ``tokens`` arrays of ``rows``, and any rest."""
+        if self.whole is not None:
+            return self._shared_whole, None
+        uses = rows.select(F.explode(F.array_distinct("tokens")).alias("token_id"))
         head = _fetch_head(uses, self.table, self._capacity)
         head_ids = rows.sparkSession.createDataFrame(head.select(["token_id"]))
-        tails = (
-            uses.join(F.broadcast(head_ids), "token_id", "left_anti")
-            .join(self.table, "token_id")
-            .repartition(n_tasks, *keys)
-            .groupBy(*keys)
-            .agg(F.collect_list(F.struct("token_id", "embedding")).alias("tail"))
-        )
-        return head.drop_null(), rows.repartition(n_tasks, *keys).join(tails, list(keys), "left")
+        return self._share(head.drop_null()), Tail(head_ids, self.table)
+
+    @cached_property
+    def _shared_whole(self) -> Shared[Vocabulary]:
+        return self._share(self.whole)
+
+    def _share(self, vectors: pa.Table) -> Shared[Vocabulary]:
+        ids, matrix = vectors["token_id"].to_numpy(), to_matrix(vectors["embedding"], self.dim)
+        return Shared(self.table.sparkSession, Vocabulary.of(ids, matrix))
 
 
 def _fetch_head(rows: DataFrame, table: DataFrame, capacity: int) -> pa.Table:

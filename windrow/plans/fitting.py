@@ -15,8 +15,8 @@ from windrow.operators.metrics import CLASS_METRICS
 from windrow.plans.inputs import read_examples, read_examples_and_model
 from windrow.runtime.arrow import local_frame
 from windrow.runtime.scratch import folder_or_scratch
-from windrow.settings import SplitSettings, TrainingSettings, WindowSettings
-from windrow.sinks.models import MODEL, save_model
+from windrow.settings import JobSettings, SplitSettings, TrainingSettings, WindowSettings
+from windrow.sinks.models import MODEL, RECIPE, save_model
 from windrow.sinks.tables import write_table
 from windrow.sources.tables import DIM, read_table
 from windrow.training import curves, full_batch, regressor, selection
@@ -25,6 +25,7 @@ from windrow.training.linear import fit_linear
 from windrow.training.shard_workers import average_over_shards
 
 CENTERED = TrainingSettings(center=True)
+_CENTERED_JOB = JobSettings(training=CENTERED)
 LOSS_COLUMNS = (
     "epoch",
     "n_examples",
@@ -38,9 +39,12 @@ EPOCH_COLUMNS = (*LOSS_COLUMNS, *CLASS_METRICS, "learning_rate")
 
 
 def _published(
-    spark: SparkSession, progress: regressor.Progress, output_dir: str | None
+    spark: SparkSession,
+    progress: regressor.Progress,
+    output_dir: str | None,
+    used: JobSettings = JobSettings(),
 ) -> DataFrame:
-    publish(spark, progress, folder_or_scratch(spark, output_dir))
+    publish(spark, progress, folder_or_scratch(spark, output_dir), used)
     return history_frame(spark, progress.history)
 
 
@@ -57,7 +61,7 @@ def train_regressor(spark: SparkSession, data_dir: str, output_dir: str | None =
 def train_centered(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on centered features; the saved model still takes features as they are."""
     progress = regressor.train_regressor(read_examples(spark, data_dir), CENTERED)
-    return _published(spark, progress, output_dir).select(*EPOCH_COLUMNS)
+    return _published(spark, progress, output_dir, _CENTERED_JOB).select(*EPOCH_COLUMNS)
 
 
 def batch_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +73,10 @@ def train_next_token(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train to predict the token after each window, so that the target is not an input."""
-    examples = read_examples(spark, data_dir, window=WindowSettings(predict_next=True))
+    used = replace(_CENTERED_JOB, window=WindowSettings(predict_next=True))
+    examples = read_examples(spark, data_dir, window=used.window)
     progress = regressor.train_regressor(examples, CENTERED, SplitSettings(by_sequence=True))
-    return _published(spark, progress, output_dir).select(*LOSS_COLUMNS)
+    return _published(spark, progress, output_dir, used).select(*LOSS_COLUMNS)
 
 
 def continue_training(
@@ -101,7 +106,8 @@ def train_early_stopping(
     best, last = selection.train_with_early_stopping(
         read_examples(spark, data_dir), replace(CENTERED, epochs=20)
     )
-    history = _published(spark, regressor.Progress(best.model, last.history), output_dir)
+    progress = regressor.Progress(best.model, last.history)
+    history = _published(spark, progress, output_dir, _CENTERED_JOB)
     return history.where(F.col("epoch") == len(best.history)).select(
         "n_examples",
         "baseline_loss",
@@ -118,7 +124,8 @@ def settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
         read_examples(spark, data_dir), CENTERED, learning_rates=(0.01, 0.001), hidden=(64, 32)
     )
     best = min(outcomes, key=lambda outcome: outcome.record.validation_loss)
-    save_model(spark, best.model, _model_dir(spark, output_dir), asdict(best.settings))
+    notes = {**asdict(best.settings), RECIPE: _CENTERED_JOB.recipe}
+    save_model(spark, best.model, _model_dir(spark, output_dir), notes)
     rows = (
         dict(asdict(each.record), config_id=number, hidden=each.settings.hidden, best=each is best)
         for number, each in enumerate(outcomes, start=1)
@@ -130,6 +137,34 @@ def settings_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
     return local_frame(spark, rows, schema)
 
 
+def averaging_frequency_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What averaging only every 5 or 20 batches costs in validation loss, for 3 and 6 workers."""
+    outcomes = selection.sweep_averaging(
+        read_examples(spark, data_dir), CENTERED, frequencies=(1, 5, 20), workers=(3, 6)
+    )
+    in_step = {
+        each.settings.workers: each.record.validation_loss
+        for each in outcomes
+        if each.settings.averaging_frequency == 1
+    }
+    rows = (
+        dict(
+            asdict(each.record),
+            averaging_frequency=each.settings.averaging_frequency,
+            n_steps=each.model.adam_step,
+            n_rounds=each.n_rounds,
+            extra_loss=each.record.validation_loss - in_step[each.settings.workers],
+        )
+        for each in outcomes
+    )
+    schema = (
+        "averaging_frequency int, workers int, n_examples bigint, n_train bigint, "
+        "n_steps bigint, n_rounds bigint, baseline_loss double, train_loss double, "
+        "validation_loss double, extra_loss double"
+    )
+    return local_frame(spark, rows, schema)
+
+
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss on unseen sequences in three folds, free of the overlap between windows."""
     records = selection.cross_validate(read_examples(spark, data_dir), CENTERED, n_folds=3)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windrow.model import diagnostics, evaluation, inference, nearest
-from windrow.model.params import model_groups, tensor_checksums, to_params
+from windrow.model.params import model_groups, tensor_checksums
 from windrow.operators.examples import Examples
 from windrow.plans.inputs import (
     read_examples,
@@ -80,6 +77,11 @@ def hidden_unit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.hidden_unit_activity(examples, _read_models(spark, data_dir))
 
 
+def slot_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each saved model loses when one slot's token is hidden: does it use the context?"""
+    return diagnostics.slot_ablation(read_examples(spark, data_dir), _read_models(spark, data_dir))
+
+
 def gradient_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Norm and range of the loss gradient over the corpus, for each saved model and tensor."""
     examples = read_examples(spark, data_dir)
@@ -89,11 +91,5 @@ def gradient_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save each model in a folder of its own, load it again, and give its tensors' checksums."""
     folder = folder_or_scratch(spark, output_dir)
-    loaded = []
-    for group in _read_models(spark, data_dir):
-        for model_id, model in group.items():
-            model_dir = f"{folder}/model_id={model_id}"
-            models.save_model(spark, model, model_dir)
-            params = spark.createDataFrame(to_params(models.load_model(spark, model_dir)))
-            loaded.append(params.withColumn("model_id", F.lit(model_id).cast("bigint")))
-    return tensor_checksums(reduce(DataFrame.union, loaded))
+    model_dirs = models.save_models(read_table(spark, data_dir, "model_params"), folder)
+    return tensor_checksums(models.load_models(spark, folder, model_dirs))

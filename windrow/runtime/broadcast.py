@@ -44,13 +44,20 @@ def join_side(spark: SparkSession, table: pa.Table) -> DataFrame:
 class Shared(Generic[T]):
     """A broadcast Python object; as a context manager it is released on exit.
 
-    Unlike a plain broadcast variable it also carries the classes that the object needs.
+    Unlike a plain broadcast variable it also carries the classes that the object needs. It is
+    for things that cannot be split, such as a model, and refuses one far beyond the budget.
     """
 
     def __init__(self, spark: SparkSession, value: T) -> None:
-        self._broadcast = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        content = cloudpickle.dumps(value)
+        if (size := len(content)) > 2 * max(broadcast_budget(spark), DEFAULT_BUDGET):
+            raise ValueError(f"{size} bytes are too many to broadcast; see {BUDGET_SETTING}")
+        self._broadcast = spark.sparkContext.broadcast(content)
         self._value: T | None = None
 
+    def __getstate__(self) -> dict[str, object]:
+        return {"_broadcast": self._broadcast, "_value": None}
+
     @property
     def value(self) -> T:
         """The object, for use inside a task."""

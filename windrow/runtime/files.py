@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,11 +37,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return resolve(spark, path)[1].depth()
 
 
-def content_size(spark: SparkSession, path: str) -> dict[str, int]:
-    """Number of files and bytes at or below ``path``."""
-    file_system, location = resolve(spark, path)
-    summary = file_system.getContentSummary(location)
-    return {"files": summary.getFileCount(), "bytes": summary.getLength()}
+def fingerprint(spark: SparkSession, path: str) -> dict[str, int | None]:
+    """Counts and a hash of the name, length and time of change of every file below ``path``."""
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("hash")
+    summary = found.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), digest)
+    return summary.first().asDict()
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -57,22 +60,26 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create or replace one small file.
-
-    The content goes to a hidden draft that is then renamed, so a stop never leaves half a new
-    file. Where a rename cannot replace an existing file, the file is rewritten in place.
-    """
+    """Create or replace one small file, by way of a hidden draft: a stop never leaves half."""
     file_system, target = resolve(spark, path)
     _, draft = resolve(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
-    _create(file_system, draft, content)
-    if not file_system.rename(draft, target):
-        _create(file_system, target, content)
+    try:
+        with closing(file_system.create(draft, False)) as stream:
+            stream.write(content)
+        replace(spark, draft.toString(), path)
+    finally:
         file_system.delete(draft, False)
 
 
-def _create(file_system: JavaObject, location: JavaObject, content: bytes) -> None:
-    stream = file_system.create(location, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
+def replace(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename the file ``draft`` to ``path``, in place of any file that is there."""
+    file_system, source = resolve(spark, draft)
+    _, target = resolve(spark, path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        # HDFS replaces a file, in one step, only through this other interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(target.toUri(), file_system.getConf())
+        context.rename(source, target, options)

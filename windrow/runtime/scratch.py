@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,18 +30,21 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
+    own = tempfile.mkdtemp(prefix="windrow-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
 class Scratch:
-    """A new, uniquely named folder inside the shared folder.
+    """A new, uniquely named folder inside the shared folder, or a hidden one ``inside`` another.
 
     It is removed at the end of a ``with`` block, or else when the application exits.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        self.path = f"{shared_folder(spark)}/windrow-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, inside: str | None = None) -> None:
+        name = f"windrow-{uuid.uuid4().hex}"
+        self.path = f"{inside}/_{name}" if inside else f"{shared_folder(spark)}/{name}"
         self._file_system, self._location = files.resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)

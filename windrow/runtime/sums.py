@@ -1,7 +1,8 @@
 """Adding up one long vector per task, in a tree that keeps every merge small.
 
-A partial result is a row of ``part`` (its number, from 0) and ``vector`` (float64 bytes).
-Parts are added in the order of their numbers, so a repeated run gives the same bits.
+A partial result is a row of ``part`` (its number, from 0) and ``vector`` (float64 bytes), which
+may leave out trailing zeros. Parts are added in the order of their numbers, so a repeated run
+gives the same bits.
 """
 
 from __future__ import annotations
@@ -65,5 +66,6 @@ def _merge(partials: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
 def _add(partials: pa.Table, size: int) -> np.ndarray:
     total = np.zeros(size)
     for row in np.argsort(partials["part"].to_numpy()):
-        total += np.frombuffer(partials["vector"][row].as_buffer())
+        vector = np.frombuffer(partials["vector"][row].as_buffer())
+        total[: len(vector)] += vector
     return total

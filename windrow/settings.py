@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 
 LOOKUP_MODES = ("token", "position")
@@ -71,8 +71,9 @@ class TrainingSettings:
         epochs: Passes over the training examples.
         batch_size: Examples per optimizer step of one worker.
         averaging_frequency: Steps that each worker takes between two averagings.
-        workers: Most models averaged at a time. By default it follows from the number of
-            examples alone, so the result does not depend on the size of the cluster.
+        workers: Models that are trained at once and averaged. By default the session's
+            ``spark.windrow.workers``, or else one for each core. More workers mean fewer optimizer
+            steps per epoch, so fix the number to get the same model on any cluster.
         single_precision: Compute the gradient of a batch with 32-bit floats, which halves its
             cost. Weights, moments and every reported loss always have 64 bits.
         seed: Selects the first weights and the order of the examples.
@@ -118,9 +119,21 @@ class JobSettings:
         if self.lookup not in LOOKUP_MODES:
             raise ValueError(f"lookup must be one of {LOOKUP_MODES}, not {self.lookup!r}")
 
+    @property
+    def recipe(self) -> dict[str, Any]:
+        """The settings that a model is bound to, in the form that `from_mapping` takes.
+
+        The lookup and the window make its features. Its optimizer state depends on ``center``.
+        """
+        training = {"center": self.training.center}
+        return {"lookup": self.lookup, "window": asdict(self.window), "training": training}
+
     @classmethod
-    def from_mapping(cls, values: Mapping[str, Any]) -> JobSettings:
-        """Build settings from nested values, such as a parsed TOML file."""
+    def from_mapping(cls, *layers: Mapping[str, Any]) -> JobSettings:
+        """Build settings from nested values, such as a parsed TOML file; later layers win."""
         sections = {"window": WindowSettings, "split": SplitSettings, "training": TrainingSettings}
-        nested = {name: section(**values.get(name, {})) for name, section in sections.items()}
-        return cls(**{**values, **nested})
+        values = {name: value for layer in layers for name, value in layer.items()}
+        for name, section in sections.items():
+            given = (item for layer in layers for item in layer.get(name, {}).items())
+            values[name] = section(**dict(given))
+        return cls(**values)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.vectors import is_finite, length
 from windrow.operators.lookup import dedupe_lookup
+from windrow.runtime.scratch import cached
 from windrow.sinks.keyed import KeyedTable
 from windrow.sinks.tables import QUARANTINE
 
@@ -53,10 +54,10 @@ class LookupTable:
             .when(length("embedding") != self._dim, "wrong_width")
             .when(~is_finite("embedding"), "not_finite")
         )
-        checked = revisions.select(*_REVISION, reason.alias("reason"))
-        usable = F.col("reason").isNull()
-        self.quarantine.upsert(checked.where(~usable))
-        self._vectors.upsert(checked.where(usable).select(*_REVISION, F.lit(False).alias("seeded")))
+        with cached(revisions.select(*_REVISION, reason.alias("reason"))) as checked:
+            self.quarantine.upsert(checked.where(F.col("reason").isNotNull()))
+            usable = checked.where(F.col("reason").isNull())
+            self._vectors.upsert(usable.select(*_REVISION, F.lit(False).alias("seeded")))
 
     def read(self) -> DataFrame:
         """One row per token; ``action`` says if it was "kept", "updated" or "inserted"."""

@@ -1,21 +1,24 @@
 """Examples laid out for parameter averaging.
 
 The examples are shuffled once and cut into *blocks*: what one worker trains on between two
-averagings. Blocks are written to the shared folder, one sub-folder per averaging round. A round
-is then one shuffle-free job that reads only its own blocks, and a lost executor costs no more
-than the tasks it was running.
+averagings. The number of workers never depends on the data, so ten times the examples mean ten
+times the rounds and optimizer steps.
+
+Blocks are written to the shared folder. A sub-folder holds a *leg* of many consecutive rounds, in
+a file per task and a row group per block. A round is then one shuffle-free job that reads only
+its own row groups, and a lost executor costs no more than the tasks it was running.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.functions.draws import draw
@@ -28,13 +31,14 @@ from windrow.runtime.scratch import Scratch
 from windrow.runtime.sums import sum_over_tasks
 from windrow.settings import TrainingSettings
 from windrow.training.folds import Fold, Totals
-from windrow.training.packs import open_packs, pack_spans
+from windrow.training.packs import open_packs, pack_spans, with_tail
 
 SPLITS = (TRAIN, VALIDATION)
+WORKERS_SETTING = "spark.windrow.workers"
 BUCKETS_PER_TASK = 4
-BLOCKS_PER_FILE = 4096
-# Blocks are large rows, and a Parquet reader holds a whole row group of them at a time.
-_WRITE_OPTIONS = {"parquet.block.row.count.limit": 16}
+ROUNDS_PER_LEG = 256
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": 1}
+_BLOCK = ["file_no", "split", "leg", "round_no", "fold", "block"]
 
 
 @dataclass(frozen=True)
@@ -50,26 +54,23 @@ class Block:
 Measure = Callable[[Block], np.ndarray]
 
 
-def count_rounds(n_blocks: int, workers: int | None) -> int:
-    """Averaging rounds per epoch.
-
-    Rounds run one after the other, so no cluster can speed up their number. Unless ``workers``
-    is fixed, twice the examples therefore mean one more round and nearly twice the workers.
-    """
-    if workers is not None:
-        return math.ceil(n_blocks / workers)
-    return max(1, n_blocks.bit_length() - 1)
+def count_workers(spark: SparkSession, settings: TrainingSettings) -> int:
+    """The workers that ``settings`` or else the session ask for; by default one for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    return settings.workers or int(spark.conf.get(WORKERS_SETTING, str(cores)))
 
 
 class TrainingSet:
     """Writes the blocks of examples whose spans have ``seq_id``, ``fold`` (from 0) and ``split``.
 
-    All blocks of a fold and split but the last hold exactly ``settings.block_size`` examples.
-    Their content depends on the data and the seed, never on the cluster.
+    In every round but the last, each worker gets exactly ``settings.block_size`` examples; they
+    share the rest evenly. The content of a block depends on the data, the seed and the number of
+    workers alone.
 
     Attributes:
-        rounds: The training blocks of each averaging round.
-        n_partitions: The number of files over which the blocks of a round are spread.
+        settings: The given settings, with the number of workers filled in.
+        n_rounds: Averagings per epoch, of the largest fold.
+        n_partitions: The number of partitions in which the corpus was read.
     """
 
     def __init__(
@@ -77,38 +78,52 @@ class TrainingSet:
     ) -> None:
         self.spark = examples.spans.sparkSession
         self.encoder = examples.encoder
-        self.settings = settings
+        self.settings = settings = replace(settings, workers=count_workers(self.spark, settings))
+        self.n_partitions = examples.n_partitions
         self._n_folds = n_folds
 
         shuffled = _shuffle(examples, settings.seed)
-        sizes = [shuffled.totals[fold, TRAIN] for fold in range(n_folds)]
-        if not all(sizes):
+        sizes = {side: [shuffled.totals[fold, side] for fold in range(n_folds)] for side in SPLITS}
+        if not all(sizes[TRAIN]):
             raise ValueError("there are no training examples")
-        n_blocks = [math.ceil(size / settings.block_size) for size in sizes]
-        n_rounds = [count_rounds(blocks, settings.workers) for blocks in n_blocks]
-        n_workers = sum(math.ceil(blocks / rounds) for blocks, rounds in zip(n_blocks, n_rounds))
-        cores = self.spark.sparkContext.defaultParallelism
-        self.n_partitions = min(n_workers, max(cores, math.ceil(n_workers / BLOCKS_PER_FILE)))
-
-        pieces = _cut_at_block_ends(shuffled.rows("earlier"), settings.block_size)
-        blocks = _deal_out(pieces, n_rounds, self.n_partitions)
-        path = scratch.new_path()
-        blocks.write.options(**_WRITE_OPTIONS).partitionBy("split", "round_no").parquet(path)
-        reader = self.spark.read.schema(blocks.schema).option("basePath", path)
-        self._blocks = reader.parquet(path)
-        self.rounds = [
-            reader.parquet(f"{path}/split={TRAIN}/round_no={round_no}")
-            for round_no in range(max(n_rounds))
-        ]
+        per_round = settings.workers * settings.block_size
+        self.n_rounds = math.ceil(max(sizes[TRAIN]) / per_round)
+
+        n_files = min(settings.workers * n_folds, self.spark.sparkContext.defaultParallelism)
+        n_tasks = n_files * math.ceil(self.n_rounds / ROUNDS_PER_LEG)
+        pieces = _cut_at_block_ends(shuffled.rows("earlier"), sizes, settings)
+        pieces = _deal_out(pieces, settings.workers, n_folds, n_files)
+        if examples.tail is not None:
+            pieces = with_tail(scratch.pin(pieces), examples.tail, _BLOCK)
+        blocks = pack_spans(pieces.repartitionById(n_tasks, "file_no"), _BLOCK, order="earlier")
+        blocks = blocks.drop("file_no").sortWithinPartitions(*_BLOCK[1:])
+
+        self._path = scratch.new_path()
+        blocks.write.options(**_WRITE_OPTIONS).partitionBy("split", "leg").parquet(self._path)
+        self._reader = self.spark.read.schema(blocks.schema).option("basePath", self._path)
+        self._blocks = self._reader.parquet(self._path)
+        self._open_legs: dict[int, DataFrame] = {}
+
+    def blocks_of_round(self, round_no: int) -> DataFrame:
+        """The training blocks of one round, counted from 0."""
+        return self._leg_of(round_no).where(F.col("round_no") == round_no)
 
     def sum_over_round(self, round_no: int, measure: Measure, size: int) -> np.ndarray:
         """Add up ``measure`` over the training blocks of one round."""
-        return self._sum(self.rounds[round_no], measure, size, self.n_partitions)
+        n_tasks = self._leg_of(round_no).rdd.getNumPartitions()
+        return self._sum(self.blocks_of_round(round_no), measure, size, n_tasks)
 
     def sum_over_all(self, measure: Measure, size: int) -> np.ndarray:
         """Add up ``measure`` over the blocks of both splits."""
         return self._sum(self._blocks, measure, size, self._blocks.rdd.getNumPartitions())
 
+    def _leg_of(self, round_no: int) -> DataFrame:
+        """Rounds come in order, so only the current leg is kept open."""
+        leg = round_no // ROUNDS_PER_LEG
+        if leg not in self._open_legs:
+            self._open_legs = {leg: self._reader.parquet(f"{self._path}/split={TRAIN}/leg={leg}")}
+        return self._open_legs[leg]
+
     def _sum(self, blocks: DataFrame, measure: Measure, size: int, n_tasks: int) -> np.ndarray:
         encoder = self.encoder
 
@@ -120,25 +135,37 @@ class TrainingSet:
 
     @cached_property
     def folds(self) -> list[Fold]:
-        """Counts and sums for each fold, from one pass."""
-        dim = self.encoder.dim
-        shape = (self._n_folds, len(SPLITS), 2 + dim + self.encoder.n_features)
+        """Counts and label sums for each fold, from one pass that builds no features."""
+        shape = (self._n_folds, len(SPLITS), 2 + self.encoder.dim)
 
         def add_up(block: Block) -> np.ndarray:
             labels = block.examples.labels()
-            features = sum(chunk.features().sum(axis=0) for chunk in block.examples.chunks())
             sums = np.zeros(shape)
-            sums[block.fold, SPLITS.index(block.split)] = np.hstack(
-                [len(labels), np.vdot(labels, labels), labels.sum(axis=0), features]
-            )
+            own = np.hstack([len(labels), np.vdot(labels, labels), labels.sum(axis=0)])
+            sums[block.fold, SPLITS.index(block.split)] = own
             return sums
 
         def totals(sums: np.ndarray) -> Totals:
-            return Totals(int(sums[0]), sums[1], sums[2 : 2 + dim], sums[2 + dim :])
+            return Totals(int(sums[0]), sums[1], sums[2:])
 
         by_fold = self.sum_over_all(add_up, math.prod(shape)).reshape(shape)
         return [Fold(totals(train), totals(validation)) for train, validation in by_fold]
 
+    @cached_property
+    def feature_means(self) -> np.ndarray:
+        """For each fold, the mean of each feature over its training examples."""
+        shape = (self._n_folds, self.encoder.n_features)
+
+        def add_up(block: Block) -> np.ndarray:
+            sums = np.zeros(shape)
+            for chunk in block.examples.chunks():
+                sums[block.fold] += chunk.features().sum(axis=0)
+            return sums
+
+        training = self._blocks.where(F.col("split") == TRAIN)
+        sums = self._sum(training, add_up, math.prod(shape), training.rdd.getNumPartitions())
+        return sums.reshape(shape) / [[fold.train.count] for fold in self.folds]
+
 
 def _shuffle(examples: Examples, seed: int) -> RunningTotal:
     """Count the examples of each fold and split along a seeded random order of their spans."""
@@ -148,24 +175,41 @@ def _shuffle(examples: Examples, seed: int) -> RunningTotal:
     return RunningTotal(spans, length("offsets"), bucket, order, within=["fold", "split"])
 
 
-def _cut_at_block_ends(spans: DataFrame, block_size: int) -> DataFrame:
-    """Give spans their ``block``; one that straddles blocks has its windows divided among them."""
+def _cut_at_block_ends(
+    spans: DataFrame, sizes: dict[str, list[int]], settings: TrainingSettings
+) -> DataFrame:
+    """Give spans their ``block``; one that straddles blocks has its windows divided among them.
+
+    Blocks are numbered round by round. ``sizes`` has the examples of each split and fold.
+    """
+    workers, per_round = settings.workers, settings.workers * settings.block_size
+    n_train, n_validation = (F.lit(sizes[side]).cast("array<long>") for side in SPLITS)
+    by_fold = F.when(F.col("split") == TRAIN, n_train).otherwise(n_validation)
+
+    def examples_in(round_no: Column) -> Column:
+        return F.least(F.get(by_fold, "fold") - round_no * per_round, F.lit(per_round))
+
+    def block_of(example: Column) -> Column:
+        round_no = F.floor(example / per_round)
+        return round_no * workers + F.floor(example % per_round * workers / examples_in(round_no))
+
+    def first_example(block: Column) -> Column:
+        round_no = F.floor(block / workers)
+        return round_no * per_round + F.ceil(block % workers * examples_in(round_no) / workers)
+
     first = F.col("earlier")
-    last = first + length("offsets") - 1
-    blocks = F.explode(F.sequence(F.floor(first / block_size), F.floor(last / block_size)))
-    begin = F.greatest(F.col("block") * block_size - first, F.lit(0))
-    end = (F.col("block") + 1) * block_size - first
+    blocks = F.explode(F.sequence(block_of(first), block_of(first + length("offsets") - 1)))
+    begin = F.greatest(first_example(F.col("block")) - first, F.lit(0))
+    end = first_example(F.col("block") + 1) - first
     offsets = F.slice("offsets", (begin + 1).cast("int"), (end - begin).cast("int"))
-    return spans.withColumn("block", blocks).withColumn("offsets", offsets)
-
-
-def _deal_out(pieces: DataFrame, n_rounds: list[int], n_partitions: int) -> DataFrame:
-    """Pack the blocks, dealing those of each fold in turn to its rounds and then to their files."""
-    rounds = F.get(F.lit(n_rounds), "fold")
-    round_no = F.col("block") % rounds
-    worker = F.floor(F.col("block") / rounds) * len(n_rounds) + F.col("fold")
-    file_no = (round_no * n_partitions + worker % n_partitions).cast("int")
-    placed = pieces.withColumns({"round_no": round_no, "file_no": file_no})
-    by_file = placed.repartitionById(max(n_rounds) * n_partitions, "file_no")
-    keys = ["file_no", "split", "round_no", "fold", "block"]
-    return pack_spans(by_file, keys, order="earlier").drop("file_no")
+    pieces = spans.withColumn("block", blocks).withColumn("offsets", offsets)
+    return pieces.where(length("offsets") > 0)
+
+
+def _deal_out(pieces: DataFrame, workers: int, n_folds: int, n_files: int) -> DataFrame:
+    """Give each block its round and leg, and deal the workers of all folds to the leg's files."""
+    round_no = F.floor(F.col("block") / workers)
+    leg = F.floor(round_no / ROUNDS_PER_LEG)
+    worker = F.col("block") % workers * n_folds + F.col("fold")
+    file_no = (leg * n_files + worker % n_files).cast("int")
+    return pieces.withColumns({"round_no": round_no, "leg": leg, "file_no": file_no})

@@ -1,7 +1,8 @@
 """Parameter averaging in which each shard is one worker and every step sees all its examples.
 
 Shards are cut into pieces of bounded size. A shard of one piece takes all its steps inside one
-task. A larger one, which may hold much of the corpus, computes each gradient piece by piece.
+task. A larger one, which may hold much of the corpus, is spread over *slots*, in proportion to its
+share of the tasks. For each step a slot is sent the shard's weights once, and returns one gradient.
 The states of those workers live in a DataFrame, so their number need not be small either.
 """
 
@@ -9,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.vectors import length
@@ -27,11 +30,12 @@ from windrow.runtime.concurrency import side_by_side
 from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join
 from windrow.runtime.sums import PARTIAL_SCHEMA, sum_by_key, sum_over_tasks
 from windrow.training.full_batch import Waypoint
-from windrow.training.packs import open_packs, pack_spans
+from windrow.training.packs import open_packs, pack_spans, with_tail
 
 EXAMPLES_PER_PIECE = 2**16
-_WORKER = ("worker", "n_examples", "n_pieces")
-_WORKER_SCHEMA = "worker string, n_examples bigint, n_pieces bigint"
+_WORKER = ("worker", "n_examples", "n_slots")
+_SLOT = ("worker", "part")
+_WORKER_SCHEMA = "worker string, n_examples bigint, n_slots bigint"
 
 
 def average_over_shards(
@@ -68,9 +72,10 @@ class _Shards:
         self._spark = examples.spans.sparkSession
         # As JSON, the null shard gets a name of its own that can be joined on.
         spans = examples.spans.withColumn("worker", F.to_json(F.array("shard")))
+        lot = F.shiftrightunsigned(F.xxhash64("seq_id", "start"), 1)
         workers = (
             spans.groupBy("worker")
-            .agg(F.sum(length("offsets")).alias("n_examples"))
+            .agg(F.sum(length("offsets")).alias("n_examples"), F.min(lot).alias("least_lot"))
             .withColumn("n_pieces", F.ceil(F.col("n_examples") / piece_size))
         )
         self.n_workers, self.n_examples, n_pieces, self._most_pieces = workers.agg(
@@ -79,14 +84,23 @@ class _Shards:
         enough = max(examples.n_tasks, TASKS_PER_CORE * self._spark.sparkContext.defaultParallelism)
         self._n_tasks = min(n_pieces or 1, enough)
 
-        part = F.pmod(F.xxhash64("seq_id", "start"), F.col("n_pieces"))
+        share = F.col("n_examples") / (self.n_examples or 1)
+        n_slots = F.least("n_pieces", F.ceil(share * examples.n_tasks))
+        # Counted from the least lot, the first piece and so the first slot are never empty.
+        piece = (lot - F.col("least_lot")) % F.col("n_pieces")
         sized = salted_join(spans, workers, ["worker"], spread_by=["seq_id", "start"])
-        pieces = pack_spans(sized.withColumn("part", part), [*_WORKER, "part"])
+        sized = sized.withColumns({"n_slots": n_slots, "piece": piece})
+        keys = [*_WORKER, "n_pieces", "piece"]
+        if examples.tail is not None:
+            sized = with_tail(sized, examples.tail, keys)
+        pieces = pack_spans(sized, keys).withColumn("part", F.col("piece") % F.col("n_slots"))
         is_whole = F.col("n_pieces") == 1
         # The largest shards start first, so that none of them is left running alone at the end.
         largest_first = [F.desc("n_examples"), "worker"]
         self._whole = pieces.where(is_whole).repartitionByRange(self._n_tasks, *largest_first)
-        self._split = pieces.where(~is_whole).repartition(self._n_tasks, "worker", "part")
+        in_slots = pieces.where(~is_whole).repartition(self._n_tasks, *_SLOT)
+        place = F.row_number().over(Window.partitionBy(*_SLOT).orderBy("piece"))
+        self._split = in_slots.withColumn("leads", place == 1)
 
     def __enter__(self) -> Self:
         self._whole.persist()
@@ -106,17 +120,20 @@ class _Shards:
         return sum(side_by_side(self._spark, *jobs))
 
     def _total_of_split_shards(self, work: _Round, model: Model) -> np.ndarray:
-        def next_gradients(pieces: DataFrame) -> DataFrame:
-            parts = pieces.mapInArrow(work.advance, f"{_WORKER_SCHEMA}, {PARTIAL_SCHEMA}")
-            size = 2 + model.state.size + model.layers.size
-            return sum_by_key(parts, _WORKER, size, self._most_pieces)
-
-        every_part = F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("part")
-        workers = next_gradients(self._split)
-        for _ in range(work.steps - 1):
-            copies = workers.select("worker", every_part, "vector").hint("shuffle_hash")
-            workers = next_gradients(self._split.join(copies, ["worker", "part"]))
-        return sum_over_tasks(workers, work.report_split, 1 + model.state.size, self._n_tasks)
+        def with_gradients(pieces: DataFrame) -> DataFrame:
+            parts = pieces.mapInArrow(work.add_gradients, f"{_WORKER_SCHEMA}, {PARTIAL_SCHEMA}")
+            size = 2 + model.layers.size + model.state.size
+            return sum_by_key(parts, _WORKER, size, min(self._most_pieces, self._n_tasks))
+
+        to_leader = [F.col("leads"), *(F.col(name) == F.col(f"to_{name}") for name in _SLOT)]
+        workers = with_gradients(self._split)
+        for taken in range(work.steps - 1):
+            send = partial(work.step_and_send, taken=taken)
+            sent = workers.mapInArrow(send, "to_worker string, to_part long, sent binary")
+            pieces = self._split.join(sent.hint("merge"), to_leader, "left")
+            workers = with_gradients(pieces.sortWithinPartitions(*_SLOT, "piece"))
+        report = partial(work.report_split, taken=work.steps - 1)
+        return sum_over_tasks(workers, report, 1 + model.state.size, self.n_workers)
 
 
 @dataclass(frozen=True)
@@ -124,8 +141,9 @@ class _Round:
     """Inside a task: the workers' steps of one round.
 
     A worker's *report* is the summed loss of the shared model on its examples, followed by its
-    final state times its number of examples. Between two steps, a split shard is a ``vector`` of
-    that loss, the steps taken, its state, and the summed gradient for its next step.
+    final state times its number of examples. Before a step, a split shard is a ``vector``: its
+    summed loss and gradient and, from the second step on, its first loss and its state. Only
+    the shard's first slot carries that last part along.
     """
 
     shared: Shared[Model]
@@ -143,30 +161,45 @@ class _Round:
                 losses.append(loss)
             yield np.hstack([losses[0], len(batch) * model.state.ravel()])
 
-    def advance(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each piece's part of its shard's next ``vector``; the parts add up to that vector."""
-        for piece, batch in open_packs(self.encoder, batches):
-            share = len(batch) / piece["n_examples"]
-            if "vector" in piece:
-                shard_loss, model = self._take_step(piece)
-                loss, gradient = share * shard_loss, model.loss_and_gradient(batch)[1]
-            else:
-                model = self.shared.value
-                loss, gradient = model.loss_and_gradient(batch)
-            taken = model.adam_step - self.shared.value.adam_step
-            vector = np.hstack([loss, share * taken, share * model.state.ravel(), gradient])
-            keys = {name: [piece[name]] for name in (*_WORKER, "part")}
+    def add_gradients(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each slot's part of its shard's next ``vector``; the parts add up to that vector."""
+        start, packs = self.shared.value, open_packs(self.encoder, batches)
+        for _, pieces in groupby(packs, key=lambda pack: [pack[0][name] for name in _SLOT]):
+            slot, first_batch = next(pieces)
+            sent = np.frombuffer(slot.get("sent", b""))
+            weights = sent[1 : 1 + start.layers.size] if len(sent) else start.weights
+            model = Model(start.layers, weights[None])
+            own_batches = chain([first_batch], (batch for _, batch in pieces))
+            vector = sum(np.hstack(model.loss_and_gradient(batch)) for batch in own_batches)
+            if len(sent) > start.state.size:
+                vector = np.hstack([vector, sent])
+            keys = {name: [slot[name]] for name in (*_WORKER, "part")}
             yield pa.record_batch({**keys, "vector": [vector.tobytes()]})
 
-    def report_split(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def step_and_send(
+        self, batches: Iterator[pa.RecordBatch], taken: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Take a step for each split shard, and address its new weights to each of its slots."""
+        for worker, loss, model in self._take_step(batches, taken):
+            for part in range(worker["n_slots"]):
+                sent = np.append(loss, model.weights if part else model.state).tobytes()
+                row = {"to_worker": [worker["worker"]], "to_part": [part], "sent": [sent]}
+                yield pa.record_batch(row)
+
+    def report_split(self, batches: Iterator[pa.RecordBatch], taken: int) -> Iterator[np.ndarray]:
         """Take the last step for each split shard."""
-        for workers in batches:
-            for worker in workers.to_pylist():
-                loss, model = self._take_step(worker)
-                yield np.hstack([loss, worker["n_examples"] * model.state.ravel()])
-
-    def _take_step(self, worker: dict[str, Any]) -> tuple[float, Model]:
-        start, vector = self.shared.value, np.frombuffer(worker["vector"])
-        (loss, taken), state, gradient = np.split(vector, [2, 2 + start.state.size])
-        model = start.with_state(state, round(taken))
-        return loss, model.step(gradient / worker["n_examples"], self.learning_rate)
+        for worker, loss, model in self._take_step(batches, taken):
+            yield np.hstack([loss, worker["n_examples"] * model.state.ravel()])
+
+    def _take_step(
+        self, batches: Iterator[pa.RecordBatch], taken: int
+    ) -> Iterator[tuple[dict[str, Any], float, Model]]:
+        """Each shard that has ``taken`` steps, with its first loss and its model after one more."""
+        start = self.shared.value
+        for worker in chain.from_iterable(batch.to_pylist() for batch in batches):
+            vector = np.frombuffer(worker["vector"])
+            [loss], gradient, carried = np.split(vector, [1, 1 + start.layers.size])
+            model = start
+            if taken:
+                loss, model = carried[0], start.with_state(carried[1:], taken)
+            yield worker, loss, model.step(gradient / worker["n_examples"], self.learning_rate)
