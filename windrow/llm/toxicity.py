@@ -26,13 +26,17 @@ GRAM_LENGTHS = (3, 4, 5)
 TABLE_BITS = 22
 DIM = 8
 CHARACTERS_PER_STEP = 2**16
+# Every bag is filled up with this many zero vectors, so that one odd word does not decide a short
+# text.
+PADDING = 600
 
 STEPS = 25
-STEP_SHARE = 0.7
 MOMENTUM = 0.5
-# A row moves only by the part of its gradient beyond this many standard errors. A text has
-# thousands of harmless subwords, whose chance gradients would drown the few that matter.
+# A text has thousands of harmless subwords, whose chance gradients would drown the few that
+# matter. So a row moves only by what its gradient has beyond this many standard errors, and
+# beyond this share of those of the strongest row.
 SIGNIFICANCE = 4.0
+SHARE_OF_STRONGEST = 0.5
 # Rows that occur in fewer typical texts than this take smaller steps.
 RARE_TEXTS = 20
 
@@ -73,7 +77,7 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score``, the chance that the whole text is toxic, and ``predicted``.
 
-    A null or blank text gets the score of the bias. A score depends on the text alone, so
+    A null or blank text gets the low score of the bias. A score depends on the text alone, so
     repeated rows and null ids need no care. Nothing is shuffled.
     """
     # The layer is linear, so it may be applied to the table before the rows are averaged.
@@ -97,29 +101,29 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
     contrast = generator.normal(size=DIM) / np.sqrt(DIM)
     if len(np.unique(labels)) < 2:
         return _model(np.empty(0, np.int64), np.empty((0, DIM)), contrast, bias=-4.0)
-    bags = _Bags(texts)
+    # One more text, blank and clean, teaches that a text without any known subword is harmless.
+    bags = _Bags(pa.concat_arrays([texts, pa.array([""], texts.type)]))
+    labels = np.append(labels, 0)
     rows = bags.renumber()
     embeddings = generator.uniform(-1 / DIM, 1 / DIM, (len(rows), DIM)).astype(np.float32)
     hidden = np.column_stack([bags.mean(column) for column in embeddings.T.copy()])
-    bias, velocity = np.log(labels.mean() / (1 - labels.mean())), 0.0
+    bias, velocity = -1.0, 0.0
 
     # The mean of a short text is noisy, so it counts less.
     typical_size = max(np.median(bags.sizes), 1)
     trust = np.clip(bags.sizes / typical_size, 1e-3, 1)
+    trust[-1] = np.sqrt(len(labels))
     energy = bags.spread(trust**2, len(rows), power=2) + typical_size**-2.0
     for _ in range(STEPS):
-        toxic = np.exp(-np.logaddexp(0, -(hidden @ contrast + bias)))
-        errors = (labels - toxic) * trust
-        gradient = bags.spread(errors, len(rows))
-        noise = SIGNIFICANCE * np.sqrt(energy * (errors @ errors) / (trust @ trust))
-        signal = gradient - np.clip(gradient, -noise, noise)
+        log_odds = hidden @ contrast + bias
+        errors = (labels - _chance(log_odds)) * trust
+        standard_errors = np.sqrt(energy * (errors @ errors + 1e-12) / (trust @ trust))
+        signal = _significant_part(bags.spread(errors, len(rows)), standard_errors)
         velocity = MOMENTUM * velocity + signal / (energy + RARE_TEXTS / typical_size**2)
 
         shift, along = bags.mean(velocity), contrast / (contrast @ contrast)
         effects = np.column_stack([shift, np.ones(len(shift)), hidden])
-        curvature = (effects.T * toxic * (1 - toxic) * trust) @ effects
-        damping = np.diag(1e-3 * curvature.diagonal() + [1e-12, 1e-3, *[1] * DIM])
-        step = STEP_SHARE * np.linalg.pinv(curvature + damping, hermitian=True) @ (errors @ effects)
+        step = _newton_step(effects, log_odds, labels, trust)
         moving = np.flatnonzero(velocity)
         embeddings[moving] += np.outer(step[0] * velocity[moving], along)
         hidden += np.outer(step[0] * shift, along)
@@ -127,6 +131,33 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
     return _model(rows, embeddings, contrast, bias)
 
 
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _significant_part(gradient: np.ndarray, standard_errors: np.ndarray) -> np.ndarray:
+    strongest = np.abs(gradient / standard_errors).max(initial=0)
+    noise = standard_errors * max(SIGNIFICANCE, SHARE_OF_STRONGEST * strongest)
+    return gradient - np.clip(gradient, -noise, noise)
+
+
+def _newton_step(
+    effects: np.ndarray, log_odds: np.ndarray, labels: np.ndarray, trust: np.ndarray
+) -> np.ndarray:
+    """How much of each effect on the log odds to add; halved until the loss does not rise."""
+
+    def loss(odds: np.ndarray) -> float:
+        return trust @ (np.logaddexp(0, odds) - labels * odds)
+
+    toxic = _chance(log_odds)
+    curvature = (effects.T * toxic * (1 - toxic) * trust) @ effects
+    curvature += np.diag(1e-3 * curvature.diagonal() + [1e-12, 1e-3, *[trust.sum()] * DIM])
+    step = np.linalg.pinv(curvature, hermitian=True) @ ((labels - toxic) * trust @ effects)
+    while loss(log_odds + effects @ step) > loss(log_odds):
+        step /= 2
+    return step
+
+
 def _model(
     rows: np.ndarray, vectors: np.ndarray, contrast: np.ndarray, bias: float
 ) -> ToxicityModel:
@@ -149,7 +180,7 @@ class _Bags:
         text, self._words = np.divmod(pairs, n_distinct)
         self._n_words = np.bincount(text, minlength=len(texts))
         self.sizes = run_sums(repeats * self._n_rows[self._words], self._n_words)
-        self._shares = repeats / self.sizes[text]
+        self._shares = repeats / (self.sizes[text] + PADDING)
 
     def renumber(self) -> np.ndarray:
         """Return the table rows in use, and from now on know them by their index among those."""
