@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from windrow.llm.arrays import StretchHasher, owners, ranges, run_starts, run_sums, scramble
+from windrow.llm.arrays import StretchHasher, ranges, run_starts, run_sums, scramble
 from windrow.llm.words import Words, byte_lengths, string_bytes
 
 # Kinds of characters whose share of the bytes is measured.
@@ -31,13 +31,15 @@ WORD_KINDS = {
 }
 # Lengths, in words, of the phrases whose share of repeats is measured.
 PHRASE_LENGTHS = (1, 2, 5)
+# Any long text repeats itself, so repeats count only within stretches of this many words.
+STRETCH_WORDS = 256
 NAMES = (
     *CHARACTER_KINDS,
     *WORD_KINDS,
     *(f"repeated_{length}_grams" for length in PHRASE_LENGTHS),
     "stutter",
     "word_length",
-    "length",
+    "shortness",
 )
 # A share is taken as if the text had this many more plain words, so that a short one says little.
 PRIOR_WORDS = 8
@@ -63,7 +65,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             _character_counts(texts) / padded_bytes[:, None],
             np.column_stack(word_counts) / padded_words[:, None],
             np.log(padded_bytes / padded_words),
-            np.log(padded_words),
+            PRIOR_WORDS / padded_words,
         ]
     )
 
@@ -76,10 +78,10 @@ def _character_counts(texts: pa.Array) -> np.ndarray:
 
 
 def _repeated_phrases(hasher: StretchHasher, n_words: np.ndarray, length: int) -> np.ndarray:
-    """How many phrases of each text have occurred in it before."""
+    """How many phrases of each text have occurred before in their stretch."""
     n_phrases = np.maximum(n_words - length + 1, 0)
     hashes = hasher(ranges(run_starts(n_words), n_phrases), length)
-    # With its text's number in the high bits, each hash stays among its own when sorted.
-    text_bits = len(n_words).bit_length()
-    keys = np.sort(owners(n_phrases).view(np.uint64) << 64 - text_bits | hashes >> text_bits)
+    stretches = np.cumsum(ranges(0, n_phrases) % STRETCH_WORDS == 0, dtype=np.uint64)
+    # With its stretch's number in the high bits, each hash stays among its own when sorted.
+    keys = np.sort(stretches << 40 | hashes >> 24)
     return run_sums(np.diff(keys, prepend=~keys[:1]) == 0, n_phrases)
