@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
+from windrow.llm import simhash
 from windrow.llm.components import smallest_in_component
 from windrow.llm.simhash import close_pairs, drop_near_copies, mark_near_copies
 
@@ -58,8 +59,9 @@ def test_one_row_of_each_component_stays(spark, expected):
     corpus.same_rows((tuple(row.values()) for row in rows), firsts)
 
 
-@pytest.mark.parametrize("max_distance", [1, 2])
-def test_anchors_find_exactly_the_pairs_within_the_distance(spark, max_distance):
+@pytest.mark.parametrize("max_distance, bits_per_home", [(1, 1), (2, 1000)])
+def test_anchors_find_exactly_the_close_pairs(spark, monkeypatch, max_distance, bits_per_home):
+    monkeypatch.setattr(simhash, "BITS_PER_HOME", bits_per_home)
     generator, prints = random.Random(5), {0, 1, 2**63, 2**64 - 1}
     for flipped in [*combinations(range(0, 64, 3), 2), *zip(range(64)), *[(1, 2, 3), (0, 9, 63)]]:
         one = generator.getrandbits(64)

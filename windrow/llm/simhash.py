@@ -6,7 +6,8 @@ names gives an anchor, the word's *home*. A fingerprint is sent to every anchor
 covering radius plus the threshold, which includes the home of each fingerprint that it links to.
 
 Only distinct fingerprints are sent. An anchor is then home to at most 64 of them and in reach
-of a fixed number, so no corpus can make an anchor hot and the work is linear.
+of a fixed number, so no corpus can make an anchor hot and the work is linear. Most anchors are
+home to none and compare nothing; a bitmap of bounded size spares the shuffle their replicas.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from windrow.llm import packets
 from windrow.llm.arrays import owners, portions, ranges, run_starts, scramble
 from windrow.llm.components import FOREST_SCHEMA, Forest, smallest_in_component
 from windrow.llm.frames import pin, unwrap, wrap
-from windrow.llm.words import Words, byte_lengths, per_text, string_bytes, text_or_empty
+from windrow.llm.words import Words, byte_lengths, per_text, string_bytes
+from windrow.runtime.broadcast import Shared, broadcast_budget
 from windrow.runtime.partitioning import salted_join
 
 BITS = 64
@@ -36,7 +38,10 @@ COVERING_RADIUS = 1
 MAX_DISTANCE = 3
 REPLICAS_PER_BUCKET = 1_000_000
 BUCKETS_PER_TASK = 8
+BITS_PER_HOME = 64
 
+# The size of the bitmaps that Spark's aggregate builds.
+_BITS_PER_PAGE = 32_768
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
@@ -88,18 +93,21 @@ def close_pairs(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Forests that link the distinct fingerprints in ``node`` within ``max_distance`` bits."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
-    reach = COVERING_RADIUS + max_distance
+    spark, reach, n_nodes = nodes.sparkSession, COVERING_RADIUS + max_distance, nodes.count()
     replicas = sum(math.comb(BITS, flips) for flips in range(reach + 1)) / BITS
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(cores, math.ceil(nodes.count() * replicas / REPLICAS_PER_BUCKET))
+    cores = spark.sparkContext.defaultParallelism
+    n_buckets = max(cores, math.ceil(n_nodes * replicas / REPLICAS_PER_BUCKET))
     n_tasks = max(cores, n_buckets // BUCKETS_PER_TASK)
-    code = _Code(reach)
+    code, homes = _Code(reach), Shared(spark, _Homes(nodes, n_nodes))
 
     def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for prints, steps in code.replicas(batch["node"].to_numpy().view(np.uint64)):
-                buckets = packets.bucket_of(scramble(prints ^ code.steps[steps]), n_buckets)
-                yield from packets.pack(buckets, prints=prints, steps=steps).to_batches()
+                anchors = scramble(prints ^ code.steps[steps])
+                sent = np.flatnonzero(homes.value.may_hold(anchors))
+                buckets = packets.bucket_of(anchors[sent], n_buckets)
+                packed = packets.pack(buckets, prints=prints[sent], steps=steps[sent])
+                yield from packed.to_batches()
 
     def compare(bucket: pa.Table) -> pa.Table:
         prints = packets.unpack(bucket["prints"], np.uint64)
@@ -133,6 +141,35 @@ class _Code:
             yield np.repeat(prints[part], counts[part]), steps
 
 
+class _Homes:
+    """A bitmap of the hashes of all anchors that are home to a fingerprint.
+
+    It never outgrows the broadcast budget. A fuller one only lets more replicas through.
+    """
+
+    def __init__(self, nodes: DataFrame, n_nodes: int) -> None:
+        wanted = min(BITS_PER_HOME * n_nodes, 8 * broadcast_budget(nodes.sparkSession), 2**31)
+        n_pages = max(1, wanted // _BITS_PER_PAGE)
+
+        @F.arrow_udf("long")
+        def bit_of_home(node: pa.Array) -> pa.Array:
+            prints = node.to_numpy().view(np.uint64)
+            home = prints ^ np.uint64(1) << _syndromes(prints).view(np.uint64)
+            return pa.array(packets.bucket_of(scramble(home), n_pages * _BITS_PER_PAGE), pa.int64())
+
+        bits = nodes.select(bit_of_home("node").alias("bit"))
+        pages = bits.groupBy(F.floor(F.col("bit") / _BITS_PER_PAGE))
+        pages = pages.agg(F.bitmap_construct_agg(F.col("bit") % _BITS_PER_PAGE))
+        self._bytes = np.zeros((n_pages, _BITS_PER_PAGE // 8), np.uint8)
+        for number, content in pages.collect():
+            self._bytes[number] = np.frombuffer(content, np.uint8)
+
+    def may_hold(self, anchor_hashes: np.ndarray) -> np.ndarray:
+        """False for an anchor that is certainly home to no fingerprint."""
+        bits = packets.bucket_of(anchor_hashes, 8 * self._bytes.size)
+        return self._bytes.take(bits >> 3) >> (bits & 7) & 1 == 1
+
+
 def _syndromes(words: np.ndarray) -> np.ndarray:
     syndromes = np.zeros(len(words), np.uint64)
     for position in range(BITS):
