@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from tests.llm.test_simhash import fingerprint
 from tests.support.compare import assert_same_rows
 from windrow.llm import queries, queries_sql
+from windrow.llm.__main__ import main
 from windrow.llm.bpe import vocabulary_path
 
 STATEMENTS = {
@@ -55,13 +56,14 @@ def test_held_out_rows_are_classified_well(spark, medium_dir, query, label, modu
         assert own.count(value) >= 0.8 * len(own) > 0
 
 
-def test_token_digests_are_those_of_the_library(spark, small_dir):
+def test_the_command_line_stores_the_token_digests_of_the_library(spark, small_dir, tmp_path):
     library, expected = Tokenizer.from_file(vocabulary_path()), []
     for doc_id, text in by_id(small_dir, "documents", "text").items():
         ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4")
         digests = (hashlib.sha256(content).hexdigest() for content in (ids, text.encode()))
         expected.append((doc_id, len(ids), *digests))
-    assert sorted(queries.token_round_trip(spark, small_dir).collect()) == sorted(expected)
+    main(["token_round_trip", small_dir, str(tmp_path)])
+    assert sorted(spark.read.parquet(f"{tmp_path}/token_round_trip").collect()) == sorted(expected)
 
 
 def test_fingerprints_have_sixteen_digits(spark, small_dir):
