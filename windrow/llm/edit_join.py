@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from windrow.llm.arrays import StretchHasher, portions, ranges, scramble
 from windrow.llm.blocks import Blocks, Tally
@@ -33,6 +34,7 @@ HASHED_BYTES_PER_STEP = 2**17
 
 # One total counts a key's probes in its low bits and its indexed strings above them.
 _INDEXED = 1 << 32
+_TILE_RANGE = ("first", "last", "step")
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,10 @@ def edit_join(strings: DataFrame, rule: EditRule) -> DataFrame:
     """
     blocks = Blocks(strings.select("node", "text", "copies"))
     totals = blocks.totals(lambda block: _Entries(block, rule).tally)
-    schema = "key long, tile long, probing boolean, node long, text string, copies long"
-    tiles = blocks.apply(lambda block, n: _Entries(block, rule).tiles(n), schema, totals)
+    schema = "node long, text string, copies long, key long, probing boolean, "
+    schema += "first long, last long, step long"
+    entries = blocks.apply(lambda block, n: _Entries(block, rule).placed(n), schema, totals)
+    tiles = entries.withColumn("tile", F.explode(F.sequence(*_TILE_RANGE))).drop(*_TILE_RANGE)
     tiles = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile", "probing")
     return tiles.mapInArrow(partial(_verify, rule=rule), f"{FOREST_SCHEMA}, n_links long")
 
@@ -117,26 +121,29 @@ class _Entries:
         self._indexed = (keys[:, rule.indexing][self._owners] == self._keys[:, None]).any(axis=1)
         self.tally = Tally(self._keys, 1 + _INDEXED * self._indexed)
 
-    def tiles(self, totals: np.ndarray) -> pa.Table:
-        """A key's tiles form a grid. An indexed string joins a row of it, a probe a column."""
+    def placed(self, totals: np.ndarray) -> pa.Table:
+        """The entries of shared keys, each with the `_TILE_RANGE` that it goes to.
+
+        The tiles of a key form a grid. An indexed string joins a row of it, a probe a column.
+        """
         n_indexed, n_probes = np.divmod(totals[self.tally.index], _INDEXED)
         n_rows, n_columns = -(-n_indexed // TILE_STRINGS), -(-n_probes // TILE_STRINGS)
         nodes = self._strings["node"].to_numpy().view(np.uint64)
         lot = (scramble(nodes) >> 32).astype(np.int64)[self._owners]
         shared = (n_indexed > 0) & (n_probes > 1)
-
-        indexed = np.flatnonzero(shared & self._indexed)
-        first = lot[indexed] % n_rows[indexed] * n_columns[indexed]
-        along_rows = np.repeat(indexed, n_columns[indexed]), ranges(first, n_columns[indexed])
-        probes = np.repeat(np.flatnonzero(shared), n_rows[shared])
-        tiles = ranges(0, n_rows[shared]) * n_columns[probes] + lot[probes] % n_columns[probes]
-        return pa.concat_tables([self._rows(*along_rows, False), self._rows(probes, tiles, True)])
-
-    def _rows(self, entries: np.ndarray, tiles: np.ndarray, probing: bool) -> pa.Table:
-        strings = self._strings.take(self._owners[entries])
-        place = self._keys[entries].view(np.int64), tiles, np.full(len(entries), probing)
-        names = ["key", "tile", "probing", *strings.schema.names]
-        return pa.table([*place, *strings.columns], names)
+        left, top = lot % np.maximum(n_rows, 1) * n_columns, lot % n_columns
+        row = left, left + n_columns - 1, np.ones_like(left)
+        column = top, top + (n_rows - 1) * n_columns, n_columns
+        indexed = self._rows(shared & self._indexed, row, probing=False)
+        return pa.concat_tables([indexed, self._rows(shared, column, probing=True)])
+
+    def _rows(self, wanted: np.ndarray, tiles: tuple[np.ndarray, ...], probing: bool) -> pa.Table:
+        rows = self._strings.take(self._owners[wanted])
+        rows = rows.append_column("key", [self._keys[wanted].view(np.int64)])
+        rows = rows.append_column("probing", pa.repeat(probing, len(rows)))
+        for name, values in zip(_TILE_RANGE, tiles):
+            rows = rows.append_column(name, [values[wanted]])
+        return rows
 
 
 def _verify(batches: Iterator[pa.RecordBatch], rule: EditRule) -> Iterator[pa.RecordBatch]:
