@@ -6,7 +6,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 
@@ -59,6 +59,22 @@ class Scratch:
         frame.write.parquet(path)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
+    def pin_bucketed(
+        self, frame: DataFrame, keys: Sequence[str], n_tasks: int, **options: object
+    ) -> DataFrame:
+        """Like `pin`, but later joins and groupings on ``keys`` leave these rows where they are.
+
+        Only a table can be bucketed. Once it is opened, its entry in the catalog can go.
+        """
+        spark, name = frame.sparkSession, f"windrow_{uuid.uuid4().hex}"
+        most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        writer = frame.write.bucketBy(min(max(1, n_tasks), most), *keys)
+        writer.saveAsTable(name, format="parquet", path=self.new_path(), **options)
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
     def __enter__(self) -> Self:
         return self
 

@@ -31,13 +31,12 @@ from windrow.runtime.scratch import Scratch
 from windrow.runtime.sums import sum_over_tasks
 from windrow.settings import TrainingSettings
 from windrow.training.folds import Fold, Totals
-from windrow.training.packs import open_packs, pack_spans, with_tail
+from windrow.training.packs import ONE_PACK_PER_ROW_GROUP, open_packs, pack_spans, with_tail
 
 SPLITS = (TRAIN, VALIDATION)
 WORKERS_SETTING = "spark.windrow.workers"
 BUCKETS_PER_TASK = 4
 ROUNDS_PER_LEG = 256
-_WRITE_OPTIONS = {"parquet.block.row.count.limit": 1}
 _BLOCK = ["file_no", "split", "leg", "round_no", "fold", "block"]
 
 
@@ -99,7 +98,8 @@ class TrainingSet:
         blocks = blocks.drop("file_no").sortWithinPartitions(*_BLOCK[1:])
 
         self._path = scratch.new_path()
-        blocks.write.options(**_WRITE_OPTIONS).partitionBy("split", "leg").parquet(self._path)
+        writer = blocks.write.options(**ONE_PACK_PER_ROW_GROUP)
+        writer.partitionBy("split", "leg").parquet(self._path)
         self._reader = self.spark.read.schema(blocks.schema).option("basePath", self._path)
         self._blocks = self._reader.parquet(self._path)
         self._open_legs: dict[int, DataFrame] = {}

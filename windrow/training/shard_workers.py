@@ -28,9 +28,10 @@ from windrow.operators.examples import Examples
 from windrow.runtime.broadcast import Shared
 from windrow.runtime.concurrency import side_by_side
 from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join
+from windrow.runtime.scratch import Scratch
 from windrow.runtime.sums import PARTIAL_SCHEMA, sum_by_key, sum_over_tasks
 from windrow.training.full_batch import Waypoint
-from windrow.training.packs import open_packs, pack_spans, with_tail
+from windrow.training.packs import ONE_PACK_PER_ROW_GROUP, open_packs, pack_spans, with_tail
 
 EXAMPLES_PER_PIECE = 2**16
 _WORKER = ("worker", "n_examples", "n_slots")
@@ -52,8 +53,8 @@ def average_over_shards(
     moments are then averaged by the workers' numbers of examples. The spans of ``examples`` need
     ``shard`` and ``seq_id``. ``piece_size`` only sizes the tasks and never affects the result.
     """
-    waypoints = []
-    with _Shards(examples, piece_size) as shards:
+    spark, waypoints = examples.spans.sparkSession, []
+    with Scratch(spark) as scratch, _Shards(examples, piece_size, scratch) as shards:
         if shards.n_workers == 0:
             return 0, []
         for _ in range(rounds):
@@ -66,9 +67,9 @@ def average_over_shards(
 
 
 class _Shards:
-    """The pieces of all shards, kept on the executors for the length of a ``with`` block."""
+    """The pieces of all shards, kept in their tasks for the length of a ``with`` block."""
 
-    def __init__(self, examples: Examples, piece_size: int) -> None:
+    def __init__(self, examples: Examples, piece_size: int, scratch: Scratch) -> None:
         self._spark = examples.spans.sparkSession
         # As JSON, the null shard gets a name of its own that can be joined on.
         spans = examples.spans.withColumn("worker", F.to_json(F.array("shard")))
@@ -98,24 +99,25 @@ class _Shards:
         # The largest shards start first, so that none of them is left running alone at the end.
         largest_first = [F.desc("n_examples"), "worker"]
         self._whole = pieces.where(is_whole).repartitionByRange(self._n_tasks, *largest_first)
-        in_slots = pieces.where(~is_whole).repartition(self._n_tasks, *_SLOT)
-        place = F.row_number().over(Window.partitionBy(*_SLOT).orderBy("piece"))
-        self._split = in_slots.withColumn("leads", place == 1)
+        self._split = None
+        if (self._most_pieces or 0) > 1:
+            slots = pieces.where(~is_whole).repartition(enough, *_SLOT)
+            place = F.row_number().over(Window.partitionBy(*_SLOT).orderBy("piece"))
+            slots = slots.withColumn("leads", place == 1)
+            self._split = scratch.pin_bucketed(slots, _SLOT, enough, **ONE_PACK_PER_ROW_GROUP)
 
     def __enter__(self) -> Self:
         self._whole.persist()
-        self._split.persist()
         return self
 
     def __exit__(self, *_: object) -> None:
         self._whole.unpersist()
-        self._split.unpersist()
 
     def total(self, work: _Round, model: Model) -> np.ndarray:
         """The sum of all workers' reports on a round that starts from ``model``."""
         size = 1 + model.state.size
         jobs = [lambda: sum_over_tasks(self._whole, work.report_whole, size, self._n_tasks)]
-        if self._most_pieces > 1:
+        if self._split is not None:
             jobs.append(lambda: self._total_of_split_shards(work, model))
         return sum(side_by_side(self._spark, *jobs))
 
