@@ -59,4 +59,4 @@ def test_exactly_the_repeated_windows_go(spark, configure, window):
 def test_a_corpus_without_words_is_no_error(spark, documents):
     rows = remove_repeated_passages(corpus.frame(spark, documents)).collect()
     corpus.same_rows(map(tuple, rows), brute_force(documents, 35))
-    assert not spark.catalog.listTables(pattern="windrow_blocks*")
+    assert not spark.catalog.listTables(pattern="windrow*")

@@ -8,7 +8,6 @@ the same order. So texts are never shuffled, and the hottest key costs one recor
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -55,7 +54,8 @@ class Blocks:
         sized = rows.withColumn("size", F.octet_length("text").cast("long") + BYTES_PER_ROW)
         numbered = sized.withColumn("block", _block_number(limit))
         numbered = numbered.withColumn("serial", F.monotonically_increasing_id())
-        self._rows = _stored_by_block(numbered, rows.rdd.getNumPartitions())
+        n_tasks = rows.rdd.getNumPartitions()
+        self._rows = Scratch(rows.sparkSession).pin_bucketed(numbered, ["block"], n_tasks)
         # A bucket gets as many keys as a full block sends, whatever the size of the corpus.
         self.n_buckets = math.ceil((self._rows.agg(F.sum("size")).first()[0] or 1) / limit)
 
@@ -143,15 +143,3 @@ def _block_number(limit: int) -> Column:
             filled += sizes.sum()
 
     return F.arrow_udf(number, "long").asNondeterministic()("size")
-
-
-def _stored_by_block(rows: DataFrame, n_tasks: int) -> DataFrame:
-    """Only a table can be bucketed. Once it is opened, its entry in the catalog can go."""
-    spark, name = rows.sparkSession, f"windrow_blocks_{uuid.uuid4().hex}"
-    n_tasks = min(max(1, n_tasks), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.write.bucketBy(n_tasks, "block").option("path", Scratch(spark).new_path())
-    writer.saveAsTable(name, format="parquet")
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
