@@ -8,8 +8,9 @@ buckets' weights are averaged. Word counts stay distributed, however large the v
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm import packets
-from windrow.llm.arrays import owners, portions, ranges, run_starts, run_sums, scramble
+from windrow.llm.arrays import portions, ranges, run_starts, run_sums, scramble
 from windrow.llm.blocks import Blocks, Tally
 from windrow.llm.context_mixing import (
     BYTES_PER_REFINEMENT,
@@ -39,6 +40,7 @@ from windrow.runtime.sums import sum_over_tasks
 END = "\n"
 BYTES_PER_PORTION = 2**21
 EVENTS_PER_PORTION = 4096
+EVENTS_IN_MEMORY = 250_000
 CELLS_PER_SLICE = 2**16
 
 _COUNTED = "bucket long, keys binary, counts binary"
@@ -125,30 +127,33 @@ def _measure(texts: pa.Array, mixer: Mixer) -> tuple[np.ndarray, np.ndarray]:
     """The number of bytes in each text, its end included, and the bits that they cost."""
     n_bytes, bits = byte_lengths(texts) + 1, np.zeros(len(texts))
     for some in portions(n_bytes, BYTES_PER_PORTION):
-        evidence = _evidence_in_stretches(texts[some], mixer)
-        for text in range(some.start, some.stop):
+        events = _events(texts[some], mixer.contexts.event_bytes)
+        per_text = np.split(events, np.cumsum(n_bytes[some])[:-1])
+        stretches = [_cut(own, BYTES_PER_REFINEMENT) for own in per_text]
+        evidence = _evidence(list(chain.from_iterable(stretches)), mixer)
+        for text, own in enumerate(stretches, some.start):
             refiner = Refiner(len(mixer.contexts.orders))
-            for _ in range(0, n_bytes[text], BYTES_PER_REFINEMENT):
-                refiner.read(next(evidence))
+            for stretch in islice(evidence, len(own)):
+                refiner.read(stretch)
             bits[text] = refiner.bits
     return n_bytes, bits
 
 
-def _evidence_in_stretches(texts: pa.Array, mixer: Mixer) -> Iterator[np.ndarray]:
-    """The evidence for each stretch of each text in turn, in bounded memory for any length."""
-    events, n_bytes = _events(texts, mixer.contexts.event_bytes), byte_lengths(texts) + 1
-    n_stretches = -(-n_bytes // BYTES_PER_REFINEMENT)
-    remaining = n_bytes[owners(n_stretches)] - BYTES_PER_REFINEMENT * ranges(0, n_stretches)
-    lengths = np.minimum(remaining, BYTES_PER_REFINEMENT)
-    starts = run_starts(lengths)
-    for part in portions(lengths, 2 * BYTES_PER_PORTION):
-        first = starts[part.start]
-        encoded = pc.dictionary_encode(events[first : first + lengths[part].sum()])
-        distinct, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        pieces = np.split(distinct, range(EVENTS_PER_PORTION, len(distinct), EVENTS_PER_PORTION))
-        evidence = np.concatenate([mixer.evidence(piece) for piece in pieces])
-        for stretch in np.split(index, starts[part][1:] - first):
-            yield evidence.take(stretch, axis=0)
+def _evidence(stretches: list[np.ndarray], mixer: Mixer) -> Iterator[np.ndarray]:
+    """The evidence for each stretch in turn. Text that hardly repeats is taken in smaller parts."""
+    encoded = pc.dictionary_encode(np.concatenate(stretches))
+    distinct, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    if len(distinct) > EVENTS_IN_MEMORY:
+        for part in _cut(stretches, max(1, len(stretches) * EVENTS_IN_MEMORY // len(distinct))):
+            yield from _evidence(part, mixer)
+        return
+    evidence = np.concatenate([mixer.evidence(some) for some in _cut(distinct, EVENTS_PER_PORTION)])
+    for stretch in np.split(index, np.cumsum(list(map(len, stretches)))[:-1]):
+        yield evidence.take(stretch, axis=0)
+
+
+def _cut(items: Sequence, size: int) -> list[Sequence]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def _train(spark: SparkSession, blocks: Blocks, contexts: Contexts) -> Mixer:
