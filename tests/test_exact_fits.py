@@ -2,9 +2,11 @@
 
 import subprocess
 import sys
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import brute
 from tests.support.brute import Network
@@ -12,7 +14,9 @@ from windrow.functions.encoding import slot_encodings
 from windrow.model.diagnostics import mean_loss, slopes
 from windrow.plans import fitting, models
 from windrow.plans.inputs import read_examples_and_model
+from windrow.runtime.sums import sum_by_key
 from windrow.settings import WindowSettings
+from windrow.training import shard_workers
 from windrow.training.shard_workers import average_over_shards
 
 
@@ -108,6 +112,24 @@ def test_a_shard_split_over_many_tasks_is_still_one_worker(spark, awkward_dir):
     np.testing.assert_allclose(waypoints[-1].model.state, networks[-1].flat(), atol=1e-12)
 
 
+def test_a_split_shard_returns_one_gradient_per_task_and_not_per_piece(
+    spark, small_dir, monkeypatch
+):
+    sizes = []
+
+    def recording(partials, *arguments):
+        sizes.append(sorted(len(row.vector) // 8 for row in partials.collect()))
+        return sum_by_key(partials, *arguments)
+
+    monkeypatch.setattr(shard_workers, "sum_by_key", recording)
+    examples, model = read_examples_and_model(spark, small_dir)
+    one_shard = replace(examples, spans=examples.spans.withColumn("shard", F.lit("all")))
+    average_over_shards(one_shard, model, rounds=1, steps=2, piece_size=50)
+    gradient, state = 1 + model.layers.size, 1 + model.state.size
+    others = [gradient] * (examples.n_tasks - 1)
+    assert sizes == [[*others, gradient], [*others, gradient + state]]
+
+
 def test_linear_baseline(spark, filled_dir, tmp_path):
     x, y = brute.examples(filled_dir).x, brute.examples(filled_dir).y
     with_ones = np.column_stack([x, np.ones(len(x))])
