@@ -29,7 +29,7 @@ def sample_labelled(
     return chosen.groupBy("doc_id", "label", "lot").agg(F.min(value).alias(value))
 
 
-def with_verdict(docs: DataFrame, log_odds: Column) -> DataFrame:
+def with_prediction(docs: DataFrame, log_odds: Column) -> DataFrame:
     """``docs`` with ``score``, the odds as a probability, and ``predicted``: 1 from a half on."""
     scored = docs.withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.labels import sample_labelled, usable_labels, with_verdict
+from windrow.llm.labels import sample_labelled, usable_labels, with_prediction
 from windrow.llm.text_statistics import NAMES, text_statistics
 from windrow.llm.words import per_text
 from windrow.runtime.arrow import to_matrix, to_vectors
@@ -68,7 +68,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     The score is the chance of being preferred to a document at the threshold. It depends on the
     whole text alone, null as empty, so repeated rows and null ids need no care. No shuffle.
     """
-    return with_verdict(docs, _merit(_statistics(), model.weights) - model.threshold)
+    return with_prediction(docs, _merit(_statistics(), model.weights) - model.threshold)
 
 
 def preference_pairs(good: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:

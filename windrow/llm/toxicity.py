@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from windrow.llm.arrays import StretchHasher, owners, portions, ranges, run_sums, scramble
 from windrow.llm.edit_distance import Strings
-from windrow.llm.labels import sample_labelled, with_verdict
+from windrow.llm.labels import sample_labelled, with_prediction
 from windrow.llm.words import Words, byte_lengths, per_text, text_or_empty
 from windrow.runtime.broadcast import Shared
 
@@ -88,7 +88,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def log_odds(texts: pa.Array) -> pa.Array:
         return pa.array(_Bags(texts).mean(table.value) + bias)
 
-    return with_verdict(docs, per_text(log_odds, "double"))
+    return with_prediction(docs, per_text(log_odds, "double"))
 
 
 def train(texts: pa.Array, labels: np.ndarray, seed: int) -> ToxicityModel:
