@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.components import FOREST_SCHEMA, Forest, count_links, smallest_in_component
-from windrow.llm.frames import number_rows, pin, unwrap, wrap
+from windrow.llm.frames import look_up, number_rows, pin, unwrap, wrap
 from windrow.runtime.arrow import to_matrix
-from windrow.runtime.partitioning import salted_join
 from windrow.runtime.sums import sum_over_tasks
 
 STRIP_ROWS = 512
@@ -67,7 +66,7 @@ def mark_similar_vectors(
     nodes = count_links(nodes.select("node", "digest", "copies", "component_id"), links)
     components = smallest_in_component(nodes, links, "component_id")
     members = pin(rows.drop("vector"))
-    linked = salted_join(members, components, ["digest"], [own_id])
+    linked = look_up(members, components, "digest")
     alone = members.where(F.isnull("digest")).select("row", F.lit(0), own_id)
     marked = linked.select("row", "n_links", "component_id").union(alone)
     marked = marked.withColumn("kept", own_id.eqNullSafe(F.col("component_id")))

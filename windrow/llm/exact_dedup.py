@@ -12,9 +12,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from windrow.llm.frames import pin, unwrap, wrap
+from windrow.llm.frames import look_up, pin, unwrap, wrap
 from windrow.llm.words import text_or_empty
-from windrow.runtime.partitioning import salted_join
 
 Keep = Literal["smallest", "largest"]
 ContentHash = Callable[[Column], Column]
@@ -63,7 +62,7 @@ def mark_exact_copies(
     if not collisions.isEmpty():
         rows, groups = _tell_apart(rows, collisions), _tell_apart(texts, collisions)
     members = pin(rows.select(F.col("row").dropFields("text").alias("row"), "hash"))
-    marked = salted_join(members, groups, ["hash"], ["row.doc_id"])
+    marked = look_up(members, groups, "hash")
     marked = marked.withColumn("kept", F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
     return unwrap(marked, "keep_id", "group_size", "kept")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windrow.runtime.partitioning import salted_join
 from windrow.runtime.scratch import Scratch
 
 
@@ -28,6 +29,14 @@ def pin(frame: DataFrame) -> DataFrame:
     return Scratch(frame.sparkSession).pin(frame)
 
 
+def look_up(pinned: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join a result of `pin` to ``table``, which has one row per ``key``.
+
+    A hot key is salted by its rows' places in their files, which differ even for equal rows.
+    """
+    return salted_join(pinned, table, [key], spread_by=["_metadata.row_index"])
+
+
 def number_rows(frame: DataFrame, *order: Column | str) -> DataFrame:
     """``frame`` with ``number``, which counts its rows from 0 in the given order.
 

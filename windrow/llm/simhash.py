@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from windrow.llm import packets
 from windrow.llm.arrays import owners, portions, ranges, run_starts, scramble
 from windrow.llm.components import FOREST_SCHEMA, Forest, smallest_in_component
-from windrow.llm.frames import pin, unwrap, wrap
+from windrow.llm.frames import look_up, pin, unwrap, wrap
 from windrow.llm.words import Words, byte_lengths, per_text, string_bytes
 from windrow.runtime.broadcast import Shared, broadcast_budget
-from windrow.runtime.partitioning import salted_join
 
 BITS = 64
 HASH_SEED = 42
@@ -64,7 +63,7 @@ def mark_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """
     rows = pin(wrap(docs, without="text", node=simhash(shingle_words), rank=F.col("doc_id")))
     components = _least_ranks(rows, max_distance).withColumnRenamed("rank", "component_id")
-    marked = salted_join(rows, components, ["node"], ["rank"])
+    marked = look_up(rows, components, "node")
     return unwrap(marked.withColumnRenamed("node", "fingerprint"), "fingerprint", "component_id")
 
 
