@@ -1,12 +1,19 @@
 """BPE encoding and decoding, against the tokenizers library."""
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm import corpus
-from windrow.llm.bpe import Vocabulary, decode_documents, encode_documents, vocabulary_path
+from windrow.llm.bpe import (
+    Vocabulary,
+    decode_documents,
+    encode_and_decode,
+    encode_documents,
+    vocabulary_path,
+)
 from windrow.runtime.arrow import local_frame
 
 TRICKY = (
@@ -41,6 +48,15 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, vocabulary, library
         assert row["decoded"] == (row["text"] or "")
 
 
+def test_one_pass_gives_the_same_ids_packed(spark, vocabulary, library):
+    docs = corpus.with_clashes(corpus.frame(spark, corpus.odd_documents()), "both", "decoded")
+    rows = corpus.collect(encode_and_decode(docs, vocabulary))
+    assert len(rows) == len(corpus.odd_documents())
+    for row in rows:
+        ids = np.frombuffer(row["packed_ids"], "<u4").tolist()
+        assert (ids, row["decoded"]) == (library.encode(row["text"] or "").ids, row["text"] or "")
+
+
 @settings(deadline=None, max_examples=300)
 @given(word=st.text("abe", max_size=40) | st.text("thinger", max_size=40))
 def test_the_heap_merges_in_the_order_of_the_library(vocabulary, library, word):
@@ -63,3 +79,4 @@ def test_another_kind_of_tokenizer_is_refused():
 def test_no_rows_give_no_rows(spark, vocabulary):
     encoded = encode_documents(corpus.frame(spark, []), vocabulary)
     assert decode_documents(encoded, vocabulary).collect() == []
+    assert encode_and_decode(corpus.frame(spark, []), vocabulary).collect() == []

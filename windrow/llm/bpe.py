@@ -15,15 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.arrays import portions
+from windrow.llm.frames import unwrap, wrap
+from windrow.llm.packets import to_binary
 from windrow.llm.words import per_text
 from windrow.runtime.arrow import to_lists
 from windrow.runtime.broadcast import Shared
 
-# How byte-level BPE cuts a text into pieces; no merge crosses the edge of a piece.
+# How byte-level BPE cuts a text into pieces; no merge crosses the edge of a piece. What counts as
+# a letter or a number follows the Unicode version of the regex package.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 400_000
 LONGEST_CACHED_PIECE = 64
@@ -114,7 +117,23 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def spell(token_ids: pa.Array) -> pa.Array:
         return _spell(token_ids, spellings)
 
-    return encoded.withColumn("decoded", F.make_valid_utf8(spell("token_ids").cast("string")))
+    return encoded.withColumn("decoded", _as_text(spell("token_ids")))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``docs`` with ``n_tokens``, ``packed_ids`` and what those ids decode to, ``decoded``.
+
+    It does `encode_documents` and `decode_documents` in one Python worker instead of two. The
+    ids are little-endian 32-bit integers, the form that training programs read from disk.
+    """
+    encoder = _Encoder(Shared(docs.sparkSession, vocabulary))
+    both = wrap(docs, both=per_text(encoder.round_trip, "struct<ids: binary, spelled: binary>"))
+    results = {
+        "n_tokens": (F.length("both.ids") / 4).cast("long"),
+        "packed_ids": F.col("both.ids"),
+        "decoded": _as_text(F.col("both.spelled")),
+    }
+    return unwrap(both.withColumns(results), *results)
 
 
 class _Encoder(dict[str, bytes]):
@@ -138,6 +157,13 @@ class _Encoder(dict[str, bytes]):
         lengths = np.array([len(ids) // 4 for ids in packed])
         return to_lists(np.frombuffer(b"".join(packed), "<i4"), lengths)
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        """For each text, its token ids as bytes and the bytes that they spell."""
+        ids = self.encode(texts)
+        packed = to_binary(ids.values.to_numpy(), pc.list_value_length(ids).to_numpy())
+        spelled = _spell(ids, self._vocabulary.value.spellings)
+        return pa.StructArray.from_arrays([packed, spelled], ["ids", "spelled"])
+
     def _parts(self, text: str) -> Iterator[bytes]:
         added = self._vocabulary.value.added_ids
         present = sorted((token for token in added if token in text), key=len, reverse=True)
@@ -163,6 +189,10 @@ def _spell(token_ids: pa.Array, spellings: pa.Array) -> pa.Array:
     return pa.concat_arrays(texts)
 
 
+def _as_text(spelled: Column) -> Column:
+    return F.make_valid_utf8(spelled.cast("string"))
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next from U+0100."""
     spare = map(chr, range(256, 512))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,11 +90,10 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Digests of each document's BPE token ids, and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load(bpe.vocabulary_path(folder))
-    encoded = bpe.encode_documents(on_all_cores(_texts(spark, sf_dir)), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    return bpe.encode_and_decode(on_all_cores(_texts(spark, sf_dir)), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_sha256_of_ids, "string")("token_ids").alias("ids_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -119,8 +115,3 @@ def _kept_sha256() -> Column:
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
-
-
-def _sha256_of_ids(token_ids: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
