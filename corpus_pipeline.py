@@ -2,21 +2,32 @@
 
 Each stage takes the session, what the stage before it kept and the data folder. Its result is
 written to the shared folder and read again, so a lost executor never repeats an earlier stage.
+
+Every stage reads whole texts of any length and takes a null text as empty. Other columns pass
+through with their nulls, whatever their names, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm import bpe, exact_dedup, mixing, quality, simhash
-from windrow.llm.frames import pin, unwrap, wrap
+from windrow.llm.frames import unwrap, wrap
 from windrow.llm.queries import in_fold, training_labels
 from windrow.llm.tables import on_all_cores, read_table
+from windrow.llm.words import text_or_empty
+from windrow.runtime.scratch import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality classifier, fitted to the labels table, rejects."""
+    """Drop the documents that a quality classifier, fitted to the labels table, rejects.
+
+    Equal texts are judged alike, whatever their ids. A document at the threshold stays, and so
+    do all documents if the labels lack either a good or a bad one.
+    """
     docs = on_all_cores(docs)
     labels = training_labels(spark, sf_dir, "quality", held_out=in_fold(1, of=3))
     model = quality.fit_quality(docs, labels)
@@ -25,25 +36,39 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the smallest id."""
+    """Of documents with the same text, keep the one with the smallest id.
+
+    A null id comes last. Of repeated rows, and of rows that tie on the id, exactly one stays.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of SimHash fingerprints, keep the document with the smallest id.
+
+    Texts without words form one group. Null ids and ties are treated as for exact copies.
+    """
     return simhash.drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources weigh 1, 2, 3 in turn."""
+    """Repeat and leave out documents until the sources weigh 1, 2, 3 in turn.
+
+    Copies keep their id. The null source comes last, and each of repeated rows is mixed alike.
+    """
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The BPE token ids of every row of the mix, in place of its text."""
+    """The BPE token ids of every row of the mix, and whether they decode to its text again.
+
+    Each row is encoded by itself. Its text gives way to ``n_tokens``, ``packed_ids`` and
+    ``lossless``; these, and ``decoded``, are the only names that do not pass through.
+    """
     vocabulary = bpe.Vocabulary.load(bpe.vocabulary_path())
-    encoded = bpe.encode_documents(on_all_cores(docs), vocabulary).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    encoded = bpe.encode_and_decode(on_all_cores(docs), vocabulary)
+    lossless = F.col("decoded") == text_or_empty()
+    return encoded.withColumn("lossless", lossless).drop("text", "decoded")
 
 
 STAGES = [
@@ -59,6 +84,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn, applied to the documents table of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
+    stored = nullcontext()
     for _, stage in filters:
-        docs = pin(stage(spark, docs, sf_dir))
+        # A stage's result is removed once the next one's is written.
+        with stored:
+            stored = Scratch(spark)
+            docs = stored.pin(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
