@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -66,7 +67,9 @@ def test_the_mix_repeats_some_documents_and_leaves_out_others(after):
 
 def test_the_tokens_spell_the_whole_mix(after):
     decode = Tokenizer.from_file(vocabulary_path()).decode
-    spelled = ((row["doc_id"], decode(row["token_ids"])) for row in after["tokenization"])
+    rows = after["tokenization"]
+    assert all(row["lossless"] and len(row["packed_ids"]) == 4 * row["n_tokens"] for row in rows)
+    spelled = ((row["doc_id"], decode(np.frombuffer(row["packed_ids"], "<u4"))) for row in rows)
     corpus.same_rows(spelled, ((row["doc_id"], row["text"] or "") for row in after["mixing"]))
 
 
