@@ -72,11 +72,12 @@ def test_fingerprints_have_sixteen_digits(spark, small_dir):
     assert found == {doc_id: f"{fingerprint(text):016x}" for doc_id, text in texts.items()}
 
 
-def test_a_later_copy_of_a_document_loses_every_line(spark, small_dir):
+def test_a_later_copy_of_a_document_loses_every_long_line(spark, small_dir):
     texts, seen = by_id(small_dir, "documents", "text"), set()
     for row in sorted(queries.repeated_lines(spark, small_dir).collect()):
         if texts[row.doc_id] in seen:
-            assert row.n_removed == row.n_lines <= row.n_links
+            long_lines = [line for line in texts[row.doc_id].split("\n") if len(line.strip()) >= 20]
+            assert row.n_removed == len(long_lines) and len(row.repeats) == row.n_lines
         if not row.n_removed:
             assert row.kept_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
         seen.add(texts.pop(row.doc_id))

@@ -31,12 +31,15 @@ REPEAT_FIELDS = {
 }
 
 
-def remove_repeated_lines(docs: DataFrame, rule: EditRule = EditRule()) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, rule: EditRule = EditRule(), shortest_removed: int = 20
+) -> DataFrame:
     """``docs`` with ``n_lines``, ``n_removed``, ``repeats`` and the ``text`` that is left.
 
     Lines end at a line feed and are compared without their outer white space, by characters.
     Lines that ``rule`` links, directly or through others, form a class. Its first line, by
-    ``doc_id`` and then ``line_no`` (from 0), stays and names the class; the others go. ``repeats``
+    ``doc_id`` and then ``line_no`` (from 0), stays and names the class. The others go, unless they
+    have fewer characters than ``shortest_removed``, as such lines repeat by chance. ``repeats``
     lists each line that has a link, with its class and the number of lines linked directly.
 
     Blank lines stay and are not counted. A null text counts as empty, and bytes that are not
@@ -52,12 +55,12 @@ def remove_repeated_lines(docs: DataFrame, rule: EditRule = EditRule()) -> DataF
     repeat = ", ".join(f"{name}: {kind}" for name, kind in REPEAT_FIELDS.items())
     results = f"text string, n_lines long, n_removed long, repeats array<struct<{repeat}>>"
     schema = blocks.schema(results)
-    repeats = _repeats(suspects, rule)
+    repeats = _repeats(suspects, rule, shortest_removed)
     cleaned = blocks.cogroup(repeats, lambda block, found: _Lines(block).without(found), schema)
     return unwrap(cleaned, *schema.names[1:])
 
 
-def _repeats(suspects: DataFrame, rule: EditRule) -> DataFrame:
+def _repeats(suspects: DataFrame, rule: EditRule, shortest_removed: int) -> DataFrame:
     """The place and the `REPEAT_FIELDS` of each line that has a link."""
     place = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "line_no", "serial")
     suspects = suspects.withColumns({"digest": F.unhex(F.md5("text")), "place": place})
@@ -67,14 +70,15 @@ def _repeats(suspects: DataFrame, rule: EditRule) -> DataFrame:
     links = pin(edit_join(distinct, rule))
     nodes = count_links(distinct.drop("text"), links).where("n_links > 0")
     classes = smallest_in_component(nodes, links, "first")
-    return salted_join(suspects.drop("text"), classes, ["digest"], ["block"]).select(
+    lines = suspects.withColumn("long", F.length("text") >= shortest_removed).drop("text")
+    return salted_join(lines, classes, ["digest"], ["block"]).select(
         "block",
         "serial",
         "line_no",
         F.col("first.doc_id").alias("class_doc_id"),
         F.col("first.line_no").alias("class_line_no"),
         "n_links",
-        (F.col("place") != F.col("first")).alias("removed"),
+        (F.col("long") & (F.col("place") != F.col("first"))).alias("removed"),
     )
 
 
