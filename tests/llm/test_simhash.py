@@ -53,8 +53,11 @@ def test_fingerprints_and_components_equal_brute_force(spark, expected):
     corpus.same_rows(actual, expected)
 
 
-def test_one_row_of_each_component_stays(spark, expected):
-    rows = corpus.collect(drop_near_copies(corpus.with_clashes(corpus.frame(spark, DOCUMENTS))))
+def test_one_row_of_each_component_stays_after_one_shuffle_of_the_texts(spark, configure, expected):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_copies(corpus.with_clashes(corpus.frame(spark, DOCUMENTS)))
+    assert "Exchange" not in corpus.plan_of(kept).split("LeftSemi")[0]
+    rows = corpus.collect(kept)
     firsts = {row for row, (doc_id, _, first) in zip(DOCUMENTS, expected) if doc_id == first}
     corpus.same_rows((tuple(row.values()) for row in rows), firsts)
 

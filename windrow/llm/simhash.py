@@ -77,7 +77,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     rank = F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64("text").alias("text_hash"))
     ranked = docs.select(simhash(shingle_words).alias("node"), rank.alias("rank"))
     winners = _least_ranks(ranked, max_distance).select("rank").distinct()
-    kept = wrap(docs, rank=rank).join(winners, "rank", "left_semi")
+    # With the very same type on both sides, the tie-break can reuse the shuffle of the join.
+    rows = wrap(docs, rank=rank.cast(winners.schema["rank"].dataType))
+    kept = rows.join(winners, "rank", "left_semi")
     tie_break = F.to_json(F.col("row").dropFields("text"))
     return unwrap(kept.groupBy("rank").agg(F.min_by("row", tie_break).alias("row")))
 
