@@ -94,7 +94,10 @@ class Blocks:
 
         if not totals:
             return self._rows.groupBy("block").applyInArrow(alone, schema)
-        answers = (each.withColumn("which", F.lit(n)) for n, each in enumerate(totals))
+        answers = (
+            each.select("block", "bucket", "totals", F.lit(n).alias("which"))
+            for n, each in enumerate(totals)
+        )
         return self.cogroup(reduce(DataFrame.union, answers), with_totals, schema)
 
     def totals(self, tally: Callable[..., Tally], *earlier: DataFrame) -> DataFrame:

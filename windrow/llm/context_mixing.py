@@ -16,26 +16,35 @@ from windrow.llm.arrays import GOLDEN
 
 # Added to the counts of zeros and of ones in every context.
 PRIOR = 0.3
+# The mixer's gate tells apart this many doublings of the longest context's count.
+CONFIDENCE_LEVELS = 9
 EVENTS_PER_UPDATE = 256
+EVENTS_PER_PORTION = 2048
 MIXER_RATE = 0.05
 BYTES_PER_REFINEMENT = 512
-REFINER_RATE = 0.02
-# Gradients of a normal text are well below this, and so move the refiner's weights but little.
+TRUST_RATE = 0.02
+BIAS_RATE = 0.3
+# Gradients of a normal text are well below this, and so move the refiner but little.
 REFINER_DAMPING = 100.0
 MAX_LOGIT = 16.0
+# Mixed log odds are whole multiples of this, and take one byte each.
+LOGIT_STEP = MAX_LOGIT / 127
 
 _BIT_SHIFTS = np.arange(7, -1, -1, dtype=np.uint64)
+# For each bit of each byte value: the bits up to and including it, behind a leading one.
+_PREFIXES = np.arange(256, 512)[:, None] >> np.arange(7, -1, -1)
 
 
 @dataclass(frozen=True)
 class Contexts:
     """One predictor for each order: the number of earlier bytes that its context holds.
 
-    The context of a bit also holds the earlier bits of its byte. It is hashed to a slot in the
-    predictor's own table of at most 2 ** ``table_bits`` slots.
+    The context of a bit also holds the earlier bits of its byte. A short one is hashed to a slot
+    in its predictor's table of at most 2 ** ``table_bits`` slots. The longest is hashed to a
+    bucket, which counts it exactly, so that predictor grows with the corpus.
     """
 
-    orders: tuple[int, ...] = (0, 1, 2, 3, 4)
+    orders: tuple[int, ...] = (0, 1, 2, 3, 4, 5)
     table_bits: int = 21
 
     def __post_init__(self) -> None:
@@ -47,6 +56,11 @@ class Contexts:
         """Bytes in an event."""
         return max(self.orders) + 1
 
+    @property
+    def short_orders(self) -> list[int]:
+        """All orders but the longest."""
+        return sorted(self.orders)[:-1]
+
     def n_slots(self, order: int) -> int:
         """Size of one predictor's table."""
         return 1 << min(self.table_bits, 8 * order + 10)
@@ -59,15 +73,18 @@ class Contexts:
         contexts >>= 65 - self.n_slots(order).bit_length()
         return contexts.view(np.int64)
 
+    def count_bits(self, events: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+        """The zeros and ones that ``events``, which occur ``counts`` times, add to each slot."""
+        table = np.zeros(2 * self.n_slots(order), np.int64)
+        for part in _in_portions(len(events)):
+            cells = 2 * self.slots(events[part], order) + _bits_of(events[part])
+            np.add.at(table, cells.ravel(), np.repeat(counts[part], 8))
+        return table.reshape(-1, 2)
+
     def initial_weights(self) -> np.ndarray:
         """A plain mean of the predictors, under every gate."""
         n_inputs = len(self.orders)
-        return np.full((8 * (n_inputs + 1), n_inputs), 1 / n_inputs, np.float32)
-
-
-def bits_of(events: np.ndarray) -> np.ndarray:
-    """The eight bits of each event's byte, highest first."""
-    return np.unpackbits(events.astype(np.uint8)[:, None], axis=1)
+        return np.full((8 * (n_inputs + CONFIDENCE_LEVELS), n_inputs), 1 / n_inputs, np.float32)
 
 
 def log_counts(counts: np.ndarray) -> np.ndarray:
@@ -75,80 +92,116 @@ def log_counts(counts: np.ndarray) -> np.ndarray:
     return np.log(counts + PRIOR).astype(np.float16)
 
 
-def learn_weights(
-    contexts: Contexts, tables: list[np.ndarray], events: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """The mixer's weights after one online pass over ``events``, which occur ``counts`` times.
-
-    Each event is taken out of the tables before it is predicted. Otherwise the mixer would learn
-    to trust a context that has seen nothing but this very event.
-    """
-    turns = np.ceil(counts / counts.mean()).astype(np.int64)
-    sequence = np.random.default_rng(0).permutation(np.repeat(np.arange(len(events)), turns))
-    weights = contexts.initial_weights()
-    energy = np.full_like(weights, 1e-6)
-    for start in range(0, len(sequence), EVENTS_PER_UPDATE):
-        chosen = sequence[start : start + EVENTS_PER_UPDATE]
-        bits, inputs = bits_of(events[chosen]), []
-        for order, table in zip(contexts.orders, tables):
-            slots = contexts.slots(events[chosen], order)
-            seen = np.rint(np.exp(table[slots, bits], dtype=np.float32) - PRIOR)
-            inputs.append(log_counts(np.maximum(seen - 1, 0)) - table[slots, 1 - bits])
-        inputs = np.stack(inputs, axis=2, dtype=np.float32)
-        gates = _gates(inputs)
-        logits = np.einsum("ebi,ebi->eb", inputs, weights[gates]).clip(-MAX_LOGIT, MAX_LOGIT)
-        errors = (counts[chosen] / turns[chosen])[:, None] / (1 + np.exp(logits))
-        terms = (errors[:, :, None] * inputs).reshape(gates.size, -1).T
-        gradient = np.column_stack([np.bincount(gates.ravel(), t, len(weights)) for t in terms])
-        energy += np.square(gradient)
-        weights += MIXER_RATE * gradient / np.sqrt(energy)
-    return weights
-
-
 class Mixer:
-    """Counted tables and learned weights, ready to measure texts."""
+    """The predictors for some of the longest contexts, and their mix by gated weights.
 
-    def __init__(self, contexts: Contexts, tables: list[np.ndarray], weights: np.ndarray) -> None:
-        self.contexts = contexts
-        self._log_odds = [table[:, 1] - table[:, 0] for table in tables]
-        self._weights = weights.astype(np.float32)
+    ``events`` are sorted and distinct, and are all that training met in those contexts, ``counts``
+    times each. ``tables`` has the `log_counts` of the short orders over the whole corpus.
+    """
 
-    def evidence(self, events: np.ndarray) -> np.ndarray:
-        """For each bit of each event, its log odds by each predictor and, last, by their mix."""
-        evidence = np.empty((len(events), 8, len(self._log_odds) + 1), np.float32)
-        inputs, signs = evidence[:, :, :-1], 2 * bits_of(events).astype(np.float32) - 1
-        for n, (order, log_odds) in enumerate(zip(self.contexts.orders, self._log_odds)):
-            inputs[:, :, n] = log_odds.take(self.contexts.slots(events, order)) * signs
-        weights = self._weights.take(_gates(inputs), axis=0)
-        evidence[:, :, -1] = np.einsum("ebi,ebi->eb", inputs, weights)
-        return evidence.reshape(len(events), -1)
+    def __init__(
+        self, contexts: Contexts, tables: list[np.ndarray], events: np.ndarray, counts: np.ndarray
+    ) -> None:
+        self._contexts, self._tables = contexts, tables
+        self._events, self._counts = events[counts > 0], counts[counts > 0]
+        self._counted_before = np.concatenate([[0], np.cumsum(self._counts)])
+
+    def learn_weights(self) -> np.ndarray:
+        """The weights after one online pass over the events.
+
+        Each event is taken out of the counts before it is predicted. Otherwise the mixer would
+        learn to trust a context that has seen nothing but this very event.
+        """
+        turns = np.ceil(self._counts / self._counts.mean()).astype(np.int64)
+        sequence = np.random.default_rng(0).permutation(np.repeat(np.arange(len(turns)), turns))
+        weights = self._contexts.initial_weights()
+        energy = np.full_like(weights, 1e-6)
+        for part in _in_portions(len(sequence), EVENTS_PER_UPDATE):
+            chosen = sequence[part]
+            inputs, gates = self._predict(self._events[chosen], taken_out=1)
+            per_turn = self._counts[chosen] / turns[chosen]
+            errors = per_turn[:, None] / (1 + np.exp(_mix(inputs, weights[gates])))
+            terms = (errors[:, :, None] * inputs).reshape(gates.size, -1).T
+            gradient = np.column_stack([np.bincount(gates.ravel(), t, len(weights)) for t in terms])
+            energy += np.square(gradient)
+            weights += MIXER_RATE * gradient / np.sqrt(energy)
+        return weights
+
+    def log_odds(self, events: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The mixed log odds of each bit of each event, in units of `LOGIT_STEP`."""
+        mixed = np.empty((len(events), 8), np.int8)
+        for part in _in_portions(len(events)):
+            inputs, gates = self._predict(events[part], taken_out=0)
+            mixed[part] = np.rint(_mix(inputs, weights[gates]) / LOGIT_STEP)
+        return mixed
+
+    def _predict(self, events: np.ndarray, taken_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each bit of each event, its log odds by each predictor, and its gate.
+
+        The gate goes by the bit's place, by how many short contexts were seen and by how often
+        the longest one was.
+        """
+        counts = np.stack([*self._short_counts(events), self._longest_counts(events)], axis=-1)
+        zeros, ones, is_one = counts[:, :, 0], counts[:, :, 1], _bits_of(events)[:, :, None]
+        same = np.maximum(np.where(is_one, ones, zeros) - taken_out, 0)
+        other = np.where(is_one, zeros, ones)
+        seen = same + other
+        confidence = np.minimum(np.frexp(seen[:, :, -1])[1], CONFIDENCE_LEVELS)
+        gates = 8 * (np.count_nonzero(seen[:, :, :-1], axis=2) + confidence) + np.arange(8)
+        return np.log(same + PRIOR) - np.log(other + PRIOR), gates
+
+    def _short_counts(self, events: np.ndarray) -> list[np.ndarray]:
+        slots = (self._contexts.slots(events, order) for order in self._contexts.short_orders)
+        logs = (table.take(own, axis=0) for table, own in zip(self._tables, slots))
+        return [np.rint(np.exp(values, dtype=np.float32) - PRIOR) for values in logs]
+
+    def _longest_counts(self, events: np.ndarray) -> np.ndarray:
+        """In sorted order, the events of a bit's context form a run: first zeros, then ones."""
+        firsts = events[:, None] >> _BIT_SHIFTS + 1 << _BIT_SHIFTS + 1
+        edges = firsts[:, :, None] + (np.arange(3, dtype=np.uint64) << _BIT_SHIFTS[:, None])
+        before = self._counted_before[np.searchsorted(self._events, edges)]
+        return np.diff(before).astype(np.float32)
 
 
 class Refiner:
     """The last stage, which adapts to one text while it reads it, and adds up its ``bits``.
 
-    It mixes the evidence once more, with weights for each bit of a byte. They start by passing
-    on the mixer's prediction, and learn from each stretch of the text after predicting it.
+    It scales the mixer's log odds by its trust in them, and adds a bias for the earlier bits of
+    the byte. It starts by changing nothing, and learns from each stretch after predicting it.
     """
 
-    def __init__(self, n_predictors: int) -> None:
+    def __init__(self) -> None:
         self.bits = 0.0
-        self._own_bit = np.repeat(np.eye(8, dtype=np.float32), n_predictors + 1, axis=0)
-        self._weights = np.zeros_like(self._own_bit)
-        self._weights[n_predictors :: n_predictors + 1] = self._own_bit[:: n_predictors + 1]
-
-    def read(self, evidence: np.ndarray) -> None:
-        """Predict the next stretch of the text from its `Mixer.evidence`, then learn from it."""
-        odds_against = np.exp(-(evidence @ self._weights).clip(-MAX_LOGIT, MAX_LOGIT))
+        self._trust = 1.0
+        self._biases = np.zeros((256, 2), np.float32)
+
+    def read(self, content: np.ndarray, log_odds: np.ndarray) -> None:
+        """Predict the next bytes of the text from their `Mixer.log_odds`, then learn from them."""
+        prefixes = _PREFIXES.take(content, axis=0).ravel()
+        mixed = log_odds.ravel() * np.float32(LOGIT_STEP)
+        logits = mixed * self._trust + self._biases.take(prefixes)
+        odds_against = np.exp(-logits.clip(-MAX_LOGIT, MAX_LOGIT))
         surprise = 1 + odds_against
         self.bits += float(np.log(surprise).sum()) / math.log(2)
-        gradient = evidence.T @ (odds_against / surprise) * self._own_bit
-        self._weights += REFINER_RATE * gradient / (np.abs(gradient) + REFINER_DAMPING)
+
+        errors = odds_against / surprise
+        pulls = np.bincount(prefixes, errors, self._biases.size).reshape(-1, 2)
+        self._trust += TRUST_RATE * _damped(float(errors @ mixed))
+        self._biases += BIAS_RATE * _damped(pulls - pulls[:, ::-1])
+
+
+def _bits_of(events: np.ndarray) -> np.ndarray:
+    """The eight bits of each event's byte, highest first."""
+    return np.unpackbits(events.astype(np.uint8)[:, None], axis=1)
+
+
+def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.einsum("ebi,ebi->eb", inputs, weights).clip(-MAX_LOGIT, MAX_LOGIT)
+
+
+def _damped(gradient: np.ndarray | float) -> np.ndarray | float:
+    return gradient / (abs(gradient) + REFINER_DAMPING)
 
 
-def _gates(inputs: np.ndarray) -> np.ndarray:
-    """The weight set for each bit: by its place in the byte and how many predictors take a side."""
-    gates = np.tile(np.arange(8, dtype=np.uint8), (len(inputs), 1))
-    for predictor in range(inputs.shape[2]):
-        gates += (inputs[:, :, predictor] != 0) * np.uint8(8)
-    return gates
+def _in_portions(count: int, size: int = EVENTS_PER_PORTION) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]

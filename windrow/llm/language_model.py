@@ -1,35 +1,27 @@
 """Scoring documents with a context-mixing model and a unigram baseline, both from the corpus.
 
-Every training text is counted. Blocks reduce their bytes to distinct events before the shuffle,
-and buckets of events then fill the predictors' tables and each train the mixer online; the
-buckets' weights are averaged. Word counts stay distributed, however large the vocabulary.
+Every training text is counted. Blocks reduce their bytes to distinct events and send each to the
+bucket of its longest context. Buckets hold those counts, however many there are; only the tables
+of the short contexts and the mixer's weights are broadcast. A bucket predicts each of its events
+once and answers every block that has it. Word counts stay distributed in the same way.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm import packets
 from windrow.llm.arrays import portions, ranges, run_starts, run_sums, scramble
 from windrow.llm.blocks import Blocks, Tally
-from windrow.llm.context_mixing import (
-    BYTES_PER_REFINEMENT,
-    Contexts,
-    Mixer,
-    Refiner,
-    bits_of,
-    learn_weights,
-    log_counts,
-)
+from windrow.llm.context_mixing import BYTES_PER_REFINEMENT, Contexts, Mixer, Refiner, log_counts
 from windrow.llm.frames import unwrap, wrap
 from windrow.llm.words import Words, byte_lengths, hash_128, string_bytes, text_or_empty
 from windrow.runtime.broadcast import Shared
@@ -39,8 +31,8 @@ from windrow.runtime.sums import sum_over_tasks
 # Ends every text. It is white space, so no word holds it.
 END = "\n"
 BYTES_PER_PORTION = 2**21
-EVENTS_PER_PORTION = 4096
-EVENTS_IN_MEMORY = 250_000
+BUCKETS_PER_TASK = 4
+EVENTS_PER_LEARNER = 150_000
 CELLS_PER_SLICE = 2**16
 
 _COUNTED = "bucket long, keys binary, counts binary"
@@ -62,16 +54,17 @@ def score_documents(docs: DataFrame, train: Column, contexts: Contexts = Context
     model adapts to within a text is forgotten after it, so equal texts score alike. Repeated
     rows all count. Without training rows each bit has even odds, and no rows give no rows.
     """
-    spark, train = docs.sparkSession, F.coalesce(train, F.lit(False))
+    train = F.coalesce(train, F.lit(False))
     blocks = Blocks(wrap(docs, without="text", text=text_or_empty(), train=train))
     token_totals = blocks.totals(lambda block: _Tokens(block).tally)
     sums = token_totals.agg(F.sum("corpus_count"), F.sum("corpus_keys")).first()
     n_tokens, n_distinct = (value or 0 for value in sums)
-    mixer = Shared(spark, _train(spark, blocks, contexts))
+    predictions, n_buckets = _predictions(blocks, contexts), blocks.n_buckets
 
-    def score(block: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
+    def score(block: pa.RecordBatch, totals: np.ndarray, predicted: np.ndarray) -> pa.Table:
         tokens = _Tokens(block)
-        n_bytes, bits = _measure(tokens.words.joined(), mixer.value)
+        events = _Events(tokens.words, contexts, n_buckets)
+        n_bytes, bits = events.n_bytes, events.bits(predicted)
         return pa.table(
             {
                 "row": block["row"],
@@ -83,7 +76,7 @@ def score_documents(docs: DataFrame, train: Column, contexts: Contexts = Context
         )
 
     schema = blocks.schema(_RESULTS)
-    return unwrap(blocks.apply(score, schema, token_totals), *schema.names[1:])
+    return unwrap(blocks.apply(score, schema, token_totals, predictions), *schema.names[1:])
 
 
 class _Tokens:
@@ -113,102 +106,120 @@ class _Tokens:
         }
 
 
-def _events(texts: pa.Array, width: int) -> np.ndarray:
-    """The event of each byte and of the end of each text. Before a text lie only end marks."""
-    padded = pc.binary_join_element_wise(END * 7, texts, END, "")
-    content, lengths = string_bytes(padded), byte_lengths(padded)
-    eight_bytes = np.ndarray(len(content) - 7, ">u8", content, strides=1)
-    events = eight_bytes.astype(np.uint64)
-    events &= 256**width - 1
-    return np.delete(events, ranges(np.cumsum(lengths)[:-1] - 7, np.full(len(texts) - 1, 7)))
-
-
-def _measure(texts: pa.Array, mixer: Mixer) -> tuple[np.ndarray, np.ndarray]:
-    """The number of bytes in each text, its end included, and the bits that they cost."""
-    n_bytes, bits = byte_lengths(texts) + 1, np.zeros(len(texts))
-    for some in portions(n_bytes, BYTES_PER_PORTION):
-        events = _events(texts[some], mixer.contexts.event_bytes)
-        per_text = np.split(events, np.cumsum(n_bytes[some])[:-1])
-        stretches = [_cut(own, BYTES_PER_REFINEMENT) for own in per_text]
-        evidence = _evidence(list(chain.from_iterable(stretches)), mixer)
-        for text, own in enumerate(stretches, some.start):
-            refiner = Refiner(len(mixer.contexts.orders))
-            for stretch in islice(evidence, len(own)):
-                refiner.read(stretch)
-            bits[text] = refiner.bits
-    return n_bytes, bits
-
-
-def _evidence(stretches: list[np.ndarray], mixer: Mixer) -> Iterator[np.ndarray]:
-    """The evidence for each stretch in turn. Text that hardly repeats is taken in smaller parts."""
-    encoded = pc.dictionary_encode(np.concatenate(stretches))
-    distinct, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    if len(distinct) > EVENTS_IN_MEMORY:
-        for part in _cut(stretches, max(1, len(stretches) * EVENTS_IN_MEMORY // len(distinct))):
-            yield from _evidence(part, mixer)
-        return
-    evidence = np.concatenate([mixer.evidence(some) for some in _cut(distinct, EVENTS_PER_PORTION)])
-    for stretch in np.split(index, np.cumsum(list(map(len, stretches)))[:-1]):
-        yield evidence.take(stretch, axis=0)
-
-
-def _cut(items: Sequence, size: int) -> list[Sequence]:
-    return [items[start : start + size] for start in range(0, len(items), size)]
-
-
-def _train(spark: SparkSession, blocks: Blocks, contexts: Contexts) -> Mixer:
-    count = partial(_count_events, contexts=contexts, n_buckets=blocks.n_buckets)
-    counted = blocks.apply(count, _COUNTED)
-    with Scratch(spark) as scratch:
-        events = scratch.pin(counted.groupBy("bucket").applyInArrow(_add_up, _COUNTED))
-        tables = _fill_tables(events, contexts)
-        with Shared(spark, tables) as shared:
-            return Mixer(contexts, tables, _mean_weights(events, contexts, shared))
-
-
-def _count_events(block: pa.RecordBatch, contexts: Contexts, n_buckets: int) -> pa.Table:
-    texts = Words.of(pc.ascii_lower(block["text"].filter(block["train"]))).joined()
-    events, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for some in portions(byte_lengths(texts) + 1, BYTES_PER_PORTION):
-        found = np.unique_counts(_events(texts[some], contexts.event_bytes))
-        events.append(found.values)
-        counts.append(found.counts)
-    tally = Tally(np.concatenate(events), np.concatenate(counts))
-    buckets = packets.bucket_of(scramble(tally.keys[:, 0]), n_buckets)
-    return packets.pack(buckets, keys=tally.keys, counts=tally.counts)
+class _Events:
+    """The event of each byte of a block's texts, end marks included. Those also precede a text."""
+
+    def __init__(self, words: Words, contexts: Contexts, n_buckets: int) -> None:
+        padded = pc.binary_join_element_wise(END * 7, words.joined(), END, "")
+        content, lengths = string_bytes(padded), byte_lengths(padded)
+        eight_bytes = np.ndarray(len(content) - 7, ">u8", content, strides=1)
+        in_text = np.ones(len(eight_bytes), bool)
+        in_text[ranges(np.cumsum(lengths)[:-1] - 7, np.full(len(lengths) - 1, 7))] = False
+        encoded = []
+        for start in range(0, len(in_text), BYTES_PER_PORTION):
+            part = slice(start, start + BYTES_PER_PORTION)
+            events = eight_bytes[part].astype(np.uint64) & 256**contexts.event_bytes - 1
+            encoded.append(pc.dictionary_encode(events[in_text[part]]))
+        tally = Tally(np.concatenate([part.dictionary for part in encoded]))
+        places = np.split(tally.index, np.cumsum([len(part.dictionary) for part in encoded]))
+        indexes = (own.astype(np.int32).take(part.indices) for own, part in zip(places, encoded))
+
+        self.n_bytes = lengths - 7
+        self._distinct, self._index = tally.keys[:, 0], np.concatenate(list(indexes))
+        self._buckets = packets.bucket_of(scramble(self._distinct >> 8), n_buckets)
+
+    def counted(self, train: np.ndarray) -> pa.Table:
+        """Packets of all distinct events, with their counts in the texts that ``train`` marks."""
+        taught = self._index[np.repeat(train, self.n_bytes)]
+        counts = np.bincount(taught, minlength=len(self._distinct))
+        return packets.pack(self._buckets, keys=self._distinct, counts=counts)
+
+    def bits(self, predicted: np.ndarray) -> np.ndarray:
+        """What each text costs, given the answers to the packets of `counted`."""
+        log_odds = np.empty((len(predicted), 8), np.int8)
+        log_odds[np.argsort(self._buckets, kind="stable")] = predicted.view(np.int8).reshape(-1, 8)
+        last_bytes, bits = self._distinct.astype(np.uint8), []
+        for text in np.split(self._index, np.cumsum(self.n_bytes)[:-1]):
+            refiner = Refiner()
+            for start in range(0, len(text), BYTES_PER_REFINEMENT):
+                stretch = text[start : start + BYTES_PER_REFINEMENT]
+                refiner.read(last_bytes.take(stretch), log_odds.take(stretch, axis=0))
+            bits.append(refiner.bits)
+        return np.array(bits)
+
+
+def _predictions(blocks: Blocks, contexts: Contexts) -> DataFrame:
+    """For each event of each block, the log odds of its bits, as the eight bytes of a total."""
+    asked = _counted_events(blocks, contexts)
+    tables, weights = _train(asked, contexts)
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        tally = Tally(*_opened(bucket))
+        events = tally.keys[:, 0]
+        log_odds = Mixer(contexts, tables.value, events, tally.counts).log_odds(events, weights)
+        totals = packets.to_binary(log_odds[tally.index], byte_lengths(bucket["keys"]) // 8)
+        return bucket.select(["block", "bucket"]).append_column("totals", totals)
+
+    return asked.groupBy("bucket").applyInArrow(answer, "block long, bucket long, totals binary")
+
+
+def _counted_events(blocks: Blocks, contexts: Contexts) -> DataFrame:
+    """The packets of all blocks, stored by bucket: training and prediction share one shuffle."""
+    events_of = partial(_Events, contexts=contexts, n_buckets=blocks.n_buckets)
+
+    def ask(block: pa.RecordBatch) -> pa.Table:
+        events = events_of(Words.of(pc.ascii_lower(block["text"])))
+        counted = events.counted(block["train"].to_numpy(zero_copy_only=False))
+        return counted.append_column("block", pa.repeat(block["block"][0], len(counted)))
+
+    asked = blocks.apply(ask, f"{_COUNTED}, block long")
+    spark = asked.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, blocks.n_buckets // BUCKETS_PER_TASK)
+    n_tasks = min(n_tasks, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    by_bucket = asked.repartition(n_tasks, "bucket")
+    return Scratch(spark).pin_bucketed(by_bucket, ["bucket"], n_tasks, compression="zstd")
+
+
+def _train(asked: DataFrame, contexts: Contexts) -> tuple[Shared[list[np.ndarray]], np.ndarray]:
+    """The tables of the short contexts, and the mixer's weights.
+
+    Buckets are dealt to learners of about `EVENTS_PER_LEARNER` distinct events, so that a learner
+    takes as many steps in a large corpus as in a small one.
+    """
+    with Scratch(asked.sparkSession) as scratch:
+        events = scratch.pin(asked.groupBy("bucket").applyInArrow(_add_up, _COUNTED))
+        n_events = events.agg(F.sum(F.length("keys") / 8)).first()[0] or 1
+        n_learners = math.ceil(n_events / EVENTS_PER_LEARNER)
+        events = events.repartitionById(n_learners, F.col("bucket").cast("int"))
+        tables = Shared(asked.sparkSession, _fill_tables(events, contexts))
+        return tables, _mean_weights(events, n_learners, contexts, tables)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The packets of one bucket as a single one, in which each key occurs once."""
-    tally = Tally(np.empty(0, np.uint64))
+    """Packets as a single one, in which each key that has a count occurs once."""
+    tally, bucket = Tally(np.empty(0, np.uint64)), 0
     for batch in batches:
         bucket = batch["bucket"][0].as_py()
         for some in portions(byte_lengths(batch["keys"]), BYTES_PER_PORTION):
             keys, counts = _opened(batch[some])
+            keys, counts = keys[counts > 0], counts[counts > 0]
             tally = Tally(np.append(tally.keys, keys), np.append(tally.counts, counts))
     buckets = np.full(len(tally.keys), bucket)
     yield from packets.pack(buckets, keys=tally.keys, counts=tally.counts).to_batches()
 
 
-def _opened(counted: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _opened(counted: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return packets.unpack(counted["keys"], np.uint64), packets.unpack(counted["counts"], np.int64)
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return (_opened(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
-
-
 def _fill_tables(events: DataFrame, contexts: Contexts) -> list[np.ndarray]:
-    """For each predictor, the log counts of zeros and ones in each slot. Their size is fixed."""
-    sizes = np.array([2 * contexts.n_slots(order) for order in contexts.orders])
+    """For each short order, the log counts of zeros and ones in each slot. Their size is fixed."""
+    sizes = np.array([2 * contexts.n_slots(order) for order in contexts.short_orders], np.int64)
 
     def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for order, first, size in zip(contexts.orders, run_starts(sizes), sizes):
-                table = np.zeros(size, np.int64)
-                for some, counts in _buckets([batch]):
-                    cells = 2 * contexts.slots(some, order) + bits_of(some)
-                    np.add.at(table, cells.ravel(), np.repeat(counts, 8))
+            for order, first in zip(contexts.short_orders, run_starts(sizes)):
+                table = contexts.count_bits(*_opened(batch), order).ravel()
                 used = np.flatnonzero(table)
                 slices = (first + used) // CELLS_PER_SLICE
                 packed = packets.pack(slices, keys=first + used, counts=table[used])
@@ -230,14 +241,15 @@ def _fill_tables(events: DataFrame, contexts: Contexts) -> list[np.ndarray]:
 
 
 def _mean_weights(
-    events: DataFrame, contexts: Contexts, tables: Shared[list[np.ndarray]]
+    events: DataFrame, n_learners: int, contexts: Contexts, tables: Shared[list[np.ndarray]]
 ) -> np.ndarray:
-    """The mean of the weights that the buckets learn, each by its share of the training bytes."""
+    """The mean of the weights that the tasks learn, each by its share of the training bytes."""
     initial = contexts.initial_weights()
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for some, counts in _buckets(batches):
-            yield np.append(learn_weights(contexts, tables.value, some, counts), 1) * counts.sum()
+        for own, counts in map(_opened, filter(len, _add_up(batches))):
+            weights = Mixer(contexts, tables.value, own, counts).learn_weights()
+            yield np.append(weights, 1) * counts.sum()
 
-    sums = sum_over_tasks(events, learn, initial.size + 1, events.rdd.getNumPartitions())
-    return sums[:-1].reshape(initial.shape) / sums[-1] if sums[-1] else initial
+    sums = sum_over_tasks(events, learn, initial.size + 1, n_learners)
+    return (sums[:-1] / sums[-1]).astype(np.float32).reshape(initial.shape) if sums[-1] else initial
