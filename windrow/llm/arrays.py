@@ -61,6 +61,36 @@ def distinct_rows(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[order[is_first]], index
 
 
+class PerfectHash:
+    """The 64-bit ``values`` of distinct ``keys``, for looking up these very keys in bulk.
+
+    A key that has a slot to itself is found in one step. Shared slots hold `SHARED`, which no
+    value may equal, and their keys move on to a smaller table under another hash.
+    """
+
+    SHARED = np.iinfo(np.int64).min
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self._bits = (3 * len(keys) + 4096).bit_length()
+        hashes = scramble(keys)
+        slots = self._slots(hashes)
+        self._table = np.empty(2**self._bits, np.int64)
+        self._table[slots] = values
+        self._table[slots[self._table[slots] != values]] = self.SHARED
+        shared = self._table[slots] == self.SHARED
+        self._rest = PerfectHash(hashes[shared], values[shared]) if shared.any() else None
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        hashes = scramble(keys)
+        values = self._table.take(self._slots(hashes))
+        if len(shared := np.flatnonzero(values == self.SHARED)):
+            values[shared] = self._rest[hashes[shared]]
+        return values
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits).view(np.int64)
+
+
 class StretchHasher:
     """Polynomial hashes of any stretches of one sequence, each in constant time."""
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm import packets
-from windrow.llm.arrays import portions, ranges, run_starts, run_sums, scramble
+from windrow.llm.arrays import PerfectHash, portions, ranges, run_starts, run_sums, scramble
 from windrow.llm.blocks import Blocks, Tally
 from windrow.llm.context_mixing import BYTES_PER_REFINEMENT, Contexts, Mixer, Refiner, log_counts
 from windrow.llm.frames import unwrap, wrap
@@ -30,7 +31,8 @@ from windrow.runtime.sums import sum_over_tasks
 
 # Ends every text. It is white space, so no word holds it.
 END = "\n"
-BYTES_PER_PORTION = 2**21
+BYTES_PER_PORTION = 2**15
+KEY_BYTES_PER_MERGE = 2**22
 BUCKETS_PER_TASK = 4
 EVENTS_PER_LEARNER = 150_000
 CELLS_PER_SLICE = 2**16
@@ -110,43 +112,53 @@ class _Events:
     """The event of each byte of a block's texts, end marks included. Those also precede a text."""
 
     def __init__(self, words: Words, contexts: Contexts, n_buckets: int) -> None:
-        padded = pc.binary_join_element_wise(END * 7, words.joined(), END, "")
-        content, lengths = string_bytes(padded), byte_lengths(padded)
-        eight_bytes = np.ndarray(len(content) - 7, ">u8", content, strides=1)
-        in_text = np.ones(len(eight_bytes), bool)
-        in_text[ranges(np.cumsum(lengths)[:-1] - 7, np.full(len(lengths) - 1, 7))] = False
-        encoded = []
-        for start in range(0, len(in_text), BYTES_PER_PORTION):
-            part = slice(start, start + BYTES_PER_PORTION)
-            events = eight_bytes[part].astype(np.uint64) & 256**contexts.event_bytes - 1
-            encoded.append(pc.dictionary_encode(events[in_text[part]]))
-        tally = Tally(np.concatenate([part.dictionary for part in encoded]))
-        places = np.split(tally.index, np.cumsum([len(part.dictionary) for part in encoded]))
-        indexes = (own.astype(np.int32).take(part.indices) for own, part in zip(places, encoded))
-
-        self.n_bytes = lengths - 7
-        self._distinct, self._index = tally.keys[:, 0], np.concatenate(list(indexes))
-        self._buckets = packets.bucket_of(scramble(self._distinct >> 8), n_buckets)
+        self._texts, self._n_buckets = words.joined(), n_buckets
+        self._mask = 256**contexts.event_bytes - 1
+        self.n_bytes = byte_lengths(self._texts) + 1
 
     def counted(self, train: np.ndarray) -> pa.Table:
         """Packets of all distinct events, with their counts in the texts that ``train`` marks."""
-        taught = self._index[np.repeat(train, self.n_bytes)]
-        counts = np.bincount(taught, minlength=len(self._distinct))
-        return packets.pack(self._buckets, keys=self._distinct, counts=counts)
+        taught, counts = self._distinct(self._texts.filter(train))
+        others, _ = self._distinct(self._texts.filter(~train))
+        tally = Tally(np.append(taught, others), np.pad(counts, (0, len(others))))
+        return packets.pack(self._buckets(tally.keys[:, 0]), keys=tally.keys, counts=tally.counts)
 
     def bits(self, predicted: np.ndarray) -> np.ndarray:
         """What each text costs, given the answers to the packets of `counted`."""
-        log_odds = np.empty((len(predicted), 8), np.int8)
-        log_odds[np.argsort(self._buckets, kind="stable")] = predicted.view(np.int8).reshape(-1, 8)
-        last_bytes, bits = self._distinct.astype(np.uint8), []
-        for text in np.split(self._index, np.cumsum(self.n_bytes)[:-1]):
-            refiner = Refiner()
-            for start in range(0, len(text), BYTES_PER_REFINEMENT):
-                stretch = text[start : start + BYTES_PER_REFINEMENT]
-                refiner.read(last_bytes.take(stretch), log_odds.take(stretch, axis=0))
-            bits.append(refiner.bits)
+        distinct, _ = self._distinct(self._texts)
+        asked = distinct[np.argsort(self._buckets(distinct), kind="stable")]
+        answers, bits = PerfectHash(asked, predicted), []
+        for some in portions(self.n_bytes, BYTES_PER_PORTION):
+            events = self._of(self._texts[some])
+            content, log_odds = events.astype(np.uint8), answers[events].view((np.int8, 8))
+            for first, end in pairwise([0, *np.cumsum(self.n_bytes[some]).tolist()]):
+                refiner = Refiner()
+                for start in range(first, end, BYTES_PER_REFINEMENT):
+                    stretch = slice(start, min(start + BYTES_PER_REFINEMENT, end))
+                    refiner.read(content[stretch], log_odds[stretch])
+                bits.append(refiner.bits)
         return np.array(bits)
 
+    def _of(self, texts: pa.Array) -> np.ndarray:
+        padded = pc.binary_join_element_wise(END * 7, texts, END, "")
+        content, lengths = string_bytes(padded), byte_lengths(padded)
+        events = np.ndarray(len(content) - 7, ">u8", content, strides=1).astype(np.uint64)
+        events &= self._mask
+        return np.delete(events, ranges(np.cumsum(lengths)[:-1] - 7, np.full(len(texts) - 1, 7)))
+
+    def _distinct(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct events of ``texts``, sorted, and their counts. One array holds them all."""
+        sizes = byte_lengths(texts) + 1
+        events, starts = np.empty(sizes.sum(), np.uint64), run_starts(sizes)
+        for some in portions(sizes, BYTES_PER_PORTION):
+            events[starts[some.start] :][: sizes[some].sum()] = self._of(texts[some])
+        events.sort()
+        firsts = np.flatnonzero(np.append(True, events[1:] != events[:-1])[: len(events)])
+        return events[firsts], np.diff(firsts, append=len(events))
+
+    def _buckets(self, events: np.ndarray) -> np.ndarray:
+        return packets.bucket_of(scramble(events >> 8), self._n_buckets)
+
 
 def _predictions(blocks: Blocks, contexts: Contexts) -> DataFrame:
     """For each event of each block, the log odds of its bits, as the eight bytes of a total."""
@@ -200,7 +212,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally, bucket = Tally(np.empty(0, np.uint64)), 0
     for batch in batches:
         bucket = batch["bucket"][0].as_py()
-        for some in portions(byte_lengths(batch["keys"]), BYTES_PER_PORTION):
+        for some in portions(byte_lengths(batch["keys"]), KEY_BYTES_PER_MERGE):
             keys, counts = _opened(batch[some])
             keys, counts = keys[counts > 0], counts[counts > 0]
             tally = Tally(np.append(tally.keys, keys), np.append(tally.counts, counts))
