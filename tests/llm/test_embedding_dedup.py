@@ -60,5 +60,15 @@ def test_links_and_components_equal_brute_force(spark, threshold, tile_rows):
     corpus.same_rows((tuple(row.values()) for row in rows), brute_force(vectors(), threshold))
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    rows = [(n, np.float32(vector).tolist()) for n, vector in vectors()[:600]]
+    rows.append((600, [*rows[0][1][:-1], 3.0]))
+    a, b = (np.array(vector) / math.hypot(*vector) for _, vector in (rows[0], rows[-1]))
+    given = frame(spark, rows).selectExpr("vec_id", "CAST(embedding AS ARRAY<FLOAT>) AS embedding")
+    threshold = float(a @ b) - 1e-12
+    marked = mark_similar_vectors(given, threshold).collect()
+    corpus.same_rows(map(tuple, marked), brute_force(rows, threshold))
+
+
 def test_no_rows_give_no_rows(spark):
     assert mark_similar_vectors(frame(spark, [])).collect() == []

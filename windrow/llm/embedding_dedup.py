@@ -6,20 +6,20 @@ so most pairs are given up early. Tiles are ranges on the first axis, and two ti
 far apart on it never meet. No link is lost by either bound.
 
 The work is quadratic where the vectors have no dominant axis, but it is spread evenly: equal
-vectors are compared once, tiles have a fixed size, and links are counted instead of listed.
+vectors are compared once, pairs of tiles are dealt to the tasks in turn, and links are counted
+instead of listed. A vector travels once for each tile that it meets, so tiles are large.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from windrow.llm.components import FOREST_SCHEMA, Forest, count_links, smallest_in_component
@@ -28,6 +28,8 @@ from windrow.runtime.arrow import to_matrix
 from windrow.runtime.sums import sum_over_tasks
 
 STRIP_ROWS = 512
+COMPONENTS_PER_TILE = 2**22
+MAX_TASKS_PER_CORE = 16
 # Shares of the dimensions after which the bound is tested.
 CHECKPOINTS = (0.375, 0.5, 0.75)
 # The bounds are computed in single precision; this margin exceeds their rounding error.
@@ -35,21 +37,23 @@ SLACK = 1e-3
 
 
 def mark_similar_vectors(
-    vectors: DataFrame, threshold: float = 0.9, tile_rows: int = 4096
+    vectors: DataFrame, threshold: float = 0.9, tile_rows: int | None = None
 ) -> DataFrame:
     """Every row of ``vectors``, less its embedding, with ``n_links``, ``component_id``, ``kept``.
 
     Rows link if the cosine of their ``embedding`` is at least ``threshold``, in double precision.
     ``n_links`` counts a row's direct links, ``component_id`` is the smallest ``vec_id`` that links
-    reach, and the rows with that id are kept. Larger tiles mean less shuffling and more memory.
+    reach, and the rows with that id are kept. Larger tiles mean less shuffling and more memory;
+    by default they hold up to `COMPONENTS_PER_TILE`, if that still gives each core a pair.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and vectors of different widths do not link. Repeated rows link with each other and
     are marked alike. A null id names a component only if it has no other. No rows give no rows.
     """
-    if not -1 <= threshold <= 1 or tile_rows < 1:
+    if not -1 <= threshold <= 1 or (tile_rows is not None and tile_rows < 1):
         raise ValueError("need a threshold from -1 to 1 and at least one row per tile")
-    vector = F.col("embedding").cast("array<double>")
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     digest = F.when(usable, F.array(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
     rows = wrap(vectors, without="embedding", vector=vector, digest=digest)
@@ -60,8 +64,8 @@ def mark_similar_vectors(
     axes = _principal_axes(distinct)
     nodes = _along_first_axis(distinct, axes)
     pairs = _tile_pairs(nodes, tile_rows, reach=math.sqrt(2 - 2 * threshold) + SLACK)
-    compare = partial(_compare_tiles, axes=axes, threshold=threshold)
-    links = pin(pairs.mapInArrow(compare, f"{FOREST_SCHEMA}, n_links long"))
+    schema = f"{FOREST_SCHEMA}, n_links long"
+    links = pin(pairs.applyInArrow(lambda pair: _compare_tiles(pair, axes, threshold), schema))
 
     nodes = count_links(nodes.select("node", "digest", "copies", "component_id"), links)
     components = smallest_in_component(nodes, links, "component_id")
@@ -102,34 +106,52 @@ def _along_first_axis(distinct: DataFrame, axes: np.ndarray) -> DataFrame:
     return number_rows(placed, "width", "lead", "digest").withColumnRenamed("number", "node")
 
 
-def _tile_pairs(nodes: DataFrame, tile_rows: int, reach: float) -> DataFrame:
-    """The members of each tile, ``left``, with those of itself and later tiles within reach."""
-    members = F.collect_list(F.struct("node", "copies", "vector")).alias("members")
-    by_tile = nodes.groupBy("width", F.floor(F.col("node") / tile_rows).alias("tile"))
-    tiles = pin(by_tile.agg(F.min("lead").alias("low"), F.max("lead").alias("high"), members))
-    last = tiles.agg(F.max("tile")).first()[0] or 0
-
-    def partner(column: str, name: str) -> DataFrame:
-        return tiles.select("width", F.col("tile").alias("partner"), F.col(column).alias(name))
-
-    later = F.explode(F.sequence("tile", F.lit(last))).alias("partner")
-    pairs = tiles.select("width", "tile", "high", later)
-    pairs = pairs.join(partner("low", "low"), ["width", "partner"])
-    pairs = pairs.where(F.col("low") - F.col("high") <= reach)
-    pairs = pairs.join(tiles.select("width", "tile", "members"), ["width", "tile"])
-    pairs = pairs.join(partner("members", "right"), ["width", "partner"])
-    return pairs.select(F.col("members").alias("left"), "right")
+def _tile_pairs(nodes: DataFrame, tile_rows: int | None, reach: float) -> GroupedData:
+    """The members of each tile, ``left``, with those of itself or a later one within reach."""
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    if tile_rows is None:
+        per_tile = math.ceil(nodes.count() / math.ceil(math.sqrt(2 * cores)))
+        tile_rows = F.least(F.lit(per_tile), F.ceil(COMPONENTS_PER_TILE / F.col("width")))
+    tile = F.floor(F.col("node") / tile_rows).alias("tile")
+    members = nodes.select("width", tile, "lead", "node", "copies", "vector")
+    tiles = pin(_tiles_in_reach(members, reach))
+    n_pairs = tiles.agg(F.sum(F.col("last") - F.col("tile") + 1)).first()[0] or 1
+
+    partner = F.explode(F.sequence("first", "last"))
+    sent = members.join(tiles, ["width", "tile"]).withColumn("partner", partner)
+    left, right = F.least("tile", "partner"), F.greatest("tile", "partner")
+    pair = (F.shiftright(right * (right + 1), 1) + left).alias("pair")
+    sides = (F.col("tile") == left).alias("left"), (F.col("tile") == right).alias("right")
+    n_tasks = min(n_pairs, MAX_TASKS_PER_CORE * cores)
+    sent = sent.select("width", pair, *sides, "node", "copies", "vector")
+    dealt = sent.withColumn("task", (F.col("pair") % n_tasks).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy("task", "width", "pair")
+
+
+def _tiles_in_reach(members: DataFrame, reach: float) -> DataFrame:
+    """For each tile, the ``first`` and ``last`` one that comes within ``reach`` on the first axis.
+
+    The windows see two rows for a tile, its ends, and no vector.
+    """
+    ends = members.groupBy("width", "tile").agg(F.array(F.min("lead"), F.max("lead")).alias("ends"))
+    ends = ends.withColumn("end", F.explode("ends")).withColumn("place", F.col("end") / reach)
+    upwards, downwards = (
+        Window.partitionBy("width").orderBy(order).rangeBetween(Window.unboundedPreceding, 1)
+        for order in (F.asc("place"), F.desc("place"))
+    )
+    reached = {"first": F.min("tile").over(downwards), "last": F.max("tile").over(upwards)}
+    by_tile = ends.withColumns(reached).groupBy("width", "tile")
+    return by_tile.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 class _Strip:
     """A few members of a tile, so that their products with another strip fit the cache."""
 
-    def __init__(self, members: pa.StructArray, axes: np.ndarray) -> None:
-        nodes, copies, vectors = members.flatten()
-        self.nodes, self.copies = nodes.to_numpy(), copies.to_numpy()
+    def __init__(self, members: pa.Table, axes: np.ndarray) -> None:
+        self.nodes, self.copies = members["node"].to_numpy(), members["copies"].to_numpy()
         self.n_links = np.zeros(len(members), np.int64)
-        width = len(vectors[0])
-        self.vectors = _rescaled(to_matrix(vectors, width))
+        width = len(members["vector"][0])
+        self.vectors = _rescaled(to_matrix(members["vector"], width))
         self.squared_norms = np.square(self.vectors).sum(axis=1)
         units = _units(self.vectors)
         turned = (units @ axes if width == len(axes) else units).astype(np.float32)
@@ -138,22 +160,18 @@ class _Strip:
         self.suffix_norms = [np.linalg.norm(turned[:, end:], axis=1) for end in edges[1:]]
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], axes: np.ndarray, threshold: float
-) -> Iterator[pa.RecordBatch]:
-    def strips(tile: pa.ListScalar) -> list[_Strip]:
-        members = tile.values.sort(by="node")
-        return [_Strip(members.slice(n, STRIP_ROWS), axes) for n in range(0, len(tile), STRIP_ROWS)]
+def _compare_tiles(pair: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
+    def strips(side: str) -> list[_Strip]:
+        tile = pair.filter(pair[side]).sort_by("node")
+        return [_Strip(tile.slice(n, STRIP_ROWS), axes) for n in range(0, len(tile), STRIP_ROWS)]
 
-    for batch in batches:
-        for left, right in zip(map(strips, batch["left"]), map(strips, batch["right"])):
-            forest = Forest()
-            for a, b in product(left, right):
-                if a.nodes[0] <= b.nodes[0]:
-                    _link_strips(a, b, threshold, forest)
-            nodes = np.concatenate([strip.nodes for strip in left + right])
-            n_links = np.concatenate([strip.n_links for strip in left + right])
-            yield from forest.rows_with_counts(nodes, n_links).to_batches()
+    left, right, forest = strips("left"), strips("right"), Forest()
+    for a, b in product(left, right):
+        if a.nodes[0] <= b.nodes[0]:
+            _link_strips(a, b, threshold, forest)
+    nodes = np.concatenate([strip.nodes for strip in left + right])
+    n_links = np.concatenate([strip.n_links for strip in left + right])
+    return forest.rows_with_counts(nodes, n_links)
 
 
 def _link_strips(a: _Strip, b: _Strip, threshold: float, forest: Forest) -> None:
@@ -190,6 +208,7 @@ def _within_bound(a: _Strip, b: _Strip, threshold: float) -> tuple[np.ndarray, n
 
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Each vector times a power of two, which is exact and keeps its square in range."""
+    vectors = vectors.astype(np.float64, copy=False)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
