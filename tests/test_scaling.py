@@ -15,7 +15,7 @@ from windrow.operators.shapes import partition_profile
 from windrow.plans import models, profiles, runs, windows
 from windrow.plans.inputs import read_lookup, read_newest_model, read_sequences
 from windrow.runtime.broadcast import BUDGET_SETTING, DEFAULT_BUDGET, Shared, fetch_if_small
-from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join
+from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join, thin_out_copies
 from windrow.runtime.scratch import shared_folder
 from windrow.runtime.sums import sum_over_tasks
 
@@ -77,6 +77,14 @@ def test_averaging_shuffles_twice_and_never_single_weights(spark, small_dir, pla
     assert plan.count("+- Exchange") == 2 and "Generate" not in plan
 
 
+def test_averaging_thins_out_copies_before_its_first_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(runs.average_parameters(spark, small_dir))
+    assert plan.index("+- MapInArrow") > plan.rindex("+- Exchange")
+    rows = spark.range(30_000, numPartitions=3).select(F.greatest("id", F.lit(29_990)).alias("key"))
+    keys = sorted(row.key for row in thin_out_copies(rows, ["key"]).collect())
+    assert keys == [29_990, 29_990, *range(29_990, 30_000)]
+
+
 def test_a_lookup_is_broadcast_once_for_any_number_of_batches(spark, small_dir, monkeypatch):
     lookup, sequences = read_lookup(spark, small_dir), read_sequences(spark, small_dir)
     model = Shared(spark, read_newest_model(spark, small_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.vectors import component_sum, is_finite, length
 from windrow.operators.numbering import id_bucket
-from windrow.runtime.partitioning import drop_copies, salted_join
+from windrow.runtime.partitioning import drop_copies, salted_join, thin_out_copies
 
 PLACE = ("run_id", "round_no", "tensor", "row_idx")
 
@@ -24,12 +24,13 @@ def usable_weights(sent: DataFrame) -> DataFrame:
 
     A ``crew`` is a bounded number of neighbouring workers. In a batch query its rows for a place
     meet in one task, which drops the copies and can add up the rest without another shuffle.
+    Copies are thinned out on the way there, so a row that is sent countless times is no hot key.
     """
     usable = sent.where((F.col("n_rows") > 0) & (length("vals") > 0) & is_finite("vals"))
     crew = id_bucket("worker_id").alias("crew")
     usable = usable.select(*PLACE, "worker_id", "n_rows", "vals", crew)
     if not sent.isStreaming:
-        usable = usable.repartition(*PLACE, "crew")
+        usable = thin_out_copies(usable, [*PLACE, "worker_id"]).repartition(*PLACE, "crew")
     once = drop_copies(usable, [*PLACE, "crew", "worker_id"])
     return once.withColumns({"width": length("vals"), "n_workers": F.lit(1)})
 

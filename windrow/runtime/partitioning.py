@@ -52,6 +52,11 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     A batch query thins out copies before its shuffle by itself. A stream would send all of them
     to the task that holds their state, so there each Arrow batch is thinned out first.
     """
+    return (thin_out_copies(rows, keys) if rows.isStreaming else rows).dropDuplicates(list(keys))
+
+
+def thin_out_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows for each value of ``keys`` in each Arrow batch. Nothing is shuffled."""
     keys = list(keys)
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +65,4 @@ def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(first["_row_min"].to_numpy())
 
-    if rows.isStreaming:
-        rows = rows.mapInArrow(thin_out, rows.schema)
-    return rows.dropDuplicates(keys)
+    return rows.mapInArrow(thin_out, rows.schema)
