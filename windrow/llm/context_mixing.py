@@ -7,7 +7,6 @@ for each distinct event.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +32,8 @@ LOGIT_STEP = MAX_LOGIT / 127
 _BIT_SHIFTS = np.arange(7, -1, -1, dtype=np.uint64)
 # For each bit of each byte value: the bits up to and including it, behind a leading one.
 _PREFIXES = np.arange(256, 512)[:, None] >> np.arange(7, -1, -1)
+# The log odds that each byte of a mixed prediction stands for.
+_LOGITS = np.arange(256, dtype=np.uint8).view(np.int8) * np.float32(LOGIT_STEP)
 
 
 @dataclass(frozen=True)
@@ -173,21 +174,23 @@ class Refiner:
     def __init__(self) -> None:
         self.bits = 0.0
         self._trust = 1.0
-        self._biases = np.zeros((256, 2), np.float32)
+        self._biases = np.zeros(512, np.float32)
 
     def read(self, content: np.ndarray, log_odds: np.ndarray) -> None:
         """Predict the next bytes of the text from their `Mixer.log_odds`, then learn from them."""
         prefixes = _PREFIXES.take(content, axis=0).ravel()
-        mixed = log_odds.ravel() * np.float32(LOGIT_STEP)
-        logits = mixed * self._trust + self._biases.take(prefixes)
-        odds_against = np.exp(-logits.clip(-MAX_LOGIT, MAX_LOGIT))
+        mixed = log_odds.ravel()
+        # Exponentials and logarithms cost the most, so they are taken of tables and of products.
+        by_mixer = _odds_against(self._trust * _LOGITS).take(mixed.view(np.uint8))
+        odds_against = by_mixer * _odds_against(self._biases).take(prefixes)
         surprise = 1 + odds_against
-        self.bits += float(np.log(surprise).sum()) / math.log(2)
+        self.bits += float(np.log2(surprise.reshape(8, -1).prod(axis=0, dtype=np.float64)).sum())
 
         errors = odds_against / surprise
-        pulls = np.bincount(prefixes, errors, self._biases.size).reshape(-1, 2)
-        self._trust += TRUST_RATE * _damped(float(errors @ mixed))
-        self._biases += BIAS_RATE * _damped(pulls - pulls[:, ::-1])
+        pulls = np.bincount(prefixes, errors, len(self._biases))
+        self._trust += TRUST_RATE * _damped(LOGIT_STEP * float(errors @ mixed.astype(np.float32)))
+        self._biases[1::2] += BIAS_RATE * _damped(pulls[1::2] - pulls[::2])
+        self._biases[::2] = -self._biases[1::2]
 
 
 def _bits_of(events: np.ndarray) -> np.ndarray:
@@ -199,6 +202,10 @@ def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.einsum("ebi,ebi->eb", inputs, weights).clip(-MAX_LOGIT, MAX_LOGIT)
 
 
+def _odds_against(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.minimum(np.maximum(logits, -MAX_LOGIT), MAX_LOGIT))
+
+
 def _damped(gradient: np.ndarray | float) -> np.ndarray | float:
     return gradient / (abs(gradient) + REFINER_DAMPING)
 
