@@ -43,7 +43,7 @@ def documents():
     return [(50 - n, "\n".join(lines[n::40])) for n in range(40)] + odd
 
 
-def brute_force(documents, rule, shortest_removed):
+def brute_force(documents, rule):
     texts = [(text or "").split("\n") for _, text in documents]
     lines = {
         (doc_id is None, doc_id or 0, line_no, row): line.encode().strip().decode()
@@ -62,8 +62,7 @@ def brute_force(documents, rule, shortest_removed):
         if n_links := sum(line in link for link in links):
             no_id, doc_id, line_no, _ = first = min(members)
             named = None if no_id else doc_id, line_no
-            removed = line != first and len(lines[line]) >= shortest_removed
-            repeats[line[3]].append((line[2], *named, n_links, removed))
+            repeats[line[3]].append((line[2], *named, n_links, line != first))
     for row, (doc_id, _) in enumerate(documents):
         gone = {line_no for line_no, *_, removed in repeats[row] if removed}
         kept = "\n".join(line for n, line in enumerate(texts[row]) if n not in gone)
@@ -87,16 +86,23 @@ def test_edits_at_both_ends_of_a_very_long_line_are_found():
     assert strings.distances(np.array([0, 0]), np.array([1, 2]), 2).tolist() == [2, 3]
 
 
-@pytest.mark.parametrize("rules, tile", [((EditRule(), 20), 512), ((EditRule(3, 4), 0), 3)])
-def test_classes_links_and_texts_equal_brute_force(spark, configure, monkeypatch, rules, tile):
+@pytest.mark.parametrize("rule, tile", [(EditRule(), 512), (EditRule(3, 4), 3)])
+def test_classes_links_and_texts_equal_brute_force(spark, configure, monkeypatch, rule, tile):
     configure(BLOCK_BYTES_SETTING, 6000)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
     monkeypatch.setattr(edit_join, "TILE_STRINGS", tile)
     docs = corpus.with_clashes(corpus.frame(spark, documents()), "repeats")
-    rows = corpus.collect(remove_repeated_lines(docs, *rules))
+    rows = corpus.collect(remove_repeated_lines(docs, rule))
     for row in rows:
         row["repeats"] = [tuple(each.values()) for each in row["repeats"]]
-    corpus.same_rows((tuple(row.values()) for row in rows), brute_force(documents(), *rules))
+    corpus.same_rows((tuple(row.values()) for row in rows), brute_force(documents(), rule))
+
+
+def test_later_copies_of_a_line_go_however_short_it_is(spark):
+    # These lines are made up for the test.
+    docs = corpus.frame(spark, [(1, "Menu\n" + "Buy now.\n" * 12 + "x"), (2, "x\n\n Menu\nMenus")])
+    cleaned = remove_repeated_lines(docs).select("doc_id", "text", "n_removed")
+    assert sorted(cleaned.collect()) == [(1, "Menu\nBuy now.\nx", 11), (2, "\nMenus", 2)]
 
 
 def test_no_rows_give_no_rows(spark):
