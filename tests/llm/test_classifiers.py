@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import corpus
 from windrow.llm.labels import sample_labelled
 from windrow.llm.quality import bradley_terry, fit_quality, score_quality
+from windrow.llm.text_statistics import LONG_PHRASE_WORDS, NAMES, PRIOR_WORDS, text_statistics
 from windrow.llm.toxicity import fit_toxicity, score_toxicity
 from windrow.runtime.arrow import local_frame
 
@@ -26,6 +28,11 @@ def junk(seed):
     return ["!! ".join(words).upper(), "$$$ ".join(words), " ".join(words[:3] * 50)][seed % 3]
 
 
+def looping(seed):
+    """Made-up junk: one long passage of prose, four times over."""
+    return " ".join([corpus.prose(300 + seed, seed)] * 4)
+
+
 def insulting(seed, insults):
     generator, words = random.Random(seed), corpus.prose(150, seed).split()
     for _ in range(4):
@@ -63,6 +70,24 @@ def test_quality_tells_unlabelled_junk_from_prose(spark):
     assert (predicted[200], predicted[906]) == (0, 1)
 
 
+def test_quality_rejects_a_text_that_loops_one_long_passage(spark):
+    documents = [(n, corpus.prose(1200 + 4 * n, n) if n % 2 else looping(n)) for n in range(80)]
+    docs = corpus.frame(spark, documents)
+    labels = labels_frame(spark, [(n, n % 2) for n in range(40)])
+    predicted = dict(score_quality(docs, fit_quality(docs, labels)).drop("text", "score").collect())
+    assert predicted == {n: n % 2 for n in range(80)}
+
+
+def test_long_phrases_count_as_repeats_anywhere_in_their_own_text():
+    passage = corpus.prose(40, 1)
+    texts = [looping(1), looping(1), f"{passage} {corpus.prose(20_000, 2)} {passage}"]
+    texts += [text or "" for _, text in corpus.odd_documents()]
+    shares = text_statistics(pa.array(texts))[:, NAMES.index("repeated_long_phrases")]
+    for words, share in zip(map(corpus.words_of, texts), shares):
+        phrases = list(zip(*(words[n:] for n in range(LONG_PHRASE_WORDS))))
+        assert share == (len(phrases) - len(set(phrases))) / (len(words) + PRIOR_WORDS)
+
+
 def test_a_given_share_of_the_corpus_is_rejected(spark):
     docs = corpus.frame(spark, [(n, junk(n) if n % 2 else corpus.prose(99, n)) for n in range(200)])
     labels = labels_frame(spark, [(n, 1 - n % 2) for n in range(30)])

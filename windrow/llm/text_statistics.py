@@ -31,12 +31,15 @@ WORD_KINDS = {
 }
 # Lengths, in words, of the phrases whose share of repeats is measured.
 PHRASE_LENGTHS = (1, 2, 5)
-# Any long text repeats itself, so repeats count only within stretches of this many words.
+# Any long text repeats such short phrases, so they count only within stretches of this many words.
 STRETCH_WORDS = 256
+# Prose hardly ever repeats a phrase of this many words, so those count over the whole text.
+LONG_PHRASE_WORDS = 10
 NAMES = (
     *CHARACTER_KINDS,
     *WORD_KINDS,
     *(f"repeated_{length}_grams" for length in PHRASE_LENGTHS),
+    "repeated_long_phrases",
     "stutter",
     "word_length",
     "shortness",
@@ -56,7 +59,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     ]
     word_counts = [run_sums(marks, n_words) for marks in per_word]
     hasher = StretchHasher(scramble(index.astype(np.uint64) + 1))
-    word_counts += [_repeated_phrases(hasher, n_words, length) for length in PHRASE_LENGTHS]
+    word_counts += [_repeated_phrases(hasher, n_words, n, STRETCH_WORDS) for n in PHRASE_LENGTHS]
+    word_counts.append(_repeated_phrases(hasher, n_words, LONG_PHRASE_WORDS))
     word_counts.append(run_sums((index == np.roll(index, 1)) & (ranges(0, n_words) > 0), n_words))
 
     padded_words, padded_bytes = n_words + PRIOR_WORDS, n_bytes + 6 * PRIOR_WORDS
@@ -77,11 +81,14 @@ def _character_counts(texts: pa.Array) -> np.ndarray:
     return np.array([np.bincount(content, minlength=256) @ kinds for content in contents])
 
 
-def _repeated_phrases(hasher: StretchHasher, n_words: np.ndarray, length: int) -> np.ndarray:
-    """How many phrases of each text have occurred before in their stretch."""
+def _repeated_phrases(
+    hasher: StretchHasher, n_words: np.ndarray, length: int, stretch: int | None = None
+) -> np.ndarray:
+    """How many phrases of each text have occurred before in it, or in their ``stretch`` of it."""
     n_phrases = np.maximum(n_words - length + 1, 0)
     hashes = hasher(ranges(run_starts(n_words), n_phrases), length)
-    stretches = np.cumsum(ranges(0, n_phrases) % STRETCH_WORDS == 0, dtype=np.uint64)
+    places = ranges(0, n_phrases)
+    stretches = np.cumsum((places % stretch if stretch else places) == 0, dtype=np.uint64)
     # With its stretch's number in the high bits, each hash stays among its own when sorted.
     keys = np.sort(stretches << 40 | hashes >> 24)
     return run_sums(np.diff(keys, prepend=~keys[:1]) == 0, n_phrases)
