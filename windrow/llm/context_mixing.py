@@ -87,6 +87,11 @@ class Contexts:
         n_inputs = len(self.orders)
         return np.full((8 * (n_inputs + CONFIDENCE_LEVELS), n_inputs), 1 / n_inputs, np.float32)
 
+    def initial_state(self) -> np.ndarray:
+        """Where learning starts: the weights, and their sums of squared gradients."""
+        weights = self.initial_weights()
+        return np.stack([weights, np.full_like(weights, 1e-6)])
+
 
 def log_counts(counts: np.ndarray) -> np.ndarray:
     """Counts with the prior, in the compact form in which the tables hold them."""
@@ -107,16 +112,15 @@ class Mixer:
         self._events, self._counts = events[counts > 0], counts[counts > 0]
         self._counted_before = np.concatenate([[0], np.cumsum(self._counts)])
 
-    def learn_weights(self) -> np.ndarray:
-        """The weights after one online pass over the events.
+    def learn(self, state: np.ndarray) -> np.ndarray:
+        """``state``, laid out as `Contexts.initial_state`, after one online pass over the events.
 
         Each event is taken out of the counts before it is predicted. Otherwise the mixer would
         learn to trust a context that has seen nothing but this very event.
         """
         turns = np.ceil(self._counts / self._counts.mean()).astype(np.int64)
         sequence = np.random.default_rng(0).permutation(np.repeat(np.arange(len(turns)), turns))
-        weights = self._contexts.initial_weights()
-        energy = np.full_like(weights, 1e-6)
+        weights, energy = state.copy()
         for part in _in_portions(len(sequence), EVENTS_PER_UPDATE):
             chosen = sequence[part]
             inputs, gates = self._predict(self._events[chosen], taken_out=1)
@@ -126,7 +130,7 @@ class Mixer:
             gradient = np.column_stack([np.bincount(gates.ravel(), t, len(weights)) for t in terms])
             energy += np.square(gradient)
             weights += MIXER_RATE * gradient / np.sqrt(energy)
-        return weights
+        return np.stack([weights, energy])
 
     def log_odds(self, events: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The mixed log odds of each bit of each event, in units of `LOGIT_STEP`."""

@@ -44,7 +44,9 @@ _RESULTS = (
 )
 
 
-def score_documents(docs: DataFrame, train: Column, contexts: Contexts = Contexts()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, train: Column, contexts: Contexts = Contexts(), n_learners: int | None = None
+) -> DataFrame:
     """Every row of ``docs``, less its text, scored by what the rows that meet ``train`` teach.
 
     A text is read as its words, A-Z in lower case, with one space between them and then an end
@@ -52,16 +54,22 @@ def score_documents(docs: DataFrame, train: Column, contexts: Contexts = Context
     ``bits_per_byte``. ``base_score`` is the log10 probability of the ``n_tokens`` (words and end)
     by their counts plus a half among the ``train_tokens``; ``n_known`` of them occur there.
 
+    At most ``n_learners`` train the mixer side by side, by default the session's parallelism.
+
     A null text counts as empty, and a row for which ``train`` is null does not teach. What the
     model adapts to within a text is forgotten after it, so equal texts score alike. Repeated
     rows all count. Without training rows each bit has even odds, and no rows give no rows.
     """
+    if n_learners is None:
+        n_learners = docs.sparkSession.sparkContext.defaultParallelism
+    if n_learners < 1:
+        raise ValueError(f"n_learners must be at least 1, not {n_learners}")
     train = F.coalesce(train, F.lit(False))
     blocks = Blocks(wrap(docs, without="text", text=text_or_empty(), train=train))
     token_totals = blocks.totals(lambda block: _Tokens(block).tally)
     sums = token_totals.agg(F.sum("corpus_count"), F.sum("corpus_keys")).first()
     n_tokens, n_distinct = (value or 0 for value in sums)
-    predictions, n_buckets = _predictions(blocks, contexts), blocks.n_buckets
+    predictions, n_buckets = _predictions(blocks, contexts, n_learners), blocks.n_buckets
 
     def score(block: pa.RecordBatch, totals: np.ndarray, predicted: np.ndarray) -> pa.Table:
         tokens = _Tokens(block)
@@ -160,10 +168,10 @@ class _Events:
         return packets.bucket_of(scramble(events >> 8), self._n_buckets)
 
 
-def _predictions(blocks: Blocks, contexts: Contexts) -> DataFrame:
+def _predictions(blocks: Blocks, contexts: Contexts, n_learners: int) -> DataFrame:
     """For each event of each block, the log odds of its bits, as the eight bytes of a total."""
     asked = _counted_events(blocks, contexts)
-    tables, weights = _train(asked, contexts)
+    tables, weights = _train(asked, contexts, blocks.n_buckets, n_learners)
 
     def answer(bucket: pa.Table) -> pa.Table:
         tally = Tally(*_opened(bucket))
@@ -192,19 +200,34 @@ def _counted_events(blocks: Blocks, contexts: Contexts) -> DataFrame:
     return Scratch(spark).pin_bucketed(by_bucket, ["bucket"], n_tasks, compression="zstd")
 
 
-def _train(asked: DataFrame, contexts: Contexts) -> tuple[Shared[list[np.ndarray]], np.ndarray]:
+def _train(
+    asked: DataFrame, contexts: Contexts, n_buckets: int, n_learners: int
+) -> tuple[Shared[list[np.ndarray]], np.ndarray]:
     """The tables of the short contexts, and the mixer's weights.
 
-    Buckets are dealt to learners of about `EVENTS_PER_LEARNER` distinct events, so that a learner
-    takes as many steps in a large corpus as in a small one.
+    Whole buckets are dealt into lots of about `EVENTS_PER_LEARNER` distinct events. In each wave
+    every learner takes one lot and goes on from the mean state of the wave before, so a larger
+    corpus gives more steps and no more learners.
     """
-    with Scratch(asked.sparkSession) as scratch:
+    spark = asked.sparkSession
+    with Scratch(spark) as scratch:
         events = scratch.pin(asked.groupBy("bucket").applyInArrow(_add_up, _COUNTED))
         n_events = events.agg(F.sum(F.length("keys") / 8)).first()[0] or 1
-        n_learners = math.ceil(n_events / EVENTS_PER_LEARNER)
-        events = events.repartitionById(n_learners, F.col("bucket").cast("int"))
-        tables = Shared(asked.sparkSession, _fill_tables(events, contexts))
-        return tables, _mean_weights(events, n_learners, contexts, tables)
+        n_lots = min(math.ceil(n_events / EVENTS_PER_LEARNER), n_buckets)
+        lot = (F.col("bucket") % n_lots).cast("int")
+        events = events.repartitionById(n_lots, lot)
+        tables = Shared(spark, _fill_tables(events, contexts))
+
+        # With a folder for each wave, no wave reads the events of another.
+        waves, path = events.withColumn("wave", F.floor(lot / n_learners)), scratch.new_path()
+        waves.write.partitionBy("wave").parquet(path)
+        waves = spark.read.schema(waves.schema).parquet(path)
+        state = contexts.initial_state()
+        for wave, first_lot in enumerate(range(0, n_lots, n_learners)):
+            n_tasks = min(n_learners, n_lots - first_lot)
+            lots = waves.where(F.col("wave") == wave).repartitionById(n_tasks, lot)
+            state = _mean_state(lots, n_tasks, contexts, tables, state)
+        return tables, state[0]
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,16 +275,19 @@ def _fill_tables(events: DataFrame, contexts: Contexts) -> list[np.ndarray]:
     return [table.reshape(-1, 2) for table in np.split(cells.ravel(), np.cumsum(sizes))[:-1]]
 
 
-def _mean_weights(
-    events: DataFrame, n_learners: int, contexts: Contexts, tables: Shared[list[np.ndarray]]
+def _mean_state(
+    events: DataFrame,
+    n_tasks: int,
+    contexts: Contexts,
+    tables: Shared[list[np.ndarray]],
+    start: np.ndarray,
 ) -> np.ndarray:
-    """The mean of the weights that the tasks learn, each by its share of the training bytes."""
-    initial = contexts.initial_weights()
+    """The mean of what the tasks learn from ``start``, each by its share of the training bytes."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for own, counts in map(_opened, filter(len, _add_up(batches))):
-            weights = Mixer(contexts, tables.value, own, counts).learn_weights()
-            yield np.append(weights, 1) * counts.sum()
+            state = Mixer(contexts, tables.value, own, counts).learn(start)
+            yield np.append(state, 1) * counts.sum()
 
-    sums = sum_over_tasks(events, learn, initial.size + 1, n_learners)
-    return (sums[:-1] / sums[-1]).astype(np.float32).reshape(initial.shape) if sums[-1] else initial
+    sums = sum_over_tasks(events, learn, start.size + 1, n_tasks)
+    return (sums[:-1] / sums[-1]).astype(np.float32).reshape(start.shape) if sums[-1] else start
