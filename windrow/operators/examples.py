@@ -170,13 +170,17 @@ def add_positional(
 ) -> DataFrame:
     """Add ``vector`` to rows of window slots: the token's vector plus the slot's encoding.
 
-    The sums are formed before the join, once per token and slot instead of once per row.
+    The sums are formed before the join, once per token and slot instead of once per row. Within a
+    partition, rows with the same sum come together, so that any codec can compress the repeats.
     """
+    # Rows are sorted while narrow. Spark drops a sort before a join, but not across a generator.
+    together = slots.sortWithinPartitions(F.xxhash64("token_id", "slot"))
+    together = together.withColumn("slot", F.explode(F.array("slot")))
     encodings = constant(slot_encodings(lookup.dim, window))
     by_slot = F.transform(encodings, lambda encoding: add("embedding", encoding))
     sums = lookup.table.select("token_id", by_slot.alias("by_slot"))
     vector = F.get(F.coalesce("by_slot", encodings), "slot").alias("vector")
-    return join_by_token(slots, sums, window.size * lookup.dim).select(*slots.columns, vector)
+    return join_by_token(together, sums, window.size * lookup.dim).select(*slots.columns, vector)
 
 
 def window_labels(
