@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import awkward
 from windrow.runtime.broadcast import BUDGET_SETTING
@@ -61,6 +62,21 @@ def tiny_budget(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
 
 
+@pytest.fixture
+def fetched(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The bytes of each Arrow table that the application fetches during the test."""
+    frame_class, sizes = type(spark.range(0)), []
+    to_arrow = frame_class.toArrow
+
+    def fetch(frame: DataFrame) -> pa.Table:
+        table = to_arrow(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_class, "toArrow", fetch)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest generated tables, with about two thousand examples."""
