@@ -17,6 +17,7 @@ MODEL_BYTES = Model.random(Layers(500, 64, 50), 0).state.nbytes
         (fitting.train_centered, 5),
         (fitting.continue_training, 6),
         (fitting.train_next_token, 5),
+        (fitting.batch_loss_curve, 4),
     ],
 )
 def test_a_model_is_fetched_once_per_epoch(spark, small_dir, fetched, query, n_models):
