@@ -23,3 +23,8 @@ MODEL_BYTES = Model.random(Layers(500, 64, 50), 0).state.nbytes
 def test_a_model_is_fetched_once_per_epoch(spark, small_dir, fetched, query, n_models):
     query(spark, small_dir)
     assert sum(fetched) < (n_models + 2) * MODEL_BYTES
+
+
+def test_early_stopping_fetches_one_model_per_epoch_run(spark, small_dir, fetched):
+    [row] = fitting.train_early_stopping(spark, small_dir).collect()
+    assert sum(fetched) < (row.epochs_run + 2) * MODEL_BYTES
