@@ -1,5 +1,6 @@
 """Properties of the physical plans and of the runtime helpers that matter on a large cluster."""
 
+import copy
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from windrow.model.evaluation import score_sequences
 from windrow.model.inference import predict
+from windrow.operators.batches import Vocabulary
 from windrow.operators.examples import Examples
 from windrow.operators.lookup import Lookup, lookup_embeddings
 from windrow.operators.sequences import sliding_windows
@@ -159,3 +161,24 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
     assert shared_folder(named) == "hdfs:///shared"
+
+
+def test_the_tasks_of_a_process_use_one_copy_of_the_vectors(spark):
+    shared = Shared(spark, (Vocabulary.of(np.arange(9), np.ones((9, 4))), np.zeros(3)))
+    (first, first_own), (second, second_own) = copy.copy(shared).value, copy.copy(shared).value
+    assert np.shares_memory(first.vectors, second.vectors)
+    assert first_own.flags.writeable and not np.shares_memory(first_own, second_own)
+
+
+def test_a_task_copies_only_the_vectors_of_a_few_spans_at_a_time(spark, configure):
+    configure(BUDGET_SETTING, 160)
+    table = spark.range(20_000).selectExpr("id AS token_id", "array(id * 1D) AS embedding")
+    sequences = spark.range(20_000).selectExpr("id AS seq_id", "array(id) AS tokens")
+
+    def describe(batch):
+        return {"label": batch.labels()[:, 0], "held": [len(batch.vocabulary.ids)] * len(batch)}
+
+    examples = Examples.of(sequences, Lookup(table, 1))
+    rows = sorted(examples.map(describe, "label double, held long", ["seq_id"]).collect())
+    assert [row.label for row in rows] == list(range(20_000))
+    assert max(row.held for row in rows) <= 512

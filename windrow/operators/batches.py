@@ -17,6 +17,14 @@ from windrow.settings import WindowSettings
 # Features of this many examples stay in the processor's cache between two matrix products.
 CACHED_EXAMPLES = 256
 ENCODER_INPUTS = ("tokens", "offsets", "tail")
+SPANS_PER_SLICE = 512
+
+
+def slice_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few spans at a time. Encoding them copies no more vectors than those few have tokens."""
+    for spans in batches:
+        for begin in range(0, len(spans), SPANS_PER_SLICE):
+            yield spans.slice(begin, SPANS_PER_SLICE)
 
 
 @dataclass(frozen=True)
@@ -30,7 +38,9 @@ class Vocabulary:
     def of(cls, ids: np.ndarray, vectors: np.ndarray) -> Vocabulary:
         """Build from ids in any order; an id that repeats must repeat its vector."""
         ids, rows = np.unique(ids, return_index=True)
-        return cls(ids, np.vstack([vectors[rows], np.zeros(vectors.shape[1])]))
+        vectors = np.vstack([vectors[rows], np.zeros(vectors.shape[1])])
+        ids.flags.writeable = vectors.flags.writeable = False
+        return cls(ids, vectors)
 
     def locate(self, tokens: pa.Array) -> np.ndarray:
         """The row of ``vectors`` for each token."""

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from windrow.functions.encoding import slot_encodings
 from windrow.functions.vectors import add, constant
-from windrow.operators.batches import ENCODER_INPUTS, Encoder, ExampleBatch
+from windrow.operators.batches import ENCODER_INPUTS, Encoder, ExampleBatch, slice_spans
 from windrow.operators.lookup import Lookup, Tail, join_by_token, lookup_embeddings
 from windrow.operators.sequences import cut_spans, label_tokens
 from windrow.runtime.arrow import task_schema, to_lists, to_vectors
@@ -92,7 +92,7 @@ class Examples:
         arrow_schema = to_arrow_schema(fields)
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for spans in batches:
+            for spans in slice_spans(batches):
                 starts = spans["start"].to_numpy()
                 for batch in encoder.encode(spans).chunks(EXAMPLES_PER_OUTPUT_BATCH):
                     columns = {name: spans[name].take(batch.span) for name in keep}

@@ -46,13 +46,22 @@ class Shared(Generic[T]):
 
     Unlike a plain broadcast variable it also carries the classes that the object needs. It is
     for things that cannot be split, such as a model, and refuses one far beyond the budget.
+    Read-only arrays in it are held once per Python process; tasks use them without a copy.
     """
 
     def __init__(self, spark: SparkSession, value: T) -> None:
-        content = cloudpickle.dumps(value)
-        if (size := len(content)) > 2 * max(broadcast_budget(spark), DEFAULT_BUDGET):
+        buffers: list[bytes] = []
+
+        def stays_inside(buffer: pickle.PickleBuffer) -> bool:
+            if (view := buffer.raw()).readonly:
+                buffers.append(view.tobytes())
+            return not view.readonly
+
+        content = cloudpickle.dumps(value, protocol=5, buffer_callback=stays_inside)
+        size = len(content) + sum(map(len, buffers))
+        if size > 2 * max(broadcast_budget(spark), DEFAULT_BUDGET):
             raise ValueError(f"{size} bytes are too many to broadcast; see {BUDGET_SETTING}")
-        self._broadcast = spark.sparkContext.broadcast(content)
+        self._broadcast = spark.sparkContext.broadcast((content, buffers))
         self._value: T | None = None
 
     def __getstate__(self) -> dict[str, object]:
@@ -62,7 +71,8 @@ class Shared(Generic[T]):
     def value(self) -> T:
         """The object, for use inside a task."""
         if self._value is None:
-            self._value = pickle.loads(self._broadcast.value)
+            content, buffers = self._broadcast.value
+            self._value = pickle.loads(content, buffers=buffers)
         return self._value
 
     def __enter__(self) -> Self:
