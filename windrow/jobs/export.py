@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from windrow.jobs.corpus import open_examples
 from windrow.operators.examples import build_examples
 from windrow.settings import JobSettings
-from windrow.sinks.tables import FEATURES_ORC, write_table
+from windrow.sinks.tables import features_orc, write_table
 
 EXAMPLES = "examples"
 
@@ -18,4 +18,4 @@ def examples_from_files(
     """Write or replace the ORC table ``examples`` in the output folder, and return it."""
     with open_examples(spark, input_dir, output_dir, settings) as examples:
         in_full = build_examples(examples, checksums=True)
-        return write_table(in_full, output_dir, EXAMPLES, FEATURES_ORC)
+        return write_table(in_full, output_dir, EXAMPLES, features_orc(spark))
