@@ -1,14 +1,17 @@
 """Full examples take little room once written, and lose no bit. The corpora are made up."""
 
+from itertools import groupby
+
 import numpy as np
 import pytest
 
 from tests.support import awkward
 from windrow.functions.encoding import slot_encodings
 from windrow.operators import batches
-from windrow.plans import streams
+from windrow.plans import streams, windows
 from windrow.plans.inputs import read_examples
 from windrow.runtime.arrow import to_matrix
+from windrow.runtime.broadcast import BUDGET_SETTING, DEFAULT_BUDGET
 from windrow.settings import WindowSettings
 from windrow.sinks import tables
 
@@ -55,3 +58,15 @@ def test_a_task_gathers_every_span_in_lots_of_bounded_size(spark, small_dir, mon
     lots = list(batches.gather_spans(iter(spans.to_batches())))
     assert [row for lot in lots for row in lot.to_pylist()] == spans.to_pylist()
     assert len(lots) > 2 and all(3500 < lot.nbytes < 6000 for lot in lots[:-1])
+
+
+@pytest.mark.parametrize("budget", [DEFAULT_BUDGET, 4096])
+def test_examples_that_are_alike_come_together(spark, configure, tmp_path, budget):
+    configure(BUDGET_SETTING, budget)
+    sequences = [(n, "shard", tokens.tolist(), None) for n, tokens in enumerate(TOKENS)]
+    awkward.write_table(tmp_path, "token_seqs", sequences)
+    awkward.write_table(tmp_path, "token_vectors", list(enumerate(VECTORS.tolist())))
+    built = windows.build_examples(spark, str(tmp_path))
+    assert_whole(built, "seq_id")
+    labels = built.selectExpr("spark_partition_id()", "label[0]").collect()
+    assert len(list(groupby(labels))) == len(set(labels))
