@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from tests.support import awkward
+from tests.test_jobs import write_input
 from windrow.functions.encoding import slot_encodings
+from windrow.jobs.export import examples_from_files
 from windrow.operators import batches
 from windrow.plans import streams, windows
 from windrow.plans.inputs import read_examples
@@ -70,3 +72,9 @@ def test_examples_that_are_alike_come_together(spark, configure, tmp_path, budge
     assert_whole(built, "seq_id")
     labels = built.selectExpr("spark_partition_id()", "label[0]").collect()
     assert len(list(groupby(labels))) == len(set(labels))
+
+
+def test_the_export_stores_repeated_vectors_in_little_room(spark, tmp_path):
+    input_dir = write_input(tmp_path / "input", {"shard": TOKEN_LINES}, EMBEDDING_LINES)
+    assert_whole(examples_from_files(spark, input_dir, f"{tmp_path}/output"), "seq_id")
+    assert bytes_in(tmp_path / "output/examples", "orc") < 0.3 * PLAIN_BYTES
