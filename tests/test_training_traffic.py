@@ -1,9 +1,14 @@
 """Training fetches each model once per epoch, and never the models of single workers."""
 
+from dataclasses import replace
+
 import pytest
 
+from tests.test_jobs import SETTINGS, write_input
+from windrow.jobs.train import train_from_files, train_or_resume
 from windrow.model.network import Layers, Model
 from windrow.plans import fitting
+from windrow.runtime.broadcast import BUDGET_SETTING
 
 MODEL_BYTES = Model.random(Layers(500, 64, 50), 0).state.nbytes
 
@@ -28,3 +33,18 @@ def test_a_model_is_fetched_once_per_epoch(spark, small_dir, fetched, query, n_m
 def test_early_stopping_fetches_one_model_per_epoch_run(spark, small_dir, fetched):
     [row] = fitting.train_early_stopping(spark, small_dir).collect()
     assert sum(fetched) < (row.epochs_run + 2) * MODEL_BYTES
+
+
+@pytest.mark.parametrize(
+    ("job", "lookup"),
+    [(train_or_resume, "token"), (train_from_files, "token"), (train_from_files, "position")],
+)
+def test_of_a_large_lookup_only_the_broadcast_part_is_fetched(
+    spark, configure, tmp_path, fetched, job, lookup
+):
+    configure(BUDGET_SETTING, budget := 2**18)
+    lines = [",".join(map(str, range(n, n + 20))) for n in range(0, 4000, 20)]
+    vectors = [f"{n}\t" + ",".join([str(n / 4000)] * 10) for n in range(4000)]
+    input_dir = write_input(tmp_path / "input", {"shard": lines}, vectors)
+    job(spark, input_dir, f"{tmp_path}/output", replace(SETTINGS, lookup=lookup))
+    assert budget < sum(fetched) < 1.5 * budget
