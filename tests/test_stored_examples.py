@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import awkward
 from tests.test_jobs import write_input
+from windrow import cli
 from windrow.functions.encoding import slot_encodings
 from windrow.jobs.export import examples_from_files
 from windrow.operators import batches
@@ -78,3 +79,14 @@ def test_the_export_stores_repeated_vectors_in_little_room(spark, tmp_path):
     input_dir = write_input(tmp_path / "input", {"shard": TOKEN_LINES}, EMBEDDING_LINES)
     assert_whole(examples_from_files(spark, input_dir, f"{tmp_path}/output"), "seq_id")
     assert bytes_in(tmp_path / "output/examples", "orc") < 0.3 * PLAIN_BYTES
+
+
+def test_the_command_line_stores_built_examples_in_little_room(spark, tmp_path):
+    sequences = [(n, "shard", tokens.tolist(), None) for n, tokens in enumerate(TOKENS)]
+    awkward.write_table(tmp_path, "token_seqs", sequences)
+    awkward.write_table(tmp_path, "token_vectors", list(enumerate(VECTORS.tolist())))
+    assert cli.main(["query", "build_examples", str(tmp_path), f"{tmp_path}/output"]) == 0
+    assert_whole(spark.read.parquet(f"{tmp_path}/output/results/build_examples"), "seq_id")
+    windows.build_examples(spark, str(tmp_path)).write.parquet(f"{tmp_path}/default")
+    stored, default = (bytes_in(tmp_path / name, "parquet") for name in ("output", "default"))
+    assert stored < 0.7 * default

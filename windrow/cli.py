@@ -19,7 +19,7 @@ from windrow.jobs.validate import validate_files
 from windrow.plans.catalog import queries_by_name
 from windrow.settings import LOOKUP_MODES, JobSettings
 from windrow.sinks.models import RECIPE, load_model_with_notes
-from windrow.sinks.tables import write_table
+from windrow.sinks.tables import PARQUET, vectors_parquet, write_table
 
 RESULTS = "results"
 JOBS = {
@@ -93,7 +93,9 @@ def _run_query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     writes = "output_dir" in signature(query).parameters
     options = {"output_dir": arguments.output_dir} if writes else {}
     result = query(spark, arguments.data_dir, **options)
-    return write_table(result, f"{arguments.output_dir}/{RESULTS}", arguments.query)
+    has_vectors = "array<double>" in dict(result.dtypes).values()
+    file_format = vectors_parquet(spark) if has_vectors else PARQUET
+    return write_table(result, f"{arguments.output_dir}/{RESULTS}", arguments.query, file_format)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
