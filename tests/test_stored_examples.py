@@ -3,13 +3,14 @@
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import awkward
 from tests.test_jobs import write_input
 from windrow import cli
 from windrow.functions.encoding import slot_encodings
-from windrow.jobs.export import examples_from_files
+from windrow.jobs.export import examples_from_files, load_examples
 from windrow.operators import batches
 from windrow.plans import streams, windows
 from windrow.plans.inputs import read_examples
@@ -78,7 +79,7 @@ def test_examples_that_are_alike_come_together(spark, configure, tmp_path, budge
 def test_the_export_stores_repeated_vectors_in_little_room(spark, tmp_path):
     input_dir = write_input(tmp_path / "input", {"shard": TOKEN_LINES}, EMBEDDING_LINES)
     assert_whole(examples_from_files(spark, input_dir, f"{tmp_path}/output"), "seq_id")
-    assert bytes_in(tmp_path / "output/examples", "orc") < 0.3 * PLAIN_BYTES
+    assert 0 < bytes_in(tmp_path / "output/examples", "parquet") < 0.3 * PLAIN_BYTES
 
 
 def test_the_command_line_stores_built_examples_in_little_room(spark, tmp_path):
@@ -90,3 +91,25 @@ def test_the_command_line_stores_built_examples_in_little_room(spark, tmp_path):
     windows.build_examples(spark, str(tmp_path)).write.parquet(f"{tmp_path}/default")
     stored, default = (bytes_in(tmp_path / name, "parquet") for name in ("output", "default"))
     assert stored < 0.7 * default
+
+
+def test_the_export_stores_a_vector_once_however_far_apart_it_repeats(spark, tmp_path):
+    tokens = np.random.default_rng(3).integers(0, len(VECTORS), size=(1000, 109))
+    lines = [",".join(map(str, line)) for line in tokens]
+    input_dir = write_input(tmp_path / "input", {"shard": lines}, EMBEDDING_LINES)
+    assert examples_from_files(spark, input_dir, f"{tmp_path}/output").count() == 10 * N_EXAMPLES
+    assert bytes_in(tmp_path / "output/examples", "*") < 0.03 * 10 * PLAIN_BYTES
+
+
+@pytest.mark.parametrize("store", [tables.LARGEST_VECTOR_STORE, 2**16])
+def test_every_exported_row_holds_all_its_features(spark, tmp_path, monkeypatch, store):
+    monkeypatch.setattr(tables, "LARGEST_VECTOR_STORE", store)
+    input_dir = write_input(tmp_path / "input", {"shard": TOKEN_LINES}, EMBEDDING_LINES)
+    returned = examples_from_files(spark, input_dir, f"{tmp_path}/output")
+    loaded = load_examples(spark, f"{tmp_path}/output")
+    assert loaded.dtypes == returned.dtypes
+    assert_whole(loaded, "seq_id")
+    rows = pq.read_table(tmp_path / "output/examples", filters=[("start", "=", 0)])
+    for slot, encoding in enumerate(slot_encodings(50, WindowSettings())):
+        stored = [np.frombuffer(packed, "<f8") for packed in rows[f"features_{slot}"].to_pylist()]
+        assert np.array_equal(stored, VECTORS[TOKENS[rows["seq_id"].to_numpy(), slot]] + encoding)

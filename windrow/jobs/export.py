@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow.jobs.corpus import open_examples
-from windrow.operators.examples import build_examples
+from windrow.operators.examples import build_examples, join_slots
 from windrow.settings import JobSettings
-from windrow.sinks.tables import features_orc, write_table
+from windrow.sinks.tables import slots_parquet, write_table
 
 EXAMPLES = "examples"
 
@@ -15,7 +15,16 @@ EXAMPLES = "examples"
 def examples_from_files(
     spark: SparkSession, input_dir: str, output_dir: str, settings: JobSettings = JobSettings()
 ) -> DataFrame:
-    """Write or replace the ORC table ``examples`` in the output folder, and return it."""
+    """Write or replace the Parquet table ``examples`` in the output folder, and return it.
+
+    Every row is stored with all its features, in a column per slot; see `build_examples`.
+    """
     with open_examples(spark, input_dir, output_dir, settings) as examples:
-        in_full = build_examples(examples, checksums=True)
-        return write_table(in_full, output_dir, EXAMPLES, features_orc(spark))
+        in_full = build_examples(examples, checksums=True, by_slot=True)
+        file_format = slots_parquet(spark, settings.window.size)
+        return join_slots(write_table(in_full, output_dir, EXAMPLES, file_format))
+
+
+def load_examples(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that `examples_from_files` has written to ``output_dir``, as it returned it."""
+    return join_slots(spark.read.parquet(f"{output_dir}/{EXAMPLES}"))

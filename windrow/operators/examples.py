@@ -29,7 +29,7 @@ from windrow.operators.batches import (
 )
 from windrow.operators.lookup import Lookup, Tail, join_by_token, lookup_embeddings
 from windrow.operators.sequences import cut_spans, label_tokens
-from windrow.runtime.arrow import task_schema, to_lists, to_vectors
+from windrow.runtime.arrow import from_packed, task_schema, to_lists, to_packed, to_vectors
 from windrow.runtime.partitioning import spread
 from windrow.runtime.sums import sum_over_tasks
 from windrow.settings import WindowSettings
@@ -37,6 +37,7 @@ from windrow.settings import WindowSettings
 EXAMPLES_PER_OUTPUT_BATCH = 2048
 EXAMPLE_FIELDS = "features array<double>, label array<double>"
 CHECKSUM_FIELDS = "feature_sum double, weighted_sum double"
+SLOT_PREFIX = "features_"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -151,28 +152,50 @@ class Examples:
 
 
 def build_examples(
-    examples: Examples, keep: Sequence[str] = ("seq_id",), checksums: bool = False
+    examples: Examples,
+    keep: Sequence[str] = ("seq_id",),
+    checksums: bool = False,
+    by_slot: bool = False,
 ) -> DataFrame:
     """Every example in full, with its ``features`` and ``label``.
 
     With ``checksums`` there are also ``feature_sum`` and ``weighted_sum``, which weighs each
     feature by its 1-based index. They let stored tables be compared without reading features.
 
+    With ``by_slot`` the features are cut into ``features_0``, ``features_1`` and so on: for each
+    slot, the bytes of its little-endian doubles. A token gives the same bytes wherever it fills
+    the same slot, so a file format can store them once. `join_slots` undoes the cut.
+
     Examples that are alike come together, so that they take less room once they are written.
     """
+    n_slots = examples.encoder.n_features // examples.encoder.dim
+    slots = [f"{SLOT_PREFIX}{slot}" for slot in range(n_slots)]
 
     def in_full(batch: ExampleBatch) -> Columns:
         features = batch.features()
-        columns = {"features": to_vectors(features), "label": to_vectors(batch.labels())}
+        columns = {"label": to_vectors(batch.labels())}
+        if by_slot:
+            columns.update(zip(slots, map(to_packed, np.hsplit(features, n_slots))))
+        else:
+            columns["features"] = to_vectors(features)
         if checksums:
             columns["feature_sum"] = features.sum(axis=1)
             columns["weighted_sum"] = features @ np.arange(1.0, features.shape[1] + 1)
         return columns
 
-    schema = f"{CHECKSUM_FIELDS}, {EXAMPLE_FIELDS}" if checksums else EXAMPLE_FIELDS
+    slot_fields = ", ".join(f"{name} binary" for name in slots)
+    fields = f"{slot_fields}, label array<double>" if by_slot else EXAMPLE_FIELDS
+    schema = f"{CHECKSUM_FIELDS}, {fields}" if checksums else fields
     return examples.map(in_full, schema, keep, alike_together=True)
 
 
+def join_slots(rows: DataFrame) -> DataFrame:
+    """Examples that were built ``by_slot``, with the array ``features`` in place of the slots."""
+    slots = [name for name in rows.columns if name.startswith(SLOT_PREFIX)]
+    features = F.arrow_udf(from_packed, "array<double>")(F.concat(*slots))
+    return rows.select(*rows.drop(*slots, "label").columns, features.alias("features"), "label")
+
+
 def concat_vectors(examples: Examples, keep: Sequence[str] = ("seq_id",)) -> DataFrame:
     """Per window, its token vectors end to end as ``features``, with no encoding or padding."""
 

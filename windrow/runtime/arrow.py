@@ -29,6 +29,19 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def to_packed(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of ``matrix``, each as the bytes of its little-endian doubles."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * 8 * matrix.shape[1]
+    buffers = map(pa.py_buffer, (offsets, np.ascontiguousarray(matrix, "<f8")))
+    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, *buffers])
+
+
+def from_packed(packed: pa.Array) -> pa.Array:
+    """A column of vectors from the bytes of their little-endian doubles."""
+    values = np.frombuffer(b"".join(packed.to_pylist()), "<f8")
+    return to_lists(values, np.asarray(pc.binary_length(packed)) // 8)
+
+
 def task_schema(schema: str) -> StructType:
     """A schema for the output of a task. Spark copies vectors faster if they hold no nulls."""
     vector, dense = ArrayType(DoubleType()), ArrayType(DoubleType(), containsNull=False)

@@ -23,6 +23,11 @@ STRIPES_PER_HEAP = 4
 # In memory a dictionary of numbers takes five times its stored size, and every column has one.
 NUMBER_DICTIONARIES_PER_HEAP = 64
 LARGEST_NUMBER_DICTIONARY = 2**25
+# While it closes a row group, a writer holds the vectors of its dictionaries about three times.
+VECTOR_STORES_PER_HEAP = 10
+LARGEST_VECTOR_STORE = 2**28
+# Dictionaries do not count towards a row group's size. A small group ends soon after they are full.
+SMALL_ROW_GROUP = 2**25
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,19 @@ def vectors_parquet(spark: SparkSession) -> FileFormat:
     )
 
 
+def slots_parquet(spark: SparkSession, n_slots: int) -> FileFormat:
+    """Parquet for features that are cut by slot. A row group stores each vector of a slot once."""
+    store = min(heap_per_task(spark) // VECTOR_STORES_PER_HEAP, LARGEST_VECTOR_STORE)
+    return FileFormat(
+        "parquet",
+        {
+            "compression": "zstd",
+            "parquet.dictionary.page.size": store // n_slots,
+            "parquet.block.size": SMALL_ROW_GROUP,
+        },
+    )
+
+
 def features_orc(spark: SparkSession) -> FileFormat:
     """The format for full features. Spark writes long arrays much faster as ORC than as Parquet.
 
