@@ -16,6 +16,7 @@ from windrow.training.selection import cross_validate
 MODELS_FETCHED = {
     fitting.settings_sweep: 15,
     fitting.cross_validate: 15,
+    fitting.train_regressor: 5,
 }
 
 
