@@ -17,6 +17,7 @@ MODELS_FETCHED = {
     fitting.settings_sweep: 15,
     fitting.cross_validate: 15,
     fitting.train_regressor: 5,
+    fitting.train_centered: 5,
 }
 
 
