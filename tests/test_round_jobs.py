@@ -18,6 +18,7 @@ MODELS_FETCHED = {
     fitting.cross_validate: 15,
     fitting.train_regressor: 5,
     fitting.train_centered: 5,
+    fitting.continue_training: 6,
 }
 
 
