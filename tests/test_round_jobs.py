@@ -19,6 +19,7 @@ MODELS_FETCHED = {
     fitting.train_regressor: 5,
     fitting.train_centered: 5,
     fitting.continue_training: 6,
+    fitting.train_next_token: 5,
 }
 
 
