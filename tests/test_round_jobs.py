@@ -20,6 +20,7 @@ MODELS_FETCHED = {
     fitting.train_centered: 5,
     fitting.continue_training: 6,
     fitting.train_next_token: 5,
+    fitting.batch_loss_curve: 4,
 }
 
 
