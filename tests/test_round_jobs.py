@@ -56,3 +56,9 @@ def test_a_fold_that_runs_out_of_blocks_keeps_its_model(spark, monkeypatch):
     together = losses()
     monkeypatch.setattr(blocks, "supports_lockstep", lambda _: False)
     assert losses() == pytest.approx(together, rel=1e-9)
+
+
+@pytest.mark.usefixtures("without_lockstep")
+def test_round_jobs_fetch_one_model_per_epoch_until_the_stop(spark, small_dir, fetched):
+    [row] = fitting.train_early_stopping(spark, small_dir).collect()
+    assert sum(fetched) < (row.epochs_run + 2) * MODEL_BYTES
