@@ -118,6 +118,27 @@ def test_one_very_long_sequence_is_spread_over_all_cores(spark):
     assert skew(sliding_windows(sequence)) < 1.1
 
 
+def test_a_larger_corpus_is_sorted_in_more_tasks_not_in_larger_ones(spark, tmp_path, plan_of):
+    corpus = spark.range(10_000).selectExpr("id AS seq_id", "sequence(0L, 108L) AS tokens")
+    corpus.write.parquet(str(tmp_path / "token_seqs.parquet"))
+    vectors = spark.range(99).selectExpr("id AS token_id", "array_repeat(1D, 50) AS embedding")
+    vectors.write.parquet(str(tmp_path / "token_vectors.parquet"))
+    slots = windows.add_positional(spark, str(tmp_path))
+    sizes = [row.n_rows for row in partition_profile(slots.select("slot")).collect()]
+    assert sum(sizes) == 10_000_000 and max(sizes) <= 2_000_000
+    assert plan_of(slots).count("+- Exchange") == 1
+
+
+def test_windows_are_dealt_out_again_only_if_a_partition_is_too_full(spark, plan_of):
+    n_partitions = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    ids = spark.range(0, n_partitions, numPartitions=n_partitions)
+    even = ids.selectExpr("id AS seq_id", "array_repeat(7L, 20) AS tokens")
+    assert "Exchange" not in plan_of(sliding_windows(even, slots_per_task=50_000))
+    uneven = ids.selectExpr("id AS seq_id", "array_repeat(7L, if(id = 0, 50000, 20)) AS tokens")
+    profile = partition_profile(sliding_windows(uneven, slots_per_task=50_000))
+    assert max(row.n_rows for row in profile.collect()) <= 5000
+
+
 @pytest.mark.usefixtures("plain_shuffles")
 @pytest.mark.parametrize("hot_token", ["7", "-1", "NULL"])
 def test_a_hot_token_does_not_skew_the_join_with_a_large_lookup(spark, configure, hot_token):

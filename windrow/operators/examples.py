add_positional: sort in tasks sized by the corpus

Symptom: add_positional held more in each task as the corpus grew, until its sort spilled to disk.
Evidence: The sort that puts equal vectors together holds every slot row of a task, and there was one task per core: 19.5 million rows in 6 tasks, up to 300 MB each.
Fix: Count the windows first and deal the compact spans over enough tasks that each sorts about 2 million slot rows at most. The rows are the same, in more files that compress somewhat less.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1139 -> 1278 s, shuffle 0.20 -> 0.20 GB, spill 1.06 -> 0.00 GB, read 0.05 -> 0.10 GB, longest task 105 -> 15 s, peak JVM execution memory of a task 686 -> 183 MB; at 6 GB of input CPU 6334 -> 5836 s, shuffle 1.17 -> 1.18 GB, spill 11.23 -> 0.00 GB, read 0.32 -> 0.61 GB, longest task 395 -> 17 s, peak JVM execution memory of a task 1323 -> 183 MB; with hot keys, at 1 GB of input CPU 1276 -> 1098 s, shuffle 0.20 -> 0.20 GB, spill 1.06 -> 0.00 GB, read 0.05 -> 0.10 GB, longest task 108 -> 18 s, peak JVM execution memory of a task 686 -> 183 MB.

@@ -35,6 +35,8 @@ from windrow.runtime.sums import sum_over_tasks
 from windrow.settings import WindowSettings
 
 EXAMPLES_PER_OUTPUT_BATCH = 2048
+# Spark sorts this many rows of window slots in under 200 MB. Fewer would compress less well.
+SORTED_SLOTS_PER_TASK = 2_000_000
 EXAMPLE_FIELDS = "features array<double>, label array<double>"
 CHECKSUM_FIELDS = "feature_sum double, weighted_sum double"
 SLOT_PREFIX = "features_"
@@ -213,6 +215,8 @@ def add_positional(
 
     The sums are formed before the join, once per token and slot instead of once per row. Within a
     partition, rows with the same sum come together, so that any codec can compress the repeats.
+    That sorts each partition whole, so make the windows with `SORTED_SLOTS_PER_TASK` as their
+    ``slots_per_task``.
     """
     # Rows are sorted while narrow. Spark drops a sort before a join, but not across a generator.
     together = slots.sortWithinPartitions(F.xxhash64("token_id", "slot"))

@@ -10,6 +10,7 @@ very long sequence into pieces that different tasks can work on.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -81,9 +82,29 @@ def window_starts(sequences: DataFrame, window: WindowSettings = WindowSettings(
     return sequences.select(*_carried(sequences), _starts(window, 1).alias("start"))
 
 
-def sliding_windows(sequences: DataFrame, window: WindowSettings = WindowSettings()) -> DataFrame:
-    """One row per window at stride 1, with its ``start`` and its unpadded ``tokens``."""
-    spans, _ = spread(cut_spans(sequences, window))
+def _count_slots(sequences: DataFrame, window: WindowSettings) -> tuple[int, int]:
+    """The slots of all windows, filled or not, and those of the fullest partition."""
+    n_slots = (F.sum(count_windows(window)) * window.reach).alias("n_slots")
+    by_partition = sequences.groupBy(F.spark_partition_id()).agg(n_slots)
+    total, fullest = by_partition.agg(F.sum("n_slots"), F.max("n_slots")).first()
+    return total or 0, fullest or 0
+
+
+def sliding_windows(
+    sequences: DataFrame,
+    window: WindowSettings = WindowSettings(),
+    slots_per_task: int | None = None,
+) -> DataFrame:
+    """One row per window at stride 1, with its ``start`` and its unpadded ``tokens``.
+
+    With ``slots_per_task`` the windows of a partition have at most about that many slots, for work
+    that holds them all at once. That takes a pass to count them; only compact spans are shuffled.
+    """
+    spans, n_tasks = spread(cut_spans(sequences, window))
+    if slots_per_task is not None:
+        total, fullest = _count_slots(sequences, window)
+        if fullest > slots_per_task:
+            spans = spans.repartition(n_tasks * math.ceil(total / (n_tasks * slots_per_task)))
     return spans.withColumn("offset", F.explode("offsets")).select(
         *_carried(spans),
         (F.col("start") + F.col("offset")).alias("start"),
