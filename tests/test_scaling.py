@@ -1,12 +1,15 @@
 """Properties of the physical plans and of the runtime helpers that matter on a large cluster."""
 
 import copy
+import tracemalloc
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from windrow.model.diagnostics import slot_ablation
 from windrow.model.evaluation import score_sequences
 from windrow.model.inference import predict
 from windrow.operators.batches import Vocabulary
@@ -15,7 +18,7 @@ from windrow.operators.lookup import Lookup, lookup_embeddings
 from windrow.operators.sequences import sliding_windows
 from windrow.operators.shapes import partition_profile
 from windrow.plans import models, profiles, runs, windows
-from windrow.plans.inputs import read_lookup, read_newest_model, read_sequences
+from windrow.plans.inputs import read_examples, read_lookup, read_newest_model, read_sequences
 from windrow.runtime.broadcast import BUDGET_SETTING, DEFAULT_BUDGET, Shared, fetch_if_small
 from windrow.runtime.partitioning import TASKS_PER_CORE, salted_join, thin_out_copies
 from windrow.runtime.scratch import shared_folder
@@ -44,6 +47,11 @@ def skew(rows):
     return max(sizes) / np.mean(sizes)
 
 
+def spy_on(owner, method):
+    """Records the calls of a method, which works as ever, during a ``with`` block."""
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -203,3 +211,22 @@ def test_a_task_copies_only_the_vectors_of_a_few_spans_at_a_time(spark, configur
     rows = sorted(examples.map(describe, "label double, held long", ["seq_id"]).collect())
     assert [row.label for row in rows] == list(range(20_000))
     assert max(row.held for row in rows) <= 512
+
+
+def test_ablation_builds_features_once_and_holds_one_slot_at_a_time(spark, small_dir):
+    examples, model = read_examples(spark, small_dir), read_newest_model(spark, small_dir)
+    [spans] = examples.spans.toArrow().combine_chunks().to_batches()
+    chunk = next(examples.encoder.encode(spans).chunks())
+    with spy_on(Examples, "flat_map") as flat_map:
+        slot_ablation(examples, [dict.fromkeys(range(3), model)])
+    _, measure, _ = flat_map.call_args.args
+    with spy_on(type(chunk), "features") as features:
+        assert len(list(measure(chunk))) == 3
+    tracemalloc.start()
+    try:
+        list(measure(chunk))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert features.call_count == 1
+    assert peak < 4 * chunk.features().nbytes

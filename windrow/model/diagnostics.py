slot_ablation: score one slot at a time on features built once

Symptom: slot_ablation used much more CPU than its matrix products need, nearly all of it in Python.
Evidence: Python took 13,683 of 13,983 CPU seconds a GB. Every model rebuilt the features and stacked all slots into temporaries too large for the processor's cache, which were allocated and paged in anew for each chunk.
Fix: Build a chunk's features, vectors and labels once for all models, and hide and score one slot at a time. Squared errors are added in another order, so a loss may differ in its last bits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2030 -> 616 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 176 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 11495 -> 2821 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 703 -> 169 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2091 -> 523 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 174 -> 41 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -91,8 +91,8 @@ def _ablation_by_batch(examples: Examples, models: Mapping[int, Model]) -> DataF
     shared = share_models(examples, models)
 
     def measure(batch: ExampleBatch) -> Iterator[Columns]:
-        for model_id, model in shared.value.items():
-            sums = sum(_ablation(model, chunk) for chunk in batch.chunks())
+        by_model = sum(_ablation(shared.value.values(), chunk) for chunk in batch.chunks())
+        for model_id, sums in zip(shared.value, by_model):
             yield {
                 "model_id": np.full(len(sums), model_id),
                 "slot": np.arange(len(sums)),
@@ -104,16 +104,30 @@ def _ablation_by_batch(examples: Examples, models: Mapping[int, Model]) -> DataF
     return examples.flat_map(measure, f"model_id long, slot int, n_examples long, {sums}")
 
 
-def _ablation(model: Model, batch: ExampleBatch) -> np.ndarray:
-    """A row of `_ABLATION_SUMS` per slot, whose token is subtracted from the first layer."""
-    w1, b1, _, _ = model.layers.tensors(model.weights)
-    labels, whole = batch.labels(), batch.features() @ w1 + b1
-    vectors = (batch.slot_vectors() * batch.filled()[:, :, None]).transpose(1, 0, 2)
-    parts = vectors @ w1.reshape(len(vectors), -1, model.layers.hidden)
-    outputs = model.output(np.maximum(np.concatenate([[whole], whole - parts]), 0))
-    losses = np.square(outputs - labels).mean(axis=2).sum(axis=1)
-    correct = (outputs.argmax(axis=2) == labels.argmax(axis=1)).sum(axis=1)
-    return np.column_stack([losses, correct, losses - losses[0]])[1:]
+def _ablation(models: Collection[Model], batch: ExampleBatch) -> np.ndarray:
+    """The `_ABLATION_SUMS` per model and slot, whose token is subtracted from the first layer.
+
+    Slots are scored one at a time, so that their matrices stay in the processor's cache.
+    """
+    features, vectors, labels = batch.features(), batch.slot_vectors(), batch.labels()
+    vectors[~batch.filled()] = 0.0
+    _, n_slots, dim = vectors.shape
+    actual = labels.argmax(axis=1)
+
+    def grade(model: Model, first_layer: np.ndarray) -> tuple[float, int]:
+        outputs = model.output(first_layer.clip(0.0, np.inf))
+        errors = outputs - labels
+        return np.vdot(errors, errors) / dim, np.count_nonzero(outputs.argmax(axis=1) == actual)
+
+    sums = np.empty((len(models), n_slots, len(_ABLATION_SUMS)))
+    for index, model in enumerate(models):
+        w1, b1, _, _ = model.layers.tensors(model.weights)
+        whole = features @ w1 + b1
+        whole_loss, _ = grade(model, whole)
+        for slot, weights in enumerate(w1.reshape(n_slots, dim, -1)):
+            loss, correct = grade(model, whole - vectors[:, slot] @ weights)
+            sums[index, slot] = loss, correct, loss - whole_loss
+    return sums
 
 
 def hidden_unit_activity(examples: Examples, groups: ModelGroups) -> DataFrame:
