@@ -13,7 +13,7 @@ from windrow.model.diagnostics import slot_ablation
 from windrow.model.evaluation import score_sequences
 from windrow.model.inference import predict
 from windrow.operators.batches import Vocabulary
-from windrow.operators.examples import Examples
+from windrow.operators.examples import Examples, concat_vectors
 from windrow.operators.lookup import Lookup, lookup_embeddings
 from windrow.operators.sequences import sliding_windows
 from windrow.operators.shapes import partition_profile
@@ -230,3 +230,16 @@ def test_ablation_builds_features_once_and_holds_one_slot_at_a_time(spark, small
         tracemalloc.stop()
     assert features.call_count == 1
     assert peak < 4 * chunk.features().nbytes
+
+
+def test_overlapping_windows_take_a_vector_out_of_python_only_once(spark):
+    vectors = spark.range(60).selectExpr("id AS token_id", "array(double(id), 1D) AS embedding")
+    sequence = spark.range(1).selectExpr("id AS seq_id", "sequence(0L, 59L) AS tokens")
+    examples = Examples.of(sequence, Lookup.from_vectors(vectors, 2))
+    with spy_on(type(sequence), "mapInArrow") as map_in_arrow:
+        features = concat_vectors(examples)
+    spans, expand, _ = map_in_arrow.call_args.args
+    sent = sum(batch.nbytes for batch in expand(spans.toArrow().to_batches()))
+    vector_bytes = 60 * 2 * 8
+    assert vector_bytes <= sent < 3 * vector_bytes
+    assert [len(row.features) for row in features.collect()] == [20] * 51
